@@ -362,3 +362,9 @@ reach(src, dst) AS (
   SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
 groups AS (SELECT src AS campaign_cd, MIN(dst) AS group_cd FROM reach GROUP BY 1)
 SELECT campaign_cd, group_cd, COUNT(*) OVER (PARTITION BY group_cd) AS group_size FROM groups"""
+
+DISTINCT_CONTACT_ROWS_SQL = "SELECT DISTINCT * FROM contact_history"
+
+BATCH_CONTACT_COUNTS_SQL = """
+SELECT crm_prod_nm, customer_id, COUNT(*) AS contacts, MAX(contact_dt) AS last_contact_dt
+FROM batch_contact GROUP BY 1, 2"""

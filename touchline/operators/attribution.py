@@ -117,7 +117,13 @@ def match_response_candidates(
     )
 
 
-def _best_contact_per_day(comms: DataFrame, config: AttributionConfig) -> DataFrame:
+def best_contact_per_day(comms: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The latest attributable contact per (line, customer, contact day, window length).
+
+    Columns ``_d_line, _d_customer, _d_day, _d_n`` and the struct ``_best``.
+    This is all a request needs to find its winner, and it is at most one row
+    per customer, day and window length however many contacts there were.
+    """
     c = _windowed_contacts(comms, config)
     best = F.max(F.struct(*[F.col(f) for f in WINNER_FIELDS])).alias("_best")
     return c.groupBy(
@@ -128,15 +134,13 @@ def _best_contact_per_day(comms: DataFrame, config: AttributionConfig) -> DataFr
     ).agg(best)
 
 
-def last_touch_winners(comms: DataFrame, requests: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per (line, request_id): the winning contact and the request row it carries.
+def winners_from_days(requests: DataFrame, days: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per (line, request_id): the winner among ``days`` (see :func:`best_contact_per_day`).
 
-    Columns: crm_prod_nm, request_id, the winner's fields prefixed ``w_`` and
-    the carried request row's fields. The carried row is, among the request
-    rows that pair with the winner, the one with the latest request time,
-    then larger issue id, issue time and amount.
+    Each request row looks back over the longest window; the join is on
+    (line, customer, day), so it matches at most one row per looked-at day
+    and window length. Works on a stream of requests as well.
     """
-    days = _best_contact_per_day(comms, config)
     max_n = max(config.channel_window_days.values())
     r = _dated_requests(requests, config)
     r = r.withColumn("_back", F.explode(F.sequence(F.lit(0), F.lit(max_n - 1))))
@@ -161,10 +165,20 @@ def last_touch_winners(comms: DataFrame, requests: DataFrame, config: Attributio
     )
 
 
-def attribute_last_touch(comms: DataFrame, requests: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Which contact earned each request: one row per (line, request_id) that has a match."""
-    w = last_touch_winners(comms, requests, config)
-    return w.select(
+def last_touch_winners(comms: DataFrame, requests: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per (line, request_id): the winning contact and the request row it carries.
+
+    Columns: crm_prod_nm, request_id, the winner's fields prefixed ``w_`` and
+    the carried request row's fields. The carried row is, among the request
+    rows that pair with the winner, the one with the latest request time,
+    then larger issue id, issue time and amount.
+    """
+    return winners_from_days(requests, best_contact_per_day(comms, config), config)
+
+
+def winners_as_last_touch(winners: DataFrame) -> DataFrame:
+    """The public columns of last-touch winners."""
+    return winners.select(
         "crm_prod_nm",
         "request_id",
         F.col("w_contact_id").alias("contact_id"),
@@ -175,6 +189,11 @@ def attribute_last_touch(comms: DataFrame, requests: DataFrame, config: Attribut
     )
 
 
+def attribute_last_touch(comms: DataFrame, requests: DataFrame, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Which contact earned each request: one row per (line, request_id) that has a match."""
+    return winners_as_last_touch(last_touch_winners(comms, requests, config))
+
+
 def attach_responses(
     comms: DataFrame,
     requests: DataFrame,

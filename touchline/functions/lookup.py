@@ -1,22 +1,23 @@
-"""Size-checked broadcast of lookup tables, and small column helpers."""
+"""Lookup joins left to the size-checked broadcast, and small column helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped to every executor instead of shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
 
+def lookup(df: DataFrame) -> DataFrame:
+    """A lookup table for a join, left to Spark's size-checked broadcast.
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unchanged, so the planner falls back to a shuffled join.
+    No broadcast hint is set: a hint would force the broadcast whatever the
+    size. Spark broadcasts a join side only when its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and AQE converts a shuffled join
+    to a broadcast one when the measured size of a finished stage is under
+    the threshold; beyond it the join stays a sort-merge join. Fixed
+    dictionaries (branches, products, campaigns) are a few kilobytes and are
+    broadcast this way; growing lookups are shuffled.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df
 
 
 def to_money(c: Column | str, precision: int = 25) -> Column:

@@ -10,12 +10,18 @@ from touchline.functions.classify import product_line
 from touchline.session import ensure_checkpoint_dir
 
 
-def approx_reach_per_campaign(contact_offer_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per campaign code (HyperLogLog++, relative error ``rsd``)."""
+def approx_reach_per_campaign(contact_offer_rows: DataFrame) -> DataFrame:
+    """Distinct customers per campaign code.
+
+    A HyperLogLog sketch misses by a customer or two on small campaigns (one
+    register collision in ten customers is already a 10% error), so the
+    count is exact: Spark deduplicates (campaign, customer) pairs map-side and
+    counts them after one shuffle of the distinct pairs.
+    """
     return (
         contact_offer_rows.filter(F.col("campaign_cd").isNotNull())
         .groupBy("campaign_cd")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+        .agg(F.countDistinct("customer_id").cast("double").alias("approx_customers"))
     )
 
 

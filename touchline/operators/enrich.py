@@ -6,7 +6,8 @@ equality: NULL keys never match, and a repeated key on a lookup multiplies
 rows on purpose (that is how the report counts).
 
 Scale notes: the contact history is the largest input. Fixed reference data
-(branches, products, campaigns) is broadcast after a size check. Growing
+(branches, products, campaigns) is broadcast by Spark's size threshold
+(a checked size, with a sort-merge join beyond it). Growing
 lookups (customer register, offers, reactions) are joined by shuffle; AQE
 splits the partitions of very active customers (skew join).
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_CONFIG, AttributionConfig
 from touchline.functions.classify import product_line
-from touchline.functions.lookup import bounded_broadcast
+from touchline.functions.lookup import lookup
 
 CONTACT_COLUMNS = [
     "channel_cd",
@@ -62,7 +63,7 @@ def contacts_with_branch(
     reg = customers.select(
         F.col("gold_customer_id").alias("_reg_customer"), F.col("branch_entity_id").alias("_reg_branch")
     )
-    br = bounded_broadcast(branches.select(F.col("branch_id").alias("_br_id"), F.col("branch_nm").alias("_br_nm")))
+    br = lookup(branches.select(F.col("branch_id").alias("_br_id"), F.col("branch_nm").alias("_br_nm")))
     j = c.join(reg, c["customer_id"] == reg["_reg_customer"], "inner")
     j = j.join(br, j["_reg_branch"] == br["_br_id"], "left")
     return j.select(*CONTACT_COLUMNS, F.col("_br_id").alias("branch_id"), F.col("_br_nm").alias("branch_nm"))
@@ -113,7 +114,7 @@ def attach_products(
     if reduce_offers:
         cat = offers_in_use(cat, rows.select("offer_id"))
     cat = cat.select(F.col("offer_id").alias("_o_offer"), F.col("product_cd").alias("_o_product"))
-    pd_ = bounded_broadcast(
+    pd_ = lookup(
         products.select(F.col("product_cd").alias("_p_code"), F.col("product_name").alias("_p_name"))
     )
     j = rows.join(cat, rows["offer_id"] == cat["_o_offer"], "left")
@@ -128,7 +129,7 @@ def distinct_campaigns(campaigns: DataFrame) -> DataFrame:
 
 def attach_campaigns(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Add the campaign name, one row per distinct name of the campaign code."""
-    cmp_ = bounded_broadcast(
+    cmp_ = lookup(
         distinct_campaigns(campaigns).select(
             F.col("campaign_cd").alias("_c_code"), F.col("campaign_nm").alias("_c_name")
         )
@@ -156,7 +157,7 @@ def assign_product_line(
             line
         )
         return rows.withColumn("crm_prod_nm", line)
-    d = bounded_broadcast(
+    d = lookup(
         dictionary.select(
             F.col("campaign_nm").alias("_d_name"),
             F.col("product_cd").alias("_d_code"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 from touchline.sources.schemas import INPUT_SCHEMAS
 
+TABLE_NAMES: tuple[str, ...] = tuple(INPUT_SCHEMAS)
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns of ``schema`` from ``df``, cast to the declared types.
@@ -31,51 +33,68 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def scan_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one Parquet table at ``path`` and conform it to ``schema``."""
-    return conform(spark.read.parquet(path), schema)
+def scan_table(spark: SparkSession, path: str, schema: T.StructType, infer_schema: bool = False) -> DataFrame:
+    """Read one Parquet table at ``path`` with the declared ``schema``.
+
+    The declared schema is handed to the reader, which skips reading file
+    footers for schema inference; ``infer_schema`` reads the file's own
+    schema first and casts it (for files written with other physical types).
+    """
+    if infer_schema:
+        return conform(spark.read.parquet(path), schema)
+    return conform(spark.read.schema(schema).parquet(path), schema)
 
 
-@dataclass(frozen=True)
 class CrmTables:
-    """The twelve CRM inputs of the attribution job, as lazy DataFrames."""
-
-    contact_history: DataFrame
-    contact_offer: DataFrame
-    customer_reaction: DataFrame
-    offer_dict: DataFrame
-    product_dict: DataFrame
-    campaign_dict: DataFrame
-    client_register: DataFrame
-    branch_dict: DataFrame
-    app_offer_history: DataFrame
-    batch_contact: DataFrame
-    product_request: DataFrame
-    deposit_request: DataFrame
+    """The twelve CRM inputs of the attribution job, as lazy DataFrames.
+
+    A table is read on first access, so a job that needs three tables never
+    touches the other nine.
+    """
+
+    def __init__(self, **sources: DataFrame | Callable[[], DataFrame]):
+        unknown = set(sources) - set(TABLE_NAMES)
+        if unknown:
+            raise ValueError(f"unknown tables {sorted(unknown)}")
+        missing = set(TABLE_NAMES) - set(sources)
+        if missing:
+            raise ValueError(f"missing tables {sorted(missing)}")
+        self._sources = dict(sources)
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLE_NAMES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            src = self._sources[name]
+            self._frames[name] = src if isinstance(src, DataFrame) else src()
+        return self._frames[name]
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "CrmTables":
-        """Read every table from ``root/<name>.parquet`` (or ``root/<name>`` for other layouts)."""
-        frames = {}
-        for f in fields(cls):
+    def load(cls, spark: SparkSession, root: str, fmt: str = "parquet", infer_schema: bool = False) -> "CrmTables":
+        """Tables stored as ``root/<name>.parquet`` (or ``root/<name>`` in another format)."""
+        base = root.rstrip("/")
+
+        def reader(name: str) -> Callable[[], DataFrame]:
+            schema = INPUT_SCHEMAS[name]
             if fmt == "parquet":
-                path = f"{root.rstrip('/')}/{f.name}.parquet"
-                frames[f.name] = scan_table(spark, path, INPUT_SCHEMAS[f.name])
-            else:
-                frames[f.name] = conform(
-                    spark.read.format(fmt).load(f"{root.rstrip('/')}/{f.name}"), INPUT_SCHEMAS[f.name]
-                )
-        return cls(**frames)
+                return lambda: scan_table(spark, f"{base}/{name}.parquet", schema, infer_schema)
+            return lambda: conform(spark.read.format(fmt).load(f"{base}/{name}"), schema)
+
+        return cls(**{name: reader(name) for name in TABLE_NAMES})
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "CrmTables":
-        """Read every table from a catalog database, e.g. a metastore schema."""
+        """Tables of a catalog database, e.g. a metastore schema."""
         return cls(
-            **{f.name: conform(spark.table(f"{database}.{f.name}"), INPUT_SCHEMAS[f.name]) for f in fields(cls)}
+            **{
+                name: (lambda n=name: conform(spark.table(f"{database}.{n}"), INPUT_SCHEMAS[n]))
+                for name in TABLE_NAMES
+            }
         )
 
     def replace(self, **frames: DataFrame) -> "CrmTables":
         """A copy with some tables swapped, e.g. for an incremental slice."""
-        current = {f.name: getattr(self, f.name) for f in fields(self)}
+        current = {name: self._frames.get(name, self._sources[name]) for name in TABLE_NAMES}
         current.update(frames)
         return CrmTables(**current)

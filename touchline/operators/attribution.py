@@ -28,6 +28,7 @@ from touchline.config import DEFAULT_CONFIG, AttributionConfig
 from touchline.functions.lookup import to_money
 from touchline.functions.windows import window_days
 from touchline.operators.interval_counts import count_points_between
+from touchline.session import ensure_checkpoint_dir
 
 # Winner ordering: latest contact time, then larger contact, offer, customer, channel.
 WINNER_FIELDS = ["contact_dttm", "contact_id", "offer_id", "customer_id", "channel_cd"]
@@ -250,10 +251,9 @@ def count_intervening_contacts(responses: DataFrame, batch_contacts: DataFrame)
         point_time="contact_dt",
         out="_cnt",
     )
-    merged = counted.groupBy(*RESPONSE_COLUMNS).agg(F.sum("_cnt").cast("bigint").alias("cnt_batch_contacts_after"))
-    return merged.select(
+    return counted.select(
         *[to_money(c).alias(c) if c == "issue_sum" else F.col(c) for c in RESPONSE_COLUMNS],
-        "cnt_batch_contacts_after",
+        F.col("_cnt").alias("cnt_batch_contacts_after"),
     )
 
 
@@ -262,9 +262,20 @@ def build_responses(
     requests: DataFrame,
     batch_contacts: DataFrame,
     config: AttributionConfig = DEFAULT_CONFIG,
+    materialize: bool = True,
 ) -> DataFrame:
-    """The responses table: credited requests per communication with bulk contacts in between."""
-    return count_intervening_contacts(attach_responses(comms, requests, config), batch_contacts)
+    """The responses table: credited requests per communication with bulk contacts in between.
+
+    The bulk-contact count reads the attached rows three times (lower
+    bounds, upper bounds, the rows themselves); with ``materialize`` they are
+    checkpointed once to the shared checkpoint folder instead of recomputing
+    the attribution for each read.
+    """
+    attached = attach_responses(comms, requests, config)
+    if materialize:
+        ensure_checkpoint_dir(attached.sparkSession)
+        attached = attached.checkpoint(eager=True)
+    return count_intervening_contacts(attached, batch_contacts)
 
 
 def window_coverage_days(

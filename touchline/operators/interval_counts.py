@@ -38,57 +38,62 @@ def count_points_between(
     point_time: str,
     out: str,
 ) -> DataFrame:
-    """Add ``out``: the number of ``points`` rows with equal ``keys`` and ``lo < point_time < hi``.
+    """One row per distinct row of ``rows`` with ``out`` = copies x points strictly between its bounds.
 
-    A NULL ``hi`` means no upper bound; a NULL ``lo`` or key gives 0. Repeated
-    point rows count each time.
-    """
-    key_ok = [F.col(k).isNotNull() for k in keys]
-    not_null = key_ok[0]
-    for c in key_ok[1:]:
-        not_null = not_null & c
+    A point counts for a row when it has equal ``keys`` and
+    ``lo < point_time < hi``; a NULL ``hi`` means no upper bound, a NULL
+    ``lo`` or key gives 0. Repeated point rows count each time. Identical
+    input rows are merged first and their count multiplied by the number of
+    copies, so the result has one row per distinct input row.
 
+    Each distinct row travels as a struct through the event stream, as a
+    lower-bound and an upper-bound event, so the prefix counts meet their row
+    again in one aggregation instead of two joins.
+    """
+    cols = rows.columns
+    key_ok = F.lit(True)
+    for k in keys:
+        key_ok = key_ok & F.col(k).isNotNull()
+    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    valid = key_ok & F.col(lo).isNotNull()
+    unmatched = distinct.filter(~valid).select(*cols, F.lit(0).cast("bigint").alias(out))
+    good = distinct.filter(valid)
+    row = F.struct(*[F.col(c) for c in cols], F.col("_copies")).alias("_row")
+    null_row = F.lit(None).cast(good.select(row).schema["_row"].dataType).alias("_row")
+
+    lows = good.select(*keys, F.col(lo).alias("_t"), F.lit(_LOWER).alias("_rank"), F.lit(0).cast("long").alias("_w"), row)
+    highs = good.filter(F.col(hi).isNotNull()).select(
+        *keys, F.col(hi).alias("_t"), F.lit(_UPPER).alias("_rank"), F.lit(0).cast("long").alias("_w"), row
+    )
     pts = (
-        points.filter(not_null & F.col(point_time).isNotNull())
+        points.filter(key_ok & F.col(point_time).isNotNull())
         .groupBy(*keys, F.col(point_time).alias("_t"))
         .agg(F.count(F.lit(1)).alias("_w"))
-        .withColumn("_rank", F.lit(_POINT))
+        .select(*keys, "_t", F.lit(_POINT).alias("_rank"), "_w", null_row)
     )
-    lows = rows.filter(not_null & F.col(lo).isNotNull()).select(*keys, F.col(lo).alias("_t")).distinct()
-    highs = rows.filter(not_null & F.col(hi).isNotNull()).select(*keys, F.col(hi).alias("_t")).distinct()
-    queries = lows.withColumn("_rank", F.lit(_LOWER)).unionByName(highs.withColumn("_rank", F.lit(_UPPER)))
-    events = pts.unionByName(queries.withColumn("_w", F.lit(0).cast("long")))
-    events = events.withColumn("_b", _minute_bucket(F.col("_t")))
+    events = pts.unionByName(lows).unionByName(highs).withColumn("_b", _minute_bucket(F.col("_t")))
 
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t", "_rank").rowsBetween(Window.unboundedPreceding, 0)
     events = events.withColumn("_local", F.sum("_w").over(in_bucket))
 
     buckets = events.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))
-    over_key = Window.partitionBy(*keys)
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
         *keys,
         "_b",
         F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_before"),
-        F.sum("_bw").over(over_key).alias("_total"),
+        F.sum("_bw").over(Window.partitionBy(*keys)).alias("_total"),
     )
-    ranked = events.filter(F.col("_rank") != _POINT).join(buckets, [*keys, "_b"])
-    ranked = ranked.select(*keys, "_t", "_rank", (F.col("_before") + F.col("_local")).alias("_n"), "_total")
-
-    lo_n = ranked.filter(F.col("_rank") == _LOWER).select(
-        *[F.col(k).alias(f"_lk_{k}") for k in keys], F.col("_t").alias("_lt"), F.col("_n").alias("_n_lo"), "_total"
+    queries = events.filter(F.col("_rank") != _POINT).join(buckets, [*keys, "_b"])
+    n = F.col("_before") + F.col("_local")
+    per_row = queries.groupBy("_row").agg(
+        F.max(F.when(F.col("_rank") == _LOWER, n)).alias("_n_lo"),
+        F.max(F.when(F.col("_rank") == _UPPER, n)).alias("_n_hi"),
+        F.max("_total").alias("_total"),
     )
-    hi_n = ranked.filter(F.col("_rank") == _UPPER).select(
-        *[F.col(k).alias(f"_hk_{k}") for k in keys], F.col("_t").alias("_ht"), F.col("_n").alias("_n_hi")
+    upper = F.when(F.col(f"_row.{hi}").isNull(), F.col("_total")).otherwise(F.col("_n_hi"))
+    between = F.greatest(F.coalesce(upper - F.col("_n_lo"), F.lit(0)), F.lit(0))
+    counted = per_row.select(
+        *[F.col(f"_row.{c}").alias(c) for c in cols], (between * F.col("_row._copies")).cast("bigint").alias(out)
     )
-    lo_cond = F.col(lo) == F.col("_lt")
-    for k in keys:
-        lo_cond = lo_cond & (F.col(k) == F.col(f"_lk_{k}"))
-    hi_cond = F.col(hi) == F.col("_ht")
-    for k in keys:
-        hi_cond = hi_cond & (F.col(k) == F.col(f"_hk_{k}"))
-
-    j = rows.join(lo_n, lo_cond, "left").join(hi_n, hi_cond, "left")
-    upper = F.when(F.col(hi).isNull(), F.col("_total")).otherwise(F.col("_n_hi"))
-    count = F.greatest(F.coalesce(upper - F.col("_n_lo"), F.lit(0)), F.lit(0)).cast("bigint")
-    return j.select(*rows.columns, count.alias(out))
+    return counted.unionByName(unmatched)

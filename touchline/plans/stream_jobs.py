@@ -1,9 +1,9 @@
 """Runnable streaming jobs over a folder of CRM tables.
 
 The folder is read as a stream source: every Parquet file of a table that
-lands there is picked up once. Results and checkpoints live below the
-session's output and checkpoint folders, one pair per job and source
-folder, so running a job again resumes it instead of starting over.
+lands there is picked up once. Each job keeps its result table and its
+checkpoint together below the session's output folder, one pair per job and
+source folder, so running a job again resumes it instead of starting over.
 """
 
 from __future__ import annotations
@@ -13,14 +13,20 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.jobs import load, stored_communications
-from touchline.session import checkpoint_root, output_root
+from touchline.session import output_root
 from touchline.streaming import streams
 
 
 def stream_paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    """(result table, checkpoint folder) of one streaming job reading ``data_dir``."""
+    """(result table, checkpoint folder) of one streaming job reading ``data_dir``.
+
+    The checkpoint sits beside its result table: progress and results must
+    always travel together, or a restart would skip input whose rows the
+    table does not hold.
+    """
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/{job}/{key}/table", f"{checkpoint_root(spark)}/touchline-streams/{job}/{key}"
+    base = f"{output_root(spark)}/{job}/{key}"
+    return f"{base}/table", f"{base}/checkpoint"
 
 
 def stream_contact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,15 @@ def ingest_distinct_contacts(
     stream = read_stream(spark, folder, schemas.CONTACT_HISTORY, file_glob, max_files_per_trigger)
     distinct = stream.dropDuplicates(stream.columns)
     _run(distinct.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
-    return read_table(spark, table, stream.columns)
+    return _stored_or_empty(spark, table, schemas.CONTACT_HISTORY)
+
+
+def _stored_or_empty(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The stored result table, or an empty one with ``schema`` when no batch has written yet."""
+    cols = [f.name for f in schema.fields]
+    if table_exists(spark, table):
+        return read_table(spark, table, cols)
+    return spark.createDataFrame([], schema).select(*cols)
 
 
 def _overwrite_each_batch(table: str):
@@ -91,7 +99,15 @@ def running_batch_contact_counts(
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table))
     _run(writer, checkpoint)
-    return read_table(spark, table, ["crm_prod_nm", "customer_id", "contacts", "last_contact_dt"])
+    result = T.StructType(
+        [
+            T.StructField("crm_prod_nm", T.StringType()),
+            T.StructField("customer_id", T.LongType()),
+            T.StructField("contacts", T.LongType()),
+            T.StructField("last_contact_dt", T.TimestampNTZType()),
+        ]
+    )
+    return _stored_or_empty(spark, table, result)
 
 
 def stream_last_touch(
@@ -119,10 +135,7 @@ def stream_last_touch(
     winners = attr.winners_as_last_touch(attr.winners_from_days(requests, days, config))
     writer = winners.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table))
     _run(writer, checkpoint)
-    cols = ["crm_prod_nm", "request_id", "contact_id", "offer_id", "channel_cd", "customer_id", "contact_dttm"]
-    if not table_exists(spark, table):
-        return spark.createDataFrame([], winners.schema).select(*cols)
-    return read_table(spark, table, cols)
+    return _stored_or_empty(spark, table, winners.schema)
 
 
 def stream_app_contacts(

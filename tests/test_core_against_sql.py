@@ -28,6 +28,8 @@ CASES = [
     (jobs.summarize_responses_job, sql.RESPONSE_SUMMARY_SQL),
     (jobs.build_response_report, sql.REPORT_SQL),
     (jobs.run_response_report, sql.REPORT_SQL),
+    (jobs.report_with_stored_dictionary, sql.REPORT_SQL),
+    (jobs.report_with_name_filters, sql.NAME_FILTERED_REPORT_SQL),
 ]
 
 

@@ -69,3 +69,20 @@ def test_filters_reach_the_scan(spark, odd):
     text = plan_text(df)
     assert "PushedFilters: [In(channel_cd" in text
     assert "ReadSchema: struct<channel_cd:string,contact_id:bigint>" in text
+
+
+def test_same_result_without_broadcast(spark, odd):
+    # With broadcasts switched off every lookup becomes a sort-merge join, as for large tables.
+    t = load(spark, odd)
+    comms = build_communications(t)
+    expected = sorted(map(tuple, attr.build_responses(comms, canonical_requests(t), t.batch_contact).collect()), key=repr)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        big = build_communications(load(spark, odd))
+        # Lookups are shuffled; only the one-row-per-partition offsets of the app numbering stay broadcast.
+        assert "SortMergeJoin" in plan_text(big)
+        got = sorted(map(tuple, attr.build_responses(big, canonical_requests(t), t.batch_contact).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert got == expected

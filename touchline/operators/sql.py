@@ -161,6 +161,16 @@ report AS (
 
 PIPELINE_CTES = f"WITH {COMMUNICATIONS_CTES},{REQUESTS_CTE},{ATTRIBUTION_CTES}\n"
 
+# Requests with the kids/adult product-name filters on dolphin and casatka.
+NAME_FILTERED_REQUESTS_CTE = (
+    REQUESTS_CTE.replace("requests AS (", "all_requests AS (")
+    + """,
+requests AS (
+  SELECT * FROM all_requests WHERE crm_prod_nm NOT IN ('dolphin', 'casatka')
+    OR (crm_prod_nm = 'dolphin' AND contains(upper(product_nm), upper('малыш')))
+    OR (crm_prod_nm = 'casatka' AND contains(upper(product_nm), upper('взрослый'))))"""
+)
+
 CONTACTS_WITH_BRANCH_SQL = f"WITH {COMMUNICATIONS_CTES}\nSELECT * FROM cwb"
 CONTACTS_WITH_OFFERS_SQL = f"WITH {COMMUNICATIONS_CTES}\nSELECT * FROM cwo"
 CONTACTS_WITH_REACTIONS_SQL = f"WITH {COMMUNICATIONS_CTES}\nSELECT * FROM cwr"
@@ -200,3 +210,6 @@ ATTACHED_RESPONSES_SQL = PIPELINE_CTES + "SELECT * FROM attached"
 RESPONSES_SQL = PIPELINE_CTES + "SELECT * FROM responses"
 RESPONSE_SUMMARY_SQL = PIPELINE_CTES + "SELECT * FROM summary"
 REPORT_SQL = PIPELINE_CTES + "SELECT * FROM report"
+NAME_FILTERED_REPORT_SQL = (
+    f"WITH {COMMUNICATIONS_CTES},{NAME_FILTERED_REQUESTS_CTE},{ATTRIBUTION_CTES}\n" + "SELECT * FROM report"
+)

@@ -187,6 +187,28 @@ def run_response_report(spark: SparkSession, data_dir: str, start_stage: int = 0
     return run_report(load(spark, data_dir), job_folder(spark, "run_response_report").root, start_stage)
 
 
+def report_with_stored_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report with product lines looked up in a stored campaign dictionary.
+
+    The dictionary is built from the enriched contacts and stored first; the
+    communications then join it on (campaign_nm, product_cd), the way a team
+    that curates the dictionary by hand would run the report.
+    """
+    t = load(spark, data_dir)
+    folder = job_folder(spark, "report_with_stored_dictionary")
+    dictionary = write_table(classify_pairs(enrich.enriched_contacts(t)), folder.campaign_dictionary)
+    comms = write_table(communications_rows(t, dictionary=dictionary), folder.communications)
+    responses = attr.build_responses(comms, canonical_requests(t), t.batch_contact)
+    responses = write_table(responses, folder.responses, partition_by=["crm_prod_nm"])
+    return write_table(response_report(comms, summarize_responses(responses)), folder.report).select(*REPORT_COLUMNS)
+
+
+def report_with_name_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report with the kids/adult product-name filters on dolphin and casatka requests."""
+    config = DEFAULT_CONFIG.with_name_filters()
+    return run_report(load(spark, data_dir), job_folder(spark, "report_with_name_filters").root, 0, config)
+
+
 def report_inputs(spark: SparkSession, data_dir: str, job: str) -> tuple[CrmTables, DataFrame, DataFrame, DataFrame]:
     """Tables, stored communications, stored responses and the report of one job's run."""
     t = load(spark, data_dir)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_CONFIG, AttributionConfig
 from touchline.functions.lookup import to_money
-from touchline.functions.windows import window_days
+from touchline.functions.windows import in_response_window, window_days
 from touchline.operators.interval_counts import count_points_between
 from touchline.session import ensure_checkpoint_dir
 
@@ -105,6 +105,8 @@ def match_response_candidates(
         r,
         (c["crm_prod_nm"] == r["_r_line"]) & (c["customer_id"] == r["_r_customer"]) & (c["_cday"] == r["_rday"]),
     )
+    # The day keys already place the request in the window; the predicate states the rule itself.
+    j = j.filter(in_response_window("request_dt", "contact_dttm", "channel_cd", config.channel_window_days))
     return j.select(
         "crm_prod_nm",
         "contact_id",

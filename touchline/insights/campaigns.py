@@ -28,9 +28,12 @@ def approx_reach_per_campaign(contact_offer_rows: DataFrame) -> DataFrame:
 def campaign_overlap(contact_offer_rows: DataFrame) -> DataFrame:
     """Pairs of campaigns that reached the same customers, with shared and total customers.
 
-    Customers are first reduced to distinct (campaign, customer) pairs. The
-    self-join on customer yields at most (campaigns x campaigns) / 2 pairs per
-    customer, a bound set by the campaign catalogue, not by contact volume.
+    Customers are grouped by the exact set of campaigns they received (a set
+    is bounded by the campaign catalogue), and the campaign pairs of each
+    distinct set are emitted once, weighted by the number of customers who
+    share it. Many customers receive the same campaigns, so this emits far
+    fewer pairs than one per customer, and a very active customer adds one
+    set, not one pair list per contact.
     """
     reach = (
         contact_offer_rows.filter(F.col("campaign_cd").isNotNull() & F.col("customer_id").isNotNull())
@@ -38,14 +41,22 @@ def campaign_overlap(contact_offer_rows: DataFrame) -> DataFrame:
         .distinct()
     )
     sizes = reach.groupBy("campaign_cd").agg(F.count(F.lit(1)).alias("_size"))
-    a = reach.select(F.col("campaign_cd").alias("campaign_a"), F.col("customer_id").alias("_ca"))
-    b = reach.select(F.col("campaign_cd").alias("campaign_b"), F.col("customer_id").alias("_cb"))
-    pairs = a.join(b, (a["_ca"] == b["_cb"]) & (a["campaign_a"] < b["campaign_b"]))
-    shared = pairs.groupBy("campaign_a", "campaign_b").agg(F.count(F.lit(1)).alias("shared_customers"))
+    # At most one entry per catalogue campaign per customer.
+    sets = reach.groupBy("customer_id").agg(F.array_sort(F.collect_list("campaign_cd")).alias("_set"))
+    weighted = sets.groupBy("_set").agg(F.count(F.lit(1)).alias("_customers"))
+    a = weighted.select("_set", "_customers", F.posexplode("_set").alias("_ia", "campaign_a"))
+    pairs = a.select(
+        "campaign_a",
+        "_customers",
+        F.explode(F.slice("_set", F.col("_ia") + 2, F.size("_set"))).alias("campaign_b"),
+    )
+    shared = pairs.groupBy("campaign_a", "campaign_b").agg(F.sum("_customers").alias("shared_customers"))
     sa = sizes.select(F.col("campaign_cd").alias("_a"), F.col("_size").alias("customers_a"))
     sb = sizes.select(F.col("campaign_cd").alias("_b"), F.col("_size").alias("customers_b"))
     out = shared.join(sa, shared["campaign_a"] == sa["_a"]).join(sb, shared["campaign_b"] == sb["_b"])
-    return out.select("campaign_a", "campaign_b", "shared_customers", "customers_a", "customers_b")
+    return out.select(
+        "campaign_a", "campaign_b", F.col("shared_customers").cast("bigint").alias("shared_customers"), "customers_a", "customers_b"
+    )
 
 
 def campaign_code_conflicts(campaigns: DataFrame) -> DataFrame:

@@ -86,3 +86,16 @@ def test_same_result_without_broadcast(spark, odd):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert got == expected
+
+
+def test_no_single_partition_exchange_over_fact_rows(spark, odd):
+    # Global orderings over fact rows would send every row to one task.
+    t = load(spark, odd)
+    comms = build_communications(t).checkpoint()
+    reqs = canonical_requests(t)
+    for df in (
+        attr.match_response_candidates(comms, reqs),
+        attr.attribute_last_touch(comms, reqs),
+        attr.build_responses(comms, reqs, t.batch_contact),
+    ):
+        assert "SinglePartition" not in plan_text(df)

@@ -1,8 +1,9 @@
 """Runnable analytic and data-quality jobs over a folder of CRM tables.
 
 Each function takes a session and the input folder and returns a lazy
-DataFrame. Jobs over the report build and store communications, responses
-and the report in their own output folder first (see :mod:`touchline.plans.jobs`).
+DataFrame. Jobs over responses or the report build and store communications
+and responses in their own output folder first and join them into the
+report lazily (see :mod:`touchline.plans.jobs`).
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from touchline.insights import report as rv
 from touchline.insights import requests as rq
 from touchline.operators import attribution as attr
 from touchline.operators import enrich
-from touchline.plans.jobs import job_folder, load, report_inputs, stored_communications
+from touchline.plans.jobs import job_folder, load, report_inputs, response_inputs, stored_communications
 from touchline.plans.pipeline import canonical_requests
 from touchline.quality import checks
 from touchline.sources.sinks import write_table
@@ -195,28 +196,28 @@ def reaction_vs_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_line_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacted customers, requests, credited and issued per line."""
-    t, comms, responses, _ = report_inputs(spark, data_dir, "product_line_funnel")
+    t, comms, responses = response_inputs(spark, data_dir, "product_line_funnel")
     return rv.product_line_funnel(comms, canonical_requests(t), responses)
 
 
 def batch_pressure_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk contacts before credited requests per line."""
-    return rv.batch_pressure_by_line(report_inputs(spark, data_dir, "batch_pressure_by_line")[2])
+    return rv.batch_pressure_by_line(response_inputs(spark, data_dir, "batch_pressure_by_line")[2])
 
 
 def customer_first_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """First credited request per customer."""
-    return rv.customer_first_response(report_inputs(spark, data_dir, "customer_first_response")[2])
+    return rv.customer_first_response(response_inputs(spark, data_dir, "customer_first_response")[2])
 
 
 def cross_line_responders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers credited in several lines."""
-    return rv.cross_line_responders(report_inputs(spark, data_dir, "cross_line_responders")[2])
+    return rv.cross_line_responders(response_inputs(spark, data_dir, "cross_line_responders")[2])
 
 
 def customer_response_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per customer."""
-    _, comms, responses, _ = report_inputs(spark, data_dir, "customer_response_profile")
+    _, comms, responses = response_inputs(spark, data_dir, "customer_response_profile")
     return rv.customer_response_profile(comms, responses)
 
 

@@ -209,13 +209,22 @@ def report_with_name_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(load(spark, data_dir), job_folder(spark, "report_with_name_filters").root, 0, config)
 
 
-def report_inputs(spark: SparkSession, data_dir: str, job: str) -> tuple[CrmTables, DataFrame, DataFrame, DataFrame]:
-    """Tables, stored communications, stored responses and the report of one job's run."""
+def response_inputs(spark: SparkSession, data_dir: str, job: str) -> tuple[CrmTables, DataFrame, DataFrame]:
+    """Tables, stored communications and stored responses of one job's run."""
     t = load(spark, data_dir)
     comms = stored_communications(spark, t, job)
-    responses = stored_responses(spark, t, comms, job)
-    report = write_table(response_report(comms, summarize_responses(responses)), job_folder(spark, job).report)
-    return t, comms, responses, report.select(*REPORT_COLUMNS)
+    return t, comms, stored_responses(spark, t, comms, job)
+
+
+def report_inputs(spark: SparkSession, data_dir: str, job: str) -> tuple[CrmTables, DataFrame, DataFrame, DataFrame]:
+    """Tables, stored communications and responses, and the (lazy) report of one job's run.
+
+    The report is a join of stored tables; views that aggregate it read it
+    without storing it first.
+    """
+    t, comms, responses = response_inputs(spark, data_dir, job)
+    report = response_report(comms, summarize_responses(responses)).select(*REPORT_COLUMNS)
+    return t, comms, responses, report
 
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["COMMUNICATION_COLUMNS"]

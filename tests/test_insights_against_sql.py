@@ -15,6 +15,8 @@ CASES = [
     (ij.delivery_status_breakdown, sql.DELIVERY_STATUS_BREAKDOWN_SQL),
     (ij.last_contact_per_customer, sql.LAST_CONTACT_PER_CUSTOMER_SQL),
     (ij.duplicate_contact_rows, sql.DUPLICATE_CONTACT_ROWS_SQL),
+    (ij.approx_heavy_customers, sql.HEAVY_CUSTOMERS_SQL),
+    (ij.approx_reach_per_campaign, sql.CAMPAIGN_REACH_SQL),
     (ij.campaign_code_conflicts, sql.CAMPAIGN_CODE_CONFLICTS_SQL),
     (ij.campaign_code_name_groups, sql.CAMPAIGN_CODE_NAME_GROUPS_SQL),
     (ij.campaign_overlap, sql.CAMPAIGN_OVERLAP_SQL),

@@ -368,3 +368,13 @@ DISTINCT_CONTACT_ROWS_SQL = "SELECT DISTINCT * FROM contact_history"
 BATCH_CONTACT_COUNTS_SQL = """
 SELECT crm_prod_nm, customer_id, COUNT(*) AS contacts, MAX(contact_dt) AS last_contact_dt
 FROM batch_contact GROUP BY 1, 2"""
+
+HEAVY_CUSTOMERS_SQL = """
+SELECT customer_id, CAST(COUNT(*) AS DOUBLE) AS approx_rows,
+       CAST(COUNT(*) AS DOUBLE) / (SELECT COUNT(*) FROM contact_history) AS approx_share
+FROM contact_history WHERE customer_id IS NOT NULL GROUP BY 1
+HAVING CAST(COUNT(*) AS DOUBLE) / (SELECT COUNT(*) FROM contact_history) >= 0.0075"""
+
+CAMPAIGN_REACH_SQL = f"""WITH {COMMUNICATIONS_CTES}
+SELECT campaign_cd, CAST(COUNT(DISTINCT customer_id) AS DOUBLE) AS approx_customers
+FROM cwo WHERE campaign_cd IS NOT NULL GROUP BY 1"""

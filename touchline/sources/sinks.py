@@ -47,14 +47,18 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df``; other partitions keep their rows."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Replace only the partitions present in ``df``; other partitions keep their rows.
+
+    The dynamic mode is set on this write only, so concurrent writes of the
+    session keep their own overwrite semantics.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .format(fmt)
+        .partitionBy(*partition_by)
+        .save(path)
+    )
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:

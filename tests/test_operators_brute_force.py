@@ -63,3 +63,28 @@ def test_gapless_numbering_matches_row_number(spark):
     joined = got.join(blocks, [got[k].eqNullSafe(blocks[k]) for k in ("a", "b", "c")])
     assert joined.filter((F.col("n") < F.col("lo")) | (F.col("n") > F.col("hi"))).count() == 0
     assert joined.count() == len(data)
+
+
+def test_window_sensitivity_matches_candidate_pairs(spark, odd):
+    from touchline.config import DEFAULT_CONFIG
+    from touchline.insights.requests import window_length_sensitivity
+    from touchline.operators.attribution import match_response_candidates
+    from touchline.operators.communications import build_communications
+    from touchline.plans.jobs import load
+    from touchline.plans.pipeline import canonical_requests
+
+    t = load(spark, odd)
+    comms = build_communications(t).checkpoint()
+    reqs = canonical_requests(t)
+    sens = {(r["window_days"], r["crm_prod_nm"]): (r["credited"], r["customers"]) for r in window_length_sensitivity(comms, reqs).collect()}
+    for days in (1, 3, 7, 14):
+        pairs = match_response_candidates(comms, reqs, DEFAULT_CONFIG.with_uniform_window(days))
+        key = F.coalesce(F.col("request_id").cast("string"), F.lit("<null>"))
+        got = {
+            r["crm_prod_nm"]: (r["credited"], r["customers"])
+            for r in pairs.groupBy("crm_prod_nm")
+            .agg(F.countDistinct(key).alias("credited"), F.countDistinct("customer_id").alias("customers"))
+            .collect()
+        }
+        for line in DEFAULT_CONFIG.product_lines:
+            assert sens[(days, line)] == got.get(line, (0, 0)), (days, line)

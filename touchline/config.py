@@ -7,7 +7,7 @@ operators. The defaults are the settings of the original CRM report.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # Product lines (crm_prod_nm) that requests can be credited to.
 PRODUCT_LINES: tuple[str, ...] = ("dolphin", "casatka", "pills", "gepard", "monkey", "gepard_saved")
@@ -89,31 +89,15 @@ class AttributionConfig:
 
     def with_name_filters(self) -> "AttributionConfig":
         """The same settings with the kids/adult request-name filters switched on."""
-        return AttributionConfig(
-            product_lines=self.product_lines,
-            channel_window_days=dict(self.channel_window_days),
-            contact_channels=self.contact_channels,
-            app_channel=self.app_channel,
-            app_excluded_codes=self.app_excluded_codes,
-            app_contact_id_offset=self.app_contact_id_offset,
-            classifier_rules=self.classifier_rules,
-            request_name_filters=dict(REQUEST_NAME_FILTERS),
-            include_app_contacts=self.include_app_contacts,
-        )
+        return replace(self, request_name_filters=dict(REQUEST_NAME_FILTERS))
 
     def with_uniform_window(self, days: int) -> "AttributionConfig":
         """The same settings with every attributable channel given a window of ``days``."""
-        return AttributionConfig(
-            product_lines=self.product_lines,
-            channel_window_days={ch: days for ch in self.channel_window_days},
-            contact_channels=self.contact_channels,
-            app_channel=self.app_channel,
-            app_excluded_codes=self.app_excluded_codes,
-            app_contact_id_offset=self.app_contact_id_offset,
-            classifier_rules=self.classifier_rules,
-            request_name_filters=dict(self.request_name_filters),
-            include_app_contacts=self.include_app_contacts,
-        )
+        return replace(self, channel_window_days={ch: days for ch in self.channel_window_days})
+
+    def with_app_id_offset(self, offset: int) -> "AttributionConfig":
+        """The same settings with app contact ids starting right above ``offset``."""
+        return replace(self, app_contact_id_offset=offset)
 
 
 DEFAULT_CONFIG = AttributionConfig()

@@ -173,15 +173,7 @@ def stream_app_contacts(
             shows = shows.join(done, [shows[c].eqNullSafe(done[c]) for c in APP_KEY_COLUMNS], "left_anti")
             top = read_table(spark, table).agg(F.max("contact_id")).first()[0]
             offset = max(offset, top or offset)
-        shifted = AttributionConfig(
-            product_lines=config.product_lines,
-            channel_window_days=dict(config.channel_window_days),
-            contact_channels=config.contact_channels,
-            app_channel=config.app_channel,
-            app_excluded_codes=config.app_excluded_codes,
-            app_contact_id_offset=offset,
-            classifier_rules=config.classifier_rules,
-        )
+        shifted = config.with_app_id_offset(offset)
         rows = app_contacts(shows, customers, branches, shifted)
         rows.write.mode("append").parquet(table)
 

@@ -91,7 +91,7 @@ def refresh_report(
     if new.get(("communications", "all")) != old.get(("communications", "all")) or not table_exists(
         spark, out.communications
     ):
-        write_table(comms_rows, out.communications)
+        write_table(comms_rows, out.communications, partition_by=["crm_prod_nm"])
     comms = read_table(spark, out.communications, COMMUNICATION_COLUMNS)
 
     requests = canonical_requests(tables, config)

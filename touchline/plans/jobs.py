@@ -40,8 +40,13 @@ def job_folder(spark: SparkSession, job: str) -> ReportTables:
 
 
 def stored_communications(spark: SparkSession, tables: CrmTables, job: str, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Build communications once, store them in the job's folder and read them back."""
-    return write_table(communications_rows(tables, config), job_folder(spark, job).communications)
+    """Build communications once, store them by product line in the job's folder and read them back.
+
+    The layout by product line lets the attribution steps read only the
+    line folders (partition pruning) and skip app and unclassified rows.
+    """
+    stored = write_table(communications_rows(tables, config), job_folder(spark, job).communications, ["crm_prod_nm"])
+    return stored.select(*COMMUNICATION_COLUMNS)
 
 
 def stored_responses(spark: SparkSession, tables: CrmTables, comms: DataFrame, job: str) -> DataFrame:

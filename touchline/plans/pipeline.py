@@ -56,8 +56,9 @@ def canonical_requests(tables: CrmTables, config: AttributionConfig = DEFAULT_CO
 
 
 def write_communications(tables: CrmTables, out: ReportTables, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Stage 0: build and store communications."""
-    return write_table(build_communications(tables, config), out.communications)
+    """Stage 0: build and store communications, laid out by product line."""
+    stored = write_table(build_communications(tables, config), out.communications, partition_by=["crm_prod_nm"])
+    return stored.select(*COMMUNICATION_COLUMNS)
 
 
 def write_responses(

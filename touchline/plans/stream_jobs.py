@@ -17,6 +17,10 @@ from touchline.session import output_root
 from touchline.streaming import streams
 
 
+# Version of the result-table layout; a new layout never resumes an older checkpoint.
+LAYOUT = "v2"
+
+
 def stream_paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
     """(result table, checkpoint folder) of one streaming job reading ``data_dir``.
 
@@ -25,7 +29,7 @@ def stream_paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str
     table does not hold.
     """
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    base = f"{output_root(spark)}/{job}/{key}"
+    base = f"{output_root(spark)}/{job}/{LAYOUT}-{key}"
     return f"{base}/table", f"{base}/checkpoint"
 
 

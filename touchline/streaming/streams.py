@@ -72,9 +72,9 @@ def _stored_or_empty(spark: SparkSession, table: str, schema: T.StructType) -> D
     return spark.createDataFrame([], schema).select(*cols)
 
 
-def _overwrite_each_batch(table: str):
+def _append_each_batch(table: str):
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.write.mode("append").parquet(table)
 
     return write
 
@@ -89,25 +89,20 @@ def running_batch_contact_counts(
 ) -> DataFrame:
     """Bulk contacts and the latest bulk contact time per (line, customer), kept up to date.
 
-    The running aggregate lives in the checkpointed state; each batch
-    rewrites the whole (small) result table, so a replayed batch writes the
-    same rows again instead of adding to them.
+    The running aggregate lives in the checkpointed state. Each micro-batch
+    appends only the keys it changed (update mode) to ``table``; counts and
+    latest times only grow, so the current value of a key is its maximum in
+    the table, and a replayed batch appends rows that change no maximum.
     """
     stream = read_stream(spark, folder, schemas.BATCH_CONTACT, file_glob, max_files_per_trigger)
     counts = stream.groupBy("crm_prod_nm", "customer_id").agg(
         F.count(F.lit(1)).alias("contacts"), F.max("contact_dt").alias("last_contact_dt")
     )
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table))
-    _run(writer, checkpoint)
-    result = T.StructType(
-        [
-            T.StructField("crm_prod_nm", T.StringType()),
-            T.StructField("customer_id", T.LongType()),
-            T.StructField("contacts", T.LongType()),
-            T.StructField("last_contact_dt", T.TimestampNTZType()),
-        ]
+    _run(counts.writeStream.outputMode("update").foreachBatch(_append_each_batch(table)), checkpoint)
+    log = _stored_or_empty(spark, table, counts.schema)
+    return log.groupBy("crm_prod_nm", "customer_id").agg(
+        F.max("contacts").alias("contacts"), F.max("last_contact_dt").alias("last_contact_dt")
     )
-    return _stored_or_empty(spark, table, result)
 
 
 def stream_last_touch(
@@ -126,16 +121,21 @@ def stream_last_touch(
     ``comms`` is a fixed communications table. It is reduced once to the best
     contact per (line, customer, day, window) and joined to each micro-batch
     of requests; the winner per (line, request_id) is a running ``max`` in the
-    state store, so a later row of the same request never adds a second row.
+    state store. Each micro-batch appends only the requests whose winner
+    changed (update mode); winners only ever move to a later contact, so the
+    current winner of a request is the maximum of its appended rows, and a
+    later row of the same request never adds a second result row.
     """
     days = attr.best_contact_per_day(comms, config)
     products = read_stream(spark, folder, schemas.PRODUCT_REQUEST, product_glob, max_files_per_trigger)
     deposits = read_stream(spark, folder, schemas.DEPOSIT_REQUEST, deposit_glob, max_files_per_trigger)
     requests = PRODUCT_REQUEST_SOURCE.canonical(products).unionByName(DEPOSIT_REQUEST_SOURCE.canonical(deposits))
-    winners = attr.winners_as_last_touch(attr.winners_from_days(requests, days, config))
-    writer = winners.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table))
-    _run(writer, checkpoint)
-    return _stored_or_empty(spark, table, winners.schema)
+    winners = attr.winners_from_days(requests, days, config)
+    _run(winners.writeStream.outputMode("update").foreachBatch(_append_each_batch(table)), checkpoint)
+    log = _stored_or_empty(spark, table, winners.schema)
+    fields = [f"w_{f}" for f in attr.WINNER_FIELDS] + attr.REQUEST_FIELDS
+    latest = log.groupBy("crm_prod_nm", "request_id").agg(F.max(F.struct(*fields)).alias("_w"))
+    return attr.winners_as_last_touch(latest.select("crm_prod_nm", "request_id", "_w.*"))
 
 
 def stream_app_contacts(

@@ -18,7 +18,7 @@ from touchline.streaming import streams
 
 
 # Version of the result-table layout; a new layout never resumes an older checkpoint.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def stream_paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:

@@ -151,33 +151,33 @@ def stream_app_contacts(
 ) -> DataFrame:
     """Turn app offer shows into communications rows as they arrive.
 
-    Each micro-batch keeps the shows not yet in ``table`` (compared on the
-    show columns, NULLs equal), so a show repeated in a later batch, or a
-    replayed batch, adds nothing. New rows get contact ids continuing after
-    the largest id in the table, numbered gaplessly inside the batch in the
-    same order as the batch job; ids therefore follow arrival order.
+    Shows are deduplicated in the stream's state store, so a show repeated
+    in a later batch adds nothing. Each micro-batch numbers its new shows
+    gaplessly after the last id handed out, in the same order as the batch
+    job, so ids follow arrival order. The id of every committed batch is
+    recorded with its last contact id in ``table/_batches``; a replayed batch
+    is skipped, and no batch reads the rows written before it.
     """
     stream = read_stream(spark, folder, schemas.APP_OFFER_HISTORY, file_glob, max_files_per_trigger)
+    shows = stream.select(*APP_KEY_COLUMNS).filter(
+        F.col("product_cd").isNotNull() & ~F.col("product_cd").isin(*config.app_excluded_codes)
+    )
+    shows = shows.dropDuplicates(APP_KEY_COLUMNS)
+    marks = f"{table}/_batches"
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        shows = batch.select(*APP_KEY_COLUMNS)
+    def write(batch: DataFrame, epoch: int) -> None:
         offset = config.app_contact_id_offset
-        if table_exists(spark, table):
-            done = read_table(spark, table).select(
-                F.col("customer_id").alias("gold_customer_id"),
-                F.col("contact_dttm").alias("creation_dt"),
-                "offer_id",
-                "product_cd",
-                "campaign_cd",
-            )
-            shows = shows.join(done, [shows[c].eqNullSafe(done[c]) for c in APP_KEY_COLUMNS], "left_anti")
-            top = read_table(spark, table).agg(F.max("contact_id")).first()[0]
-            offset = max(offset, top or offset)
-        shifted = config.with_app_id_offset(offset)
-        rows = app_contacts(shows, customers, branches, shifted)
+        if table_exists(spark, marks):
+            done = spark.read.parquet(marks)
+            if done.filter(F.col("batch_id") == epoch).limit(1).count() > 0:
+                return
+            offset = done.agg(F.max("last_id")).first()[0] or offset
+        rows = app_contacts(batch, customers, branches, config.with_app_id_offset(offset))
         rows.write.mode("append").parquet(table)
+        last = rows.agg(F.max("contact_id")).first()[0] or offset
+        spark.createDataFrame([(epoch, last)], "batch_id bigint, last_id bigint").write.mode("append").parquet(marks)
 
-    _run(stream.writeStream.foreachBatch(write), checkpoint)
+    _run(shows.writeStream.foreachBatch(write), checkpoint)
     if not table_exists(spark, table):
         return app_contacts(spark.createDataFrame([], schemas.APP_OFFER_HISTORY), customers, branches, config)
     return read_table(spark, table)

@@ -231,5 +231,3 @@ def report_inputs(spark: SparkSession, data_dir: str, job: str) -> tuple[CrmTabl
     report = response_report(comms, summarize_responses(responses)).select(*REPORT_COLUMNS)
     return t, comms, responses, report
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["COMMUNICATION_COLUMNS"]

@@ -28,7 +28,7 @@ from touchline.config import DEFAULT_CONFIG, AttributionConfig
 from touchline.functions.lookup import to_money
 from touchline.functions.windows import in_response_window, window_days
 from touchline.operators.interval_counts import count_points_between
-from touchline.session import ensure_checkpoint_dir
+from touchline.session import materialize as store_once
 
 # Winner ordering: latest contact time, then larger contact, offer, customer, channel.
 WINNER_FIELDS = ["contact_dttm", "contact_id", "offer_id", "customer_id", "channel_cd"]
@@ -268,15 +268,13 @@ def build_responses(
 ) -> DataFrame:
     """The responses table: credited requests per communication with bulk contacts in between.
 
-    The bulk-contact count reads the attached rows three times (lower
-    bounds, upper bounds, the rows themselves); with ``materialize`` they are
-    checkpointed once to the shared checkpoint folder instead of recomputing
-    the attribution for each read.
+    The bulk-contact count reads the attached rows several times; with
+    ``materialize`` they are stored once in the shared checkpoint folder
+    instead of recomputing the attribution for each read.
     """
     attached = attach_responses(comms, requests, config)
     if materialize:
-        ensure_checkpoint_dir(attached.sparkSession)
-        attached = attached.checkpoint(eager=True)
+        attached = store_once(attached, "attached-responses")
     return count_intervening_contacts(attached, batch_contacts)
 
 

@@ -5,7 +5,7 @@ Each step is a plain DataFrame function, so the steps compose with
 equality: NULL keys never match, and a repeated key on a lookup multiplies
 rows on purpose (that is how the report counts).
 
-Scale notes: the contact history is the largest input. Fixed reference data
+Scale notes: the contact history is the largest input. Fixed dictionaries
 (branches, products, campaigns) is broadcast by Spark's size threshold
 (a checked size, with a sort-merge join beyond it). Growing
 lookups (customer register, offers, reactions) are joined by shuffle; AQE

@@ -2,17 +2,20 @@
 
 ``row_number() OVER (ORDER BY ...)`` with no partition sends every row to
 one task. Here the rows are range-partitioned on the ordering, sorted inside
-each partition and numbered locally; a tiny table of partition sizes gives
-each partition its starting offset. The numbered rows are checkpointed once
-so that the partition sizes and the local numbers come from the same run.
+each partition and numbered locally; the partition sizes (one number per
+partition) give each partition its starting offset. The locally numbered
+rows are stored once in the shared checkpoint folder, so that the sizes and
+the local numbers come from the same run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.session import ensure_checkpoint_dir
+from touchline.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -30,20 +33,18 @@ def gapless_row_numbers(
     unspecified order, as with ``row_number``.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     local = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)
     )
-    local = local.checkpoint(eager=True)
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per partition: a global window over it is bounded by the partition count.
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    out = local.join(F.broadcast(offsets), "_part")
-    return out.withColumn(id_col, F.lit(start) + F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset")
+    local = materialize(local, "numbering")
+    # One count per partition: a list as long as the partition count, not the data.
+    sizes = dict(local.groupBy("_part").count().collect())
+    parts = sorted(sizes)
+    starts = [0, *accumulate(sizes[p] for p in parts)][:-1]
+    if not parts:
+        return local.withColumn(id_col, F.lit(start).cast("long")).drop("_part", "_local")
+    offsets = F.create_map(*[F.lit(x) for p, o in zip(parts, starts) for x in (p, o)])
+    number = F.lit(start).cast("long") + offsets[F.col("_part")].cast("long") + F.col("_local")
+    return local.withColumn(id_col, number).drop("_part", "_local")

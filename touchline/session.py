@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for; a cluster passes its own on top.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -61,3 +62,17 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return f"{checkpoint_root(spark)}/touchline-tables"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Store ``df`` once as Parquet in the shared checkpoint folder and return the stored rows.
+
+    Like ``DataFrame.checkpoint`` this cuts the lineage, so a lost executor
+    re-reads the stored files instead of recomputing the plan; unlike it,
+    the rows are computed once (not once to count and again to save) and kept
+    as compressed columns.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/touchline-work/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path).select(*df.columns)

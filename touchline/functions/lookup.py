@@ -1,4 +1,4 @@
-"""Lookup joins left to the size-checked broadcast, and small column helpers."""
+"""Small column helpers: money, id casts and typed NULLs."""
 
 from __future__ import annotations
 
@@ -6,20 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(df: DataFrame) -> DataFrame:
-    """A lookup table for a join, left to Spark's size-checked broadcast.
-
-    No broadcast hint is set: a hint would force the broadcast whatever the
-    size. Spark broadcasts a join side only when its estimated size is under
-    ``spark.sql.autoBroadcastJoinThreshold``, and AQE converts a shuffled join
-    to a broadcast one when the measured size of a finished stage is under
-    the threshold; beyond it the join stays a sort-merge join. Fixed
-    dictionaries (branches, products, campaigns) are a few kilobytes and are
-    broadcast this way; growing lookups are shuffled.
-    """
-    return df
-
-
 def to_money(c: Column | str, precision: int = 25) -> Column:
     """Amount rounded half-up to cents, as ``decimal(precision, 2)``."""
     col = F.col(c) if isinstance(c, str) else c

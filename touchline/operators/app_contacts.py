@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_CONFIG, NO_PRODUCT, AttributionConfig
-from touchline.functions.lookup import lookup, null_typed
+from touchline.functions.lookup import null_typed
 from touchline.operators.enrich import COMMUNICATION_COLUMNS
 from touchline.operators.numbering import gapless_row_numbers
 
@@ -37,7 +37,7 @@ def app_contacts(
     reg = customers.select(
         F.col("gold_customer_id").alias("_reg_customer"), F.col("branch_entity_id").alias("_reg_branch")
     )
-    br = lookup(branches.select(F.col("branch_id").alias("_br_id"), F.col("branch_nm").alias("_br_nm")))
+    br = branches.select(F.col("branch_id").alias("_br_id"), F.col("branch_nm").alias("_br_nm"))
     j = shows.join(reg, shows["gold_customer_id"] == reg["_reg_customer"], "left")
     j = j.join(br, j["_reg_branch"] == br["_br_id"], "left")
     j = j.select(*APP_KEY_COLUMNS, F.col("_br_id").alias("branch_id"), F.col("_br_nm").alias("branch_nm"))

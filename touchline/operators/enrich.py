@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_CONFIG, AttributionConfig
 from touchline.functions.classify import product_line
-from touchline.functions.lookup import lookup
 
 CONTACT_COLUMNS = [
     "channel_cd",
@@ -63,7 +62,7 @@ def contacts_with_branch(
     reg = customers.select(
         F.col("gold_customer_id").alias("_reg_customer"), F.col("branch_entity_id").alias("_reg_branch")
     )
-    br = lookup(branches.select(F.col("branch_id").alias("_br_id"), F.col("branch_nm").alias("_br_nm")))
+    br = branches.select(F.col("branch_id").alias("_br_id"), F.col("branch_nm").alias("_br_nm"))
     j = c.join(reg, c["customer_id"] == reg["_reg_customer"], "inner")
     j = j.join(br, j["_reg_branch"] == br["_br_id"], "left")
     return j.select(*CONTACT_COLUMNS, F.col("_br_id").alias("branch_id"), F.col("_br_nm").alias("branch_nm"))
@@ -114,9 +113,7 @@ def attach_products(
     if reduce_offers:
         cat = offers_in_use(cat, rows.select("offer_id"))
     cat = cat.select(F.col("offer_id").alias("_o_offer"), F.col("product_cd").alias("_o_product"))
-    pd_ = lookup(
-        products.select(F.col("product_cd").alias("_p_code"), F.col("product_name").alias("_p_name"))
-    )
+    pd_ = products.select(F.col("product_cd").alias("_p_code"), F.col("product_name").alias("_p_name"))
     j = rows.join(cat, rows["offer_id"] == cat["_o_offer"], "left")
     j = j.join(pd_, j["_o_product"] == pd_["_p_code"], "left")
     return j.select(*rows.columns, F.col("_o_product").alias("product_cd"), F.col("_p_name").alias("product_name"))
@@ -129,10 +126,8 @@ def distinct_campaigns(campaigns: DataFrame) -> DataFrame:
 
 def attach_campaigns(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Add the campaign name, one row per distinct name of the campaign code."""
-    cmp_ = lookup(
-        distinct_campaigns(campaigns).select(
-            F.col("campaign_cd").alias("_c_code"), F.col("campaign_nm").alias("_c_name")
-        )
+    cmp_ = distinct_campaigns(campaigns).select(
+        F.col("campaign_cd").alias("_c_code"), F.col("campaign_nm").alias("_c_name")
     )
     j = rows.join(cmp_, rows["campaign_cd"] == cmp_["_c_code"], "left")
     return j.select(*rows.columns, F.col("_c_name").alias("campaign_nm"))
@@ -157,13 +152,11 @@ def assign_product_line(
             line
         )
         return rows.withColumn("crm_prod_nm", line)
-    d = lookup(
-        dictionary.select(
-            F.col("campaign_nm").alias("_d_name"),
-            F.col("product_cd").alias("_d_code"),
-            F.col("crm_prod_nm").alias("_d_line"),
-        ).distinct()
-    )
+    d = dictionary.select(
+        F.col("campaign_nm").alias("_d_name"),
+        F.col("product_cd").alias("_d_code"),
+        F.col("crm_prod_nm").alias("_d_line"),
+    ).distinct()
     j = rows.join(d, (rows["campaign_nm"] == d["_d_name"]) & (rows["product_cd"] == d["_d_code"]), "left")
     return j.select(*rows.columns, F.col("_d_line").alias("crm_prod_nm"))
 

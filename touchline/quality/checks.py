@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_CONFIG, KNOWN_CHANNELS, AttributionConfig
-from touchline.functions.lookup import lookup
 from touchline.sources.requests import CANONICAL_COLUMNS, DEPOSIT_REQUEST_SOURCE, PRODUCT_REQUEST_SOURCE
 
 
@@ -107,7 +106,7 @@ def unknown_customer_contacts(
 
 def unknown_branch_customers(customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Register rows whose branch is NULL or missing from the branch dictionary."""
-    known = lookup(branches.select(F.col("branch_id").alias("_known")).filter(F.col("_known").isNotNull()).distinct())
+    known = branches.select(F.col("branch_id").alias("_known")).filter(F.col("_known").isNotNull()).distinct()
     missing = customers.join(known, customers["branch_entity_id"] == known["_known"], "left_anti")
     reason = F.when(F.col("branch_entity_id").isNull(), "null_branch").otherwise("unknown_branch")
     return missing.select("gold_customer_id", "branch_entity_id", reason.alias("reason"))
@@ -116,7 +115,7 @@ def unknown_branch_customers(customers: DataFrame, branches: DataFrame) -> DataF
 def offers_missing_product(contact_offers: DataFrame, offers: DataFrame, products: DataFrame) -> DataFrame:
     """Contacted offers with no catalogue row ('no_offer') or only unknown product codes ('no_product')."""
     used = contact_offers.filter(F.col("offer_id").isNotNull()).select("offer_id").distinct()
-    codes = lookup(products.select(F.col("product_cd").alias("_code")).filter(F.col("_code").isNotNull()).distinct())
+    codes = products.select(F.col("product_cd").alias("_code")).filter(F.col("_code").isNotNull()).distinct()
     cat = offers.filter(F.col("offer_id").isNotNull()).join(codes, offers["product_cd"] == codes["_code"], "left")
     per_offer = cat.groupBy(F.col("offer_id").alias("_o")).agg(F.max(F.col("_code").isNotNull()).alias("_known"))
     j = used.join(per_offer, used["offer_id"] == per_offer["_o"], "left")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.functions.lookup import to_key
 from touchline.sources.schemas import INPUT_SCHEMAS
 
 TABLE_NAMES: tuple[str, ...] = tuple(INPUT_SCHEMAS)
@@ -27,8 +28,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
-        if df.schema[f.name].dataType != f.dataType:
-            c = c.cast(f.dataType)
+        source = df.schema[f.name].dataType
+        if source != f.dataType:
+            # Ids stored as text or fractions go through decimal(18,0), so '12.0' reads as 12.
+            text_id = isinstance(f.dataType, T.LongType) and isinstance(source, (T.StringType, T.DecimalType, T.DoubleType, T.FloatType))
+            c = to_key(c) if text_id else c.cast(f.dataType)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 

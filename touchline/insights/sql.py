@@ -166,6 +166,18 @@ TIME_TO_REQUEST_STATS_SQL = (
 FROM hours GROUP BY 1, 2"""
 )
 
+RESPONSE_WINDOW_BY_HOUR_SQL = (
+    PIPELINE_CTES.rstrip()
+    + _HOURS_CTE
+    + """SELECT crm_prod_nm, channel_cd, hour, requests,
+       CAST(requests AS DOUBLE) / SUM(requests) OVER (PARTITION BY crm_prod_nm, channel_cd) AS share,
+       CAST(SUM(requests) OVER (PARTITION BY crm_prod_nm, channel_cd ORDER BY hour
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         / SUM(requests) OVER (PARTITION BY crm_prod_nm, channel_cd) AS cumulative_share
+FROM (SELECT crm_prod_nm, channel_cd, CAST(floor(h) AS BIGINT) AS hour, COUNT(*) AS requests
+      FROM hours GROUP BY 1, 2, 3) t"""
+)
+
 WINDOW_LENGTH_SENSITIVITY_SQL = (
     PIPELINE_CTES.rstrip()
     + f""",

@@ -156,6 +156,12 @@ def time_to_request_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.time_to_request_stats(rq.credited_request_hours(lt, reqs))
 
 
+def response_window_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited requests by hours after the winning contact, per line and channel."""
+    _, _, reqs, lt = _last_touch(spark, data_dir, "response_window_by_hour")
+    return rq.response_window_by_hour(rq.credited_request_hours(lt, reqs))
+
+
 def approx_time_to_request_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of hours to request per line."""
     _, _, reqs, lt = _last_touch(spark, data_dir, "approx_time_to_request_quantiles")

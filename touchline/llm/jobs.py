@@ -6,10 +6,12 @@ short digests that make results easy to compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import exact_dedup, simhash
+from touchline.llm import bpe, exact_dedup, language_id, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +32,27 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each text, by models that learn from three quarters of the documents.
+
+    ``held_out`` marks the last quarter, on which accuracy can be measured.
+    """
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+    models = language_id.fit_on_sample(documents.where("doc_id IS NOT NULL").where(~held_out))
+    found = language_id.identify(documents.select("doc_id", "text"), models)
+    return found.select("doc_id", held_out.alias("held_out"), "language.*")
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text as byte-level BPE tokens and back; the vocabulary is in ``$TOKENIZER_DIR``."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

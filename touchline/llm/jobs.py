@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, exact_dedup, language_id, simhash
+from touchline.llm import bpe, exact_dedup, language_id, quality, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,18 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each text, learned from labels of four fifths of the documents.
+
+    ``held_out`` marks the last fifth, on which the ranking can be measured.
+    """
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
+    ranker = quality.fit_on_sample(documents.select("doc_id", "text").join(labels, "doc_id"))
+    scored = quality.score_documents(documents.select("doc_id", "text"), ranker)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.CUT).cast("int").alias("predicted")
+    )

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, exact_dedup, language_id, quality, simhash
+from touchline.llm import bpe, exact_dedup, language_id, pii, quality, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.CUT).cast("int").alias("predicted")
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each text holds personal data: counts, a digest of pattern matches, and all spans."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(documents, pii.fit_on_sample(documents))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    counts = [
+        F.size(F.filter("found.patterns", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in pii.KINDS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(listed(F.col("found.patterns")), 256).alias("base_sha256"),
+        listed(F.col("found.spans")).alias("spans"),
+    )

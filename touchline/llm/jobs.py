@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, exact_dedup, language_id, pii, quality, simhash
+from touchline.llm import bpe, exact_dedup, language_id, packing, pii, quality, simhash, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,13 +80,33 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
     )
-    counts = [
-        F.size(F.filter("found.patterns", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in pii.KINDS
-    ]
+    kinds = F.col("found.patterns.kind")
+    counts = [F.size(F.array_remove(kinds, other)) for other in pii.KINDS]
+    counts = [(F.size(kinds) - rest).cast("long").alias(f"n_{kind}") for kind, rest in zip(pii.KINDS, counts, strict=True)]
     return found.select(
         "doc_id",
         *counts,
         F.sha2(listed(F.col("found.patterns")), 256).alias("base_sha256"),
         listed(F.col("found.spans")).alias("spans"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages as WARC archives, then list the records from the archives' headers."""
+    path = warc.new_archive_folder(spark)
+    warc.write_pages(_table(spark, folder, "pages"), path)
+    page = lambda urn: F.regexp_extract(urn, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
+    headers = "record_id string, record_type string, payload_digest string, refers_to string, payload_bytes long"
+    return spark.read.format("warc").schema(headers).load(path).select(
+        page(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page(F.col("refers_to")).alias("refers_to"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All texts packed into byte-level training sequences of 2048, 8192 or 32768 tokens."""
+    documents = _table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("n_tokens"))
+    return packing.pack_documents(documents, "n_tokens")

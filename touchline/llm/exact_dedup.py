@@ -49,6 +49,22 @@ def _slots(key: Column, slots: int) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(slots)) for seed in (0, 1)]
 
 
+def slot_bits(hit: DataFrame, slots: int) -> np.ndarray:
+    """The column ``slot`` of ``hit`` as a set of ``slots`` bits, in 64-bit words."""
+    words = (
+        hit.groupBy(F.shiftright("slot", 6).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 AS int))")).alias("bits"))
+        .toArrow()
+    )
+    filled = np.zeros(max(1, slots // 64), np.int64)
+    filled[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return filled
+
+
+def has_slot(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (bits[slot >> 6] >> (slot & 63)) & 1 == 1
+
+
 def possibly_repeated(keyed: DataFrame, key: str, max_slots: int = MAX_FILTER_SLOTS) -> Column:
     """A boolean column for ``keyed``: false only if no other row has the same key.
 
@@ -61,23 +77,12 @@ def possibly_repeated(keyed: DataFrame, key: str, max_slots: int = MAX_FILTER_SL
     while slots < min(wanted, max_slots):
         slots *= 2
     hits = keyed.select(F.explode(F.array(*_slots(F.col(key), slots))).alias("slot")).groupBy("slot").count()
-    words = (
-        hits.where("count > 1")
-        .groupBy(F.shiftright("slot", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 AS int))")).alias("bits"))
-        .toArrow()
-    )
-    filled = np.zeros(slots // 64, np.int64)
-    filled[words["word"].to_numpy()] = words["bits"].to_numpy()
-    repeated = spark.sparkContext.broadcast(filled)
+    repeated = spark.sparkContext.broadcast(slot_bits(hits.where("count > 1"), slots))
 
     @F.pandas_udf("boolean")
     def hit_twice(first: pd.Series, second: pd.Series) -> pd.Series:
         bits = repeated.value
-        hit = np.ones(len(first), bool)
-        for slot in (first.to_numpy(), second.to_numpy()):
-            hit &= (bits[slot >> 6] >> (slot & 63)) & 1 == 1
-        return pd.Series(hit)
+        return pd.Series(has_slot(bits, first.to_numpy()) & has_slot(bits, second.to_numpy()))
 
     return hit_twice(*_slots(F.col(key), slots))
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, exact_dedup, language_id, packing, pii, quality, simhash, warc
+from touchline.llm import bpe, exact_dedup, language_id, packing, passages, pii, quality, simhash, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +110,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All texts packed into byte-level training sequences of 2048, 8192 or 32768 tokens."""
     documents = _table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("n_tokens"))
     return packing.pack_documents(documents, "n_tokens")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each text without passages of 50 bytes or more from earlier documents."""
+    left = passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, exact_dedup, language_id, packing, passages, pii, quality, simhash, warc
+from touchline.llm import bpe, exact_dedup, language_id, nearest, packing, passages, pii, quality, simhash, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -116,3 +116,9 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each text without passages of 50 bytes or more from earlier documents."""
     left = passages.remove_repeated_passages(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    vectors = nearest.usable_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", scale=1024)
+    return nearest.largest_inner_products(vectors, "id % 100 = 0", k=10).withColumnRenamed("id", "vec_id")

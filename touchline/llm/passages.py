@@ -34,7 +34,9 @@ SHARD_BYTES = 500_000
 # fills it and sends more segments to be compared; the result stays exact.
 MAX_FILTER_SLOTS = 1 << 29
 GROUP_SEGMENTS = 20_000
-# Anchors with more than 1/10000 of all occurrences; there are fewer than 10000 of them.
+# Anchors with more occurrences than this, and more than 1/10000 of all, are dealt out window
+# by window. There are fewer than 10000 of them.
+HOT_ANCHOR = 5_000
 HOT_SHARE = 10_000
 NO_DOCUMENT = np.iinfo(np.int64).max
 
@@ -148,20 +150,18 @@ def _compare_group(rows: pd.DataFrame) -> pd.DataFrame:
     An anchor with a single distinct segment needs no comparison. Segments of one document
     whose windows nobody has earlier are left out.
     """
-    rows = rows.sort_values("content").reset_index(drop=True)
-    first_doc = rows["first_doc"].to_numpy()
+    content, first_doc, repeated = rows["content"].tolist(), rows["first_doc"].to_numpy(), rows["n_rows"].to_numpy() > 1
     alone = ~rows["anchor"].duplicated(keep=False).to_numpy()
-    out = [(k, 0, len(rows["content"][k]) - WINDOW + 1, first_doc[k]) for k in np.flatnonzero(alone & (rows["n_rows"] > 1))]
+    out = [(k, 0, len(content[k]) - WINDOW + 1, first_doc[k]) for k in np.flatnonzero(alone & repeated)]
     others = np.flatnonzero(~alone)
     if len(others):
-        found = earliest_owners([rows["content"][k] for k in others], first_doc[others])
-        repeated = rows["n_rows"].to_numpy() > 1
+        found = earliest_owners([content[k] for k in others], first_doc[others])
         for k, earliest in zip(others.tolist(), found, strict=True):
             if repeated[k] or (earliest < first_doc[k]).any():
                 cuts = np.concatenate(([0], np.flatnonzero(np.diff(earliest)) + 1, [len(earliest)])).tolist()
                 out += [(k, a, b, earliest[a]) for a, b in zip(cuts, cuts[1:], strict=False)]
     result = pd.DataFrame(out, columns=["k", "from", "to", "earliest"])
-    result["segment"] = [xxhash.xxh3_128_digest(rows["content"][k]) for k in result.pop("k")]
+    result["segment"] = [xxhash.xxh3_128_digest(content[k]) for k in result.pop("k")]
     result["n_rows"] = rows["n_rows"].to_numpy()[[o[0] for o in out]] if out else pd.Series(dtype=int)
     return result
 
@@ -181,8 +181,13 @@ def _anchor_slots(batches: Iterator[pd.DataFrame], slots: int) -> Iterator[pd.Da
         yield pd.DataFrame({"slot": np.unique(text << 32 | grams & (slots - 1)) & 0xFFFFFFFF})
 
 
-def _repeated_segments(batches: Iterator[pd.DataFrame], bits: np.ndarray, hot: np.ndarray, slots: int) -> Iterator[pd.DataFrame]:
-    """Segments whose anchor may occur elsewhere. Those of hot anchors come window by window."""
+def _repeated_segments(
+    batches: Iterator[pd.DataFrame], bits: np.ndarray, hot: np.ndarray, slots: int, with_content: bool
+) -> Iterator[pd.DataFrame]:
+    """Segments whose anchor may occur elsewhere. Those of hot anchors come window by window.
+
+    With their content, or else with its digest and their place.
+    """
     for block, texts in _blocks(batches):
         text, start, windows, anchor, grams = segments(texts)
         slot = grams & (slots - 1)
@@ -196,16 +201,15 @@ def _repeated_segments(batches: Iterator[pd.DataFrame], bits: np.ndarray, hot: n
         windows = np.where(single, 1, windows[again])
         pieces = list(zip(text.tolist(), start.tolist(), (start + windows + WINDOW - 1).tolist(), strict=True))
         content = [texts[t][a:b] for t, a, b in pieces]
+        ids = block["doc_id"].to_numpy()[text]
+        if not with_content:
+            digests = [xxhash.xxh3_128_digest(c) for c in content]
+            hashes = block["text_hash"].to_numpy()[text]
+            yield pd.DataFrame({"doc_id": ids, "text_hash": hashes, "start": start, "segment": digests})
+            continue
         keys = [c if one else texts[t][a : a + GRAM] for (t, _, _), a, c, one in zip(pieces, anchor.tolist(), content, single, strict=True)]
-        yield pd.DataFrame(
-            {
-                "doc_id": block["doc_id"].to_numpy()[text],
-                "text_hash": block["text_hash"].to_numpy()[text],
-                "start": start,
-                "anchor": np.array([xxhash.xxh64_intdigest(k) for k in keys], np.uint64).view(np.int64),
-                "content": content,
-            }
-        )
+        hashed = np.array([xxhash.xxh64_intdigest(k) for k in keys], np.uint64).view(np.int64)
+        yield pd.DataFrame({"doc_id": ids, "anchor": hashed, "content": content})
 
 
 def cut_ranges(raw: bytes, ranges: list[tuple[int, int]]) -> tuple[int, int, bytes]:
@@ -237,23 +241,25 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     hits = usable.select("text").mapInPandas(lambda b: _anchor_slots(b, slots), "slot long").groupBy("slot").count()
     hits = materialize(hits.where("count > 1"), "repeated-anchors")
     total = hits.agg(F.sum("count")).first()[0] or 0
-    hot = hits.where(F.col("count") > max(total / HOT_SHARE, 100)).select("slot").toArrow()["slot"].to_numpy()
+    hot = hits.where(F.col("count") > max(total / HOT_SHARE, HOT_ANCHOR)).select("slot").toArrow()["slot"].to_numpy()
     shared = spark.sparkContext.broadcast((slot_bits(hits, slots), hot))
     found = usable.mapInPandas(
-        lambda b: _repeated_segments(b, *shared.value, slots),
-        "doc_id long, text_hash long, start long, anchor long, content binary",
+        lambda b: _repeated_segments(b, *shared.value, slots, with_content=True),
+        "doc_id long, anchor long, content binary",
     )
     distinct = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n_rows"))
     groups = max(1, total // GROUP_SEGMENTS)
     runs = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group")).applyInPandas(
-        lambda group: _compare_group(group), "from long, to long, earliest long, segment binary, n_rows long"
+        _compare_group, "from long, to long, earliest long, segment binary, n_rows long"
     )
     runs = materialize(
         runs.groupBy("segment").agg(F.collect_list(F.struct("from", "to", "earliest")).alias("runs"), F.max("n_rows").alias("n_rows")),
         "segment-runs",
     )
-    digest = F.pandas_udf(lambda c: c.map(xxhash.xxh3_128_digest), "binary")
-    placed = found.select("doc_id", "text_hash", "start", digest("content").alias("segment"))
+    placed = usable.mapInPandas(
+        lambda b: _repeated_segments(b, *shared.value, slots, with_content=False),
+        "doc_id long, text_hash long, start long, segment binary",
+    )
     ranges = (
         join_group_facts(placed, runs, "segment", "n_rows")
         .select("doc_id", "text_hash", "start", F.explode("runs").alias("run"))

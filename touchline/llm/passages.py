@@ -30,9 +30,11 @@ GRAM = 24
 SPAN = WINDOW - GRAM + 1
 BLOCK_BYTES = 2_000_000
 SHARD_BYTES = 500_000
-# Bits of the filter of repeated anchors (64 MB). A corpus with many more anchors than that
+# Bits of the filter of texts that lose something (8 MB).
+ROW_SLOTS = 1 << 26
+# Bits of the filter of repeated anchors (128 MB). A corpus with many more anchors than that
 # fills it and sends more segments to be compared; the result stays exact.
-MAX_FILTER_SLOTS = 1 << 29
+MAX_FILTER_SLOTS = 1 << 30
 GROUP_SEGMENTS = 20_000
 # Anchors with more occurrences than this, and more than 1/10000 of all, are dealt out window
 # by window. There are fewer than 10000 of them.
@@ -144,14 +146,13 @@ def earliest_owners(strings: list[bytes], owners: np.ndarray, shard_bytes: int =
     return [earliest[a : a + max(0, n - WINDOW)] for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
 
 
-def _compare_group(rows: pd.DataFrame) -> pd.DataFrame:
-    """Runs of windows of each distinct segment, with the first document that has them.
+def _earliest_runs(anchors: np.ndarray, content: list[bytes], first_doc: np.ndarray, repeated: np.ndarray) -> pd.DataFrame:
+    """Runs of windows of distinct segments, with the first document that has them.
 
-    An anchor with a single distinct segment needs no comparison. Segments of one document
-    whose windows nobody has earlier are left out.
+    Columns: k (the segment), from, to, earliest. An anchor with a single distinct segment
+    needs no comparison. Segments of one document whose windows nobody has earlier are left out.
     """
-    content, first_doc, repeated = rows["content"].tolist(), rows["first_doc"].to_numpy(), rows["n_rows"].to_numpy() > 1
-    alone = ~rows["anchor"].duplicated(keep=False).to_numpy()
+    alone = ~pd.Series(anchors).duplicated(keep=False).to_numpy()
     out = [(k, 0, len(content[k]) - WINDOW + 1, first_doc[k]) for k in np.flatnonzero(alone & repeated)]
     others = np.flatnonzero(~alone)
     if len(others):
@@ -160,10 +161,29 @@ def _compare_group(rows: pd.DataFrame) -> pd.DataFrame:
             if repeated[k] or (earliest < first_doc[k]).any():
                 cuts = np.concatenate(([0], np.flatnonzero(np.diff(earliest)) + 1, [len(earliest)])).tolist()
                 out += [(k, a, b, earliest[a]) for a, b in zip(cuts, cuts[1:], strict=False)]
-    result = pd.DataFrame(out, columns=["k", "from", "to", "earliest"])
-    result["segment"] = [xxhash.xxh3_128_digest(content[k]) for k in result.pop("k")]
-    result["n_rows"] = rows["n_rows"].to_numpy()[[o[0] for o in out]] if out else pd.Series(dtype=int)
-    return result
+    return pd.DataFrame(out, columns=["k", "from", "to", "earliest"], dtype=np.int64)
+
+
+def _compare_rows(rows: pd.DataFrame) -> pd.DataFrame:
+    """Byte ranges to remove, from all segments of a group of anchors."""
+    code, content = pd.factorize(rows["content"])
+    first = np.full(len(content), NO_DOCUMENT)
+    np.minimum.at(first, code, rows["doc_id"].to_numpy())
+    anchors = np.zeros(len(content), np.int64)
+    anchors[code] = rows["anchor"].to_numpy()
+    runs = _earliest_runs(anchors, list(content), first, np.bincount(code, minlength=len(content)) > 1)
+    found = rows[["doc_id", "text_hash", "start"]].assign(k=code).merge(runs, on="k")
+    found = found[found["earliest"] < found["doc_id"]]
+    a, b = found["start"] + found["from"], found["start"] + found["to"] + WINDOW - 1
+    return pd.DataFrame({"doc_id": found["doc_id"], "text_hash": found["text_hash"], "a": a, "b": b})
+
+
+def _compare_distinct(rows: pd.DataFrame) -> pd.DataFrame:
+    """Runs of windows of segments that are distinct already, by the segment's digest."""
+    content, n_rows = rows["content"].tolist(), rows["n_rows"].to_numpy()
+    runs = _earliest_runs(rows["anchor"].to_numpy(), content, rows["first_doc"].to_numpy(), n_rows > 1)
+    k = runs.pop("k").to_numpy()
+    return runs.assign(segment=[xxhash.xxh3_128_digest(content[i]) for i in k], n_rows=n_rows[k])
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
@@ -181,35 +201,50 @@ def _anchor_slots(batches: Iterator[pd.DataFrame], slots: int) -> Iterator[pd.Da
         yield pd.DataFrame({"slot": np.unique(text << 32 | grams & (slots - 1)) & 0xFFFFFFFF})
 
 
-def _repeated_segments(
-    batches: Iterator[pd.DataFrame], bits: np.ndarray, hot: np.ndarray, slots: int, with_content: bool
-) -> Iterator[pd.DataFrame]:
-    """Segments whose anchor may occur elsewhere. Those of hot anchors come window by window.
+def _repeated_segments(batches: Iterator[pd.DataFrame], filters: tuple[np.ndarray, np.ndarray], slots: int, want_hot: bool) -> Iterator[pd.DataFrame]:
+    """Segments whose anchor may occur elsewhere: either those of hot anchors or the others.
 
-    With their content, or else with its digest and their place.
+    Those of hot anchors come window by window, each as its own anchor.
     """
+    bits, hot = filters
     for block, texts in _blocks(batches):
         text, start, windows, anchor, grams = segments(texts)
         slot = grams & (slots - 1)
-        keep = has_slot(bits, slot)
-        text, start, windows, anchor, slot = (v[keep] for v in (text, start, windows, anchor, slot))
-        single = np.isin(slot, hot)
-        times = np.where(single, windows, 1)
-        again = np.repeat(np.arange(len(text)), times)
-        step = np.arange(len(again)) - np.repeat(np.cumsum(times) - times, times)
-        text, start, anchor, single = text[again], start[again] + step, anchor[again], single[again]
-        windows = np.where(single, 1, windows[again])
-        pieces = list(zip(text.tolist(), start.tolist(), (start + windows + WINDOW - 1).tolist(), strict=True))
-        content = [texts[t][a:b] for t, a, b in pieces]
-        ids = block["doc_id"].to_numpy()[text]
-        if not with_content:
-            digests = [xxhash.xxh3_128_digest(c) for c in content]
-            hashes = block["text_hash"].to_numpy()[text]
-            yield pd.DataFrame({"doc_id": ids, "text_hash": hashes, "start": start, "segment": digests})
-            continue
-        keys = [c if one else texts[t][a : a + GRAM] for (t, _, _), a, c, one in zip(pieces, anchor.tolist(), content, single, strict=True)]
-        hashed = np.array([xxhash.xxh64_intdigest(k) for k in keys], np.uint64).view(np.int64)
-        yield pd.DataFrame({"doc_id": ids, "anchor": hashed, "content": content})
+        keep = has_slot(bits, slot) & (np.isin(slot, hot) == want_hot)
+        text, start, windows, anchor = (v[keep] for v in (text, start, windows, anchor))
+        if want_hot:
+            again = np.repeat(np.arange(len(text)), windows)
+            step = np.arange(len(again)) - np.repeat(np.cumsum(windows) - windows, windows)
+            text, start, windows = text[again], start[again] + step, 1
+        ends = start + windows + WINDOW - 1
+        content = [texts[t][a:b] for t, a, b in zip(text.tolist(), start.tolist(), ends.tolist(), strict=True)]
+        grams = content if want_hot else [texts[t][a : a + GRAM] for t, a in zip(text.tolist(), anchor.tolist(), strict=True)]
+        yield pd.DataFrame(
+            {
+                "doc_id": block["doc_id"].to_numpy()[text],
+                "text_hash": block["text_hash"].to_numpy()[text],
+                "start": start,
+                "anchor": np.array([xxhash.xxh64_intdigest(g) for g in grams], np.uint64).view(np.int64),
+                "content": content,
+            }
+        )
+
+
+def _hot_ranges(found: DataFrame, groups: int) -> DataFrame:
+    """Byte ranges to remove because of very frequent anchors.
+
+    Equal windows are counted once before they meet, and the verdict on each is joined back.
+    """
+    distinct = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n_rows"))
+    runs = distinct.groupBy(F.pmod("anchor", F.lit(groups))).applyInPandas(
+        _compare_distinct, "from long, to long, earliest long, segment binary, n_rows long"
+    )
+    runs = materialize(runs, "hot-windows")
+    digest = F.pandas_udf(lambda c: c.map(xxhash.xxh3_128_digest), "binary")
+    placed = found.select("doc_id", "text_hash", "start", digest("content").alias("segment"))
+    return join_group_facts(placed, runs, "segment", "n_rows").where("earliest < doc_id").select(
+        "doc_id", "text_hash", F.col("start").alias("a"), (F.col("start") + WINDOW).alias("b")
+    )
 
 
 def cut_ranges(raw: bytes, ranges: list[tuple[int, int]]) -> tuple[int, int, bytes]:
@@ -242,31 +277,20 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     hits = materialize(hits.where("count > 1"), "repeated-anchors")
     total = hits.agg(F.sum("count")).first()[0] or 0
     hot = hits.where(F.col("count") > max(total / HOT_SHARE, HOT_ANCHOR)).select("slot").toArrow()["slot"].to_numpy()
-    shared = spark.sparkContext.broadcast((slot_bits(hits, slots), hot))
-    found = usable.mapInPandas(
-        lambda b: _repeated_segments(b, *shared.value, slots, with_content=True),
-        "doc_id long, anchor long, content binary",
-    )
-    distinct = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n_rows"))
+    filters = spark.sparkContext.broadcast((slot_bits(hits, slots), hot))
     groups = max(1, total // GROUP_SEGMENTS)
-    runs = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group")).applyInPandas(
-        _compare_group, "from long, to long, earliest long, segment binary, n_rows long"
-    )
-    runs = materialize(
-        runs.groupBy("segment").agg(F.collect_list(F.struct("from", "to", "earliest")).alias("runs"), F.max("n_rows").alias("n_rows")),
-        "segment-runs",
+    columns = "doc_id long, text_hash long, start long, anchor long, content binary"
+    plain, frequent = (
+        usable.mapInPandas(lambda b, h=want_hot: _repeated_segments(b, filters.value, slots, h), columns)
+        for want_hot in (False, True)
     )
-    placed = usable.mapInPandas(
-        lambda b: _repeated_segments(b, *shared.value, slots, with_content=False),
-        "doc_id long, text_hash long, start long, segment binary",
+    ranges = plain.groupBy(F.pmod("anchor", F.lit(groups))).applyInPandas(
+        _compare_rows, "doc_id long, text_hash long, a long, b long"
     )
-    ranges = (
-        join_group_facts(placed, runs, "segment", "n_rows")
-        .select("doc_id", "text_hash", "start", F.explode("runs").alias("run"))
-        .where("run.earliest < doc_id")
-        .select("doc_id", "text_hash", (F.col("start") + F.col("run.from")).alias("a"), (F.col("start") + F.col("run.to") + WINDOW - 1).alias("b"))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("a", "b")).alias("ranges"))
+    if len(hot):
+        ranges = ranges.union(_hot_ranges(frequent, groups))
+    ranges = materialize(
+        ranges.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("a", "b")).alias("ranges")), "removed-ranges"
     )
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
@@ -277,8 +301,15 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
         ]
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
 
+    # Only texts that may lose something are moved to their ranges.
+    row_slot = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(ROW_SLOTS))
+    losing = spark.sparkContext.broadcast(slot_bits(ranges.select(row_slot.alias("slot")), ROW_SLOTS))
+    touched = F.pandas_udf(lambda slot: pd.Series(has_slot(losing.value, slot.to_numpy())), "boolean")
+    marked = rows.withColumn("touched", touched(row_slot))
+    whole = marked.where("NOT touched").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
+    parted = marked.where("touched").join(ranges, ["doc_id", "text_hash"], "left")
     return (
-        rows.join(ranges, ["doc_id", "text_hash"], "left")
+        whole.unionByName(parted)
         .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "ranges").alias("cut"))
         .select("doc_id", "n_bytes", "cut.*")
     )

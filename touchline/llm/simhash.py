@@ -24,7 +24,9 @@ from touchline.operators.skew import join_group_facts
 from touchline.session import materialize
 
 HASH_SEED = 42
-MAX_PREFIX_BITS = 20
+# Levels of the trie that split the work: 64 nodes at least, for enough tasks, and more as the
+# number of fingerprints grows.
+MIN_PREFIX_BITS, MAX_PREFIX_BITS = 6, 20
 # Fingerprints of one node that a task takes at once.
 NODE_SIZE = 8192
 # Node pairs walked at once, and the number of fingerprint pairs below which a node pair
@@ -153,7 +155,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     with very many values is dealt into blocks, and blocks are paired like nodes.
     """
     count = prints.count()
-    bits = min(MAX_PREFIX_BITS, max(1, (count // NODE_SIZE).bit_length()))
+    bits = min(MAX_PREFIX_BITS, max(MIN_PREFIX_BITS, (count // NODE_SIZE).bit_length()))
     node = F.shiftrightunsigned("fingerprint", 64 - bits)
     # At most 2^20 rows.
     nodes = materialize(

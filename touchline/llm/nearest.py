@@ -43,7 +43,7 @@ def usable_vectors(table: DataFrame, key: str, vector: str, scale: int) -> DataF
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
-    return np.array(vectors.tolist(), np.int64).reshape(len(vectors), -1)
+    return np.array(vectors.tolist(), np.int64).reshape(len(vectors), -1 if len(vectors) else 0)
 
 
 def _lengthened(x: np.ndarray, longest: float) -> np.ndarray:

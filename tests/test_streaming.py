@@ -17,12 +17,13 @@ def split_into_files(spark, src_folder, name, dest, parts=3):
     """Write table ``name`` as ``parts`` files (with every row copied into one extra file for some rows)."""
     df = spark.read.parquet(f"{src_folder}/{name}.parquet")
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(parts))
+    (dest / f"{name}.parquet").mkdir()
     for k in range(parts):
         # Rows of bucket 0 also reappear in the last file, so copies span batches.
         part = df.filter((bucket == k) | ((bucket == 0) & F.lit(k == parts - 1)))
         part.coalesce(1).write.parquet(f"{dest}/staging_{name}_{k}")
         for f in (dest / f"staging_{name}_{k}").glob("*.parquet"):
-            f.rename(dest / f"{name}_{k}.parquet")
+            f.rename(dest / f"{name}.parquet" / f"part-{k}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -50,13 +51,13 @@ def test_contact_ingest_keeps_each_distinct_row_once(spark, folder, duck0001, tm
 
 def test_batch_counts_survive_restart(spark, folder, duck0001, tmp_path):
     table, cp = str(tmp_path / "t"), str(tmp_path / "cp")
-    glob = "batch_contact_[01].parquet"
+    glob = "part-[01].parquet"
     streams.running_batch_contact_counts(spark, str(folder), table, cp, file_glob=glob)
     # Restart with the full set of files: only the new file is read, the state carries the rest.
     out = streams.running_batch_contact_counts(spark, str(folder), table, cp)
     expected = (
         "SELECT crm_prod_nm, customer_id, COUNT(*) AS contacts, MAX(contact_dt) AS last_contact_dt FROM ("
-        f"SELECT * FROM read_parquet('{folder}/batch_contact_*.parquet')) GROUP BY 1, 2"
+        f"SELECT * FROM read_parquet('{folder}/batch_contact.parquet/*.parquet')) GROUP BY 1, 2"
     )
     assert_same(out, duckdb.connect(), expected)
 

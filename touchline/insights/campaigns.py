@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_CONFIG, PRODUCT_LINES, AttributionConfig
 from touchline.functions.classify import product_line
-from touchline.session import ensure_checkpoint_dir
+from touchline.operators.components import connected_components
 
 
 def approx_reach_per_campaign(contact_offer_rows: DataFrame) -> DataFrame:
@@ -70,37 +70,19 @@ def campaign_code_conflicts(campaigns: DataFrame) -> DataFrame:
     return agg.filter(F.col("n_names") >= 2)
 
 
-def campaign_code_name_groups(campaigns: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected groups of campaign codes linked by a shared exact name.
+def campaign_code_name_groups(campaigns: DataFrame) -> DataFrame:
+    """Connected groups of campaign codes linked by a shared exact name, over any number of steps.
 
-    Min-label propagation over the code-name graph: every round each name
-    takes the smallest label of its codes and each code the smallest label
-    of its names, until no label changes. Each round is two aggregations;
-    the labels are checkpointed every round to keep the plan short.
+    Every code is linked to the smallest code of each of its names; the group is named after
+    the smallest code that can be reached.
     """
-    ensure_checkpoint_dir(campaigns.sparkSession)
-    edges = (
-        campaigns.filter(F.col("campaign_cd").isNotNull() & F.col("campaign_nm").isNotNull())
-        .select("campaign_cd", "campaign_nm")
-        .distinct()
+    named = campaigns.where("campaign_cd IS NOT NULL AND campaign_nm IS NOT NULL").select("campaign_cd", "campaign_nm").distinct()
+    firsts = named.groupBy("campaign_nm").agg(F.min("campaign_cd").alias("first_cd"))
+    groups = connected_components(named.join(firsts, "campaign_nm").select("campaign_cd", "first_cd"))
+    codes = campaigns.where("campaign_cd IS NOT NULL").select("campaign_cd").distinct()
+    labels = codes.join(groups.withColumnRenamed("node", "campaign_cd"), "campaign_cd", "left").select(
+        "campaign_cd", F.coalesce("component", "campaign_cd").alias("group_cd")
     )
-    codes = campaigns.filter(F.col("campaign_cd").isNotNull()).select("campaign_cd").distinct()
-    labels = codes.withColumn("group_cd", F.col("campaign_cd")).checkpoint()
-    for _ in range(max_rounds):
-        by_name = edges.join(labels, "campaign_cd").groupBy("campaign_nm").agg(F.min("group_cd").alias("_nl"))
-        from_names = edges.join(by_name, "campaign_nm").groupBy("campaign_cd").agg(F.min("_nl").alias("_cl"))
-        new = labels.join(from_names, "campaign_cd", "left").select(
-            "campaign_cd", F.least(F.col("group_cd"), F.coalesce(F.col("_cl"), F.col("group_cd"))).alias("group_cd")
-        ).checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("group_cd", "_old"), "campaign_cd")
-            .filter(F.col("group_cd") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
     sizes = labels.groupBy("group_cd").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "group_cd").select("campaign_cd", "group_cd", "group_size")
 

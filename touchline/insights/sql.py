@@ -133,8 +133,8 @@ SELECT crm_prod_nm, COUNT(*) AS rows, COUNT(CASE WHEN request_id IS NULL THEN 1
        COUNT(CASE WHEN issue_dt < request_dt THEN 1 END) AS issue_before_request,
        COUNT(CASE WHEN issue_id IS NOT NULL AND issue_sum IS NULL THEN 1 END) AS issued_no_amount,
        COUNT(CASE WHEN issue_sum < 0 THEN 1 END) AS negative_amount,
-       COUNT(CASE WHEN CAST(printf('%.14e', issue_sum) AS DECIMAL(38,12))
-                       <> round(CAST(printf('%.14e', issue_sum) AS DECIMAL(38,12)), 2) THEN 1 END) AS sub_cent_amount
+       COUNT(CASE WHEN length(rtrim(split_part(split_part(printf('%.14e', issue_sum), 'e', 1), '.', 2), '0'))
+                       - CAST(split_part(printf('%.14e', issue_sum), 'e', 2) AS INTEGER) > 2 THEN 1 END) AS sub_cent_amount
 FROM requests GROUP BY 1"""
 
 DUPLICATE_REQUEST_IDS_SQL = f"""WITH {REQUESTS_CTE}
@@ -334,7 +334,7 @@ SELECT crm_prod_nm, product_nm, client_id_in_response_table, request_id, request
                  WHEN request_dt IS NULL THEN 'null_request_dt'
                  WHEN issue_dt < request_dt THEN 'issue_before_request'
                  WHEN issue_id IS NULL AND (issue_dt IS NOT NULL OR issue_sum IS NOT NULL) THEN 'issue_without_id'
-                 WHEN start_text IS NOT NULL AND start_dt IS NULL THEN 'bad_start_dt' END AS reason
+                 WHEN start_text IS NOT NULL AND (start_dt IS NULL OR NOT regexp_matches(start_text, '^ *[0-9]{4,}-[0-9]{1,2}-[0-9]{1,2}')) THEN 'bad_start_dt' END AS reason
   FROM raw) t WHERE reason IS NOT NULL"""
 
 ORPHAN_CONTACT_OFFERS_SQL = """

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import PRODUCT_LINES
+from touchline.session import materialize
 
-CATEGORICAL = ["channel_cd", "crm_prod_nm", "delivery_status", "contact_history_status_cd"]
-REACTION_FLAGS = ["agree_resp", "think_resp", "delay_resp", "sounded_resp", "decline_resp"]
+# Reactions and delivery statuses are left out: they arise only after the contact is sent.
+CATEGORICAL = ["channel_cd", "crm_prod_nm"]
 ID_COLUMNS = ["contact_id", "offer_id", "customer_id", "crm_prod_nm", "channel_cd", "contact_dttm"]
 
 
@@ -39,13 +40,9 @@ def training_rows(report: DataFrame, lines: tuple[str, ...] = PRODUCT_LINES) ->
     """Report rows that can earn a request, with the label and numeric features."""
     rows = report.filter(F.col("crm_prod_nm").isin(*lines) & F.col("contact_dttm").isNotNull())
     feats = [F.coalesce(F.col(c).cast("string"), F.lit("<null>")).alias(f"_{c}") for c in CATEGORICAL]
-    flags = [F.coalesce(F.col(c), F.lit(0)).cast("double").alias(f"_{c}") for c in REACTION_FLAGS]
-    any_reaction = F.greatest(*[F.col(c).isNotNull().cast("int") for c in REACTION_FLAGS]).cast("double")
     return rows.select(
         *ID_COLUMNS,
         *feats,
-        *flags,
-        any_reaction.alias("_any_reaction"),
         F.coalesce(F.col("ctrl_grp_flg"), F.lit(-1)).cast("double").alias("_ctrl"),
         F.col("branch_id").isNotNull().cast("double").alias("_branch_known"),
         F.hour("contact_dttm").cast("double").alias("_hour"),
@@ -60,7 +57,7 @@ def _pipeline() -> Pipeline:
     encoder = OneHotEncoder(
         inputCols=[f"_{c}_ix" for c in CATEGORICAL], outputCols=[f"_{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
     )
-    numeric = [f"_{c}" for c in REACTION_FLAGS] + ["_any_reaction", "_ctrl", "_branch_known", "_hour", "_weekday"]
+    numeric = ["_ctrl", "_branch_known", "_hour", "_weekday"]
     assembler = VectorAssembler(inputCols=[f"_{c}_oh" for c in CATEGORICAL] + numeric, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
@@ -72,7 +69,7 @@ def fit_and_score(report: DataFrame, holdout_share: float = 0.2) -> PropensityRe
     The time cutoff is an approximate quantile of the contact time, a single
     number computed by a distributed sketch.
     """
-    rows = training_rows(report)
+    rows = materialize(training_rows(report), "propensity-rows")
     cutoff = rows.approxQuantile("_t", [1.0 - holdout_share], 0.001)
     cut = cutoff[0] if cutoff else float("inf")
     train = rows.filter(F.col("_t") < F.lit(cut))

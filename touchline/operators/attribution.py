@@ -310,9 +310,3 @@ def window_coverage_days(
         & (r["_day"] == days["_d_day"]),
     )
     return j.select("crm_prod_nm", "request_id", "client_id_in_response_table", (F.col("_back") + 1).alias("min_days"))
-
-
-def request_key(request_id: Column | str = "request_id") -> Column:
-    """A request key in which every NULL request id is one value."""
-    rid = F.col(request_id) if isinstance(request_id, str) else request_id
-    return F.coalesce(rid.cast("string"), F.lit("<null>"))

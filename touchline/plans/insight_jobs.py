@@ -139,7 +139,7 @@ def duplicate_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _last_touch(spark: SparkSession, data_dir: str, job: str):
     t = load(spark, data_dir)
-    comms = stored_communications(spark, t, job)
+    comms = stored_communications(spark, t, job, creditable=True)
     reqs = canonical_requests(t)
     return t, comms, reqs, attr.attribute_last_touch(comms, reqs)
 
@@ -171,7 +171,7 @@ def approx_time_to_request_quantiles(spark: SparkSession, data_dir: str) -> Data
 def window_length_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited requests per line for window lengths of 1 to 14 days."""
     t = load(spark, data_dir)
-    comms = stored_communications(spark, t, "window_length_sensitivity")
+    comms = stored_communications(spark, t, "window_length_sensitivity", creditable=True)
     return rq.window_length_sensitivity(comms, canonical_requests(t))
 
 

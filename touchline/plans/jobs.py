@@ -9,6 +9,9 @@ store them once and read them back instead of recomputing the enrichment.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.config import DEFAULT_CONFIG, AttributionConfig
@@ -39,20 +42,31 @@ def job_folder(spark: SparkSession, job: str) -> ReportTables:
     return ReportTables(f"{output_root(spark)}/{job}")
 
 
-def stored_communications(spark: SparkSession, tables: CrmTables, job: str, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Build communications once, store them by product line in the job's folder and read them back.
+def run_folder(spark: SparkSession, job: str) -> ReportTables:
+    """Folders of one run's intermediate tables, so that no later run replaces them."""
+    return job_folder(spark, f"{job}/{uuid.uuid4().hex}")
+
+
+def stored_communications(
+    spark: SparkSession, tables: CrmTables, job: str, config: AttributionConfig = DEFAULT_CONFIG, creditable: bool = False
+) -> DataFrame:
+    """Build communications once, store them by product line in a folder of this run and read them back.
 
     The layout by product line lets the attribution steps read only the
     line folders (partition pruning) and skip app and unclassified rows.
+    With ``creditable``, for jobs that only look at credited requests, app rows are not even
+    built: they carry no product line that earns credit.
     """
-    stored = write_table(communications_rows(tables, config), job_folder(spark, job).communications, ["crm_prod_nm"])
+    if creditable and "No product" not in config.product_lines:
+        config = replace(config, include_app_contacts=False)
+    stored = write_table(communications_rows(tables, config), run_folder(spark, job).communications, ["crm_prod_nm"])
     return stored.select(*COMMUNICATION_COLUMNS)
 
 
 def stored_responses(spark: SparkSession, tables: CrmTables, comms: DataFrame, job: str) -> DataFrame:
     """Build responses from stored communications, store them by product line and read them back."""
     rows = attr.build_responses(comms, canonical_requests(tables), tables.batch_contact)
-    return write_table(rows, job_folder(spark, job).responses, partition_by=["crm_prod_nm"]).select(
+    return write_table(rows, run_folder(spark, job).responses, partition_by=["crm_prod_nm"]).select(
         *attr.RESPONSE_COLUMNS, "cnt_batch_contacts_after"
     )
 
@@ -146,35 +160,35 @@ def filter_requests_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_response_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every communication and request pair inside the channel window."""
     t = load(spark, data_dir)
-    comms = stored_communications(spark, t, "match_response_candidates")
+    comms = stored_communications(spark, t, "match_response_candidates", creditable=True)
     return attr.match_response_candidates(comms, canonical_requests(t))
 
 
 def attribute_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact that earned each request."""
     t = load(spark, data_dir)
-    comms = stored_communications(spark, t, "attribute_last_touch")
+    comms = stored_communications(spark, t, "attribute_last_touch", creditable=True)
     return attr.attribute_last_touch(comms, canonical_requests(t))
 
 
 def attach_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-line communications with the requests they won, before bulk contacts are counted."""
     t = load(spark, data_dir)
-    comms = stored_communications(spark, t, "attach_responses")
+    comms = stored_communications(spark, t, "attach_responses", creditable=True)
     return attr.attach_responses(comms, canonical_requests(t))
 
 
 def build_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses table, stored by product line."""
     t = load(spark, data_dir)
-    comms = stored_communications(spark, t, "build_responses")
+    comms = stored_communications(spark, t, "build_responses", creditable=True)
     return stored_responses(spark, t, comms, "build_responses")
 
 
 def summarize_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response totals per customer, offer and contact."""
     t = load(spark, data_dir)
-    comms = stored_communications(spark, t, "summarize_responses")
+    comms = stored_communications(spark, t, "summarize_responses", creditable=True)
     return summarize_responses(stored_responses(spark, t, comms, "summarize_responses"))
 
 

@@ -76,14 +76,6 @@ def write_report(comms: DataFrame, responses: DataFrame, out: ReportTables) -> D
     return write_table(response_report(comms, summarize_responses(responses)), out.report)
 
 
-def write_campaign_dictionary(
-    tables: CrmTables, out: ReportTables, config: AttributionConfig = DEFAULT_CONFIG
-) -> DataFrame:
-    """Classify the (campaign, product) pairs of the enriched contacts and store the dictionary."""
-    pairs = build_campaign_dictionary(enriched_contacts(tables, config), config)
-    return write_table(pairs, out.campaign_dictionary)
-
-
 def run_response_report(
     tables: CrmTables,
     out_root: str,

@@ -18,7 +18,7 @@ from touchline.streaming import streams
 
 
 # Version of the result-table layout; a new layout never resumes an older checkpoint.
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 
 def stream_paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
@@ -48,7 +48,7 @@ def stream_batch_contact_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_request_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-touch credit of streamed requests against stored communications."""
     table, checkpoint = stream_paths(spark, "stream_request_attribution", data_dir)
-    comms = stored_communications(spark, load(spark, data_dir), "stream_request_attribution")
+    comms = stored_communications(spark, load(spark, data_dir), "stream_request_attribution", creditable=True)
     return streams.stream_last_touch(spark, data_dir, comms, table, checkpoint)
 
 

@@ -63,6 +63,10 @@ def requests_with_raw_dates(product_requests: DataFrame, deposit_requests: DataF
     return parts[0].unionByName(parts[1])
 
 
+# A cast also takes a year or a month alone for a date.
+FULL_DATE = r"^\s*[0-9]{4,}-[0-9]{1,2}-[0-9]{1,2}"
+
+
 def request_checks() -> list[tuple[str, Column]]:
     """Checks of a canonical request row, in the order they are reported."""
     return [
@@ -75,7 +79,7 @@ def request_checks() -> list[tuple[str, Column]]:
             "issue_without_id",
             F.col("issue_id").isNull() & (F.col("issue_dt").isNotNull() | F.col("issue_sum").isNotNull()),
         ),
-        ("bad_start_dt", F.col("_start_text").isNotNull() & F.col("start_dt").isNull()),
+        ("bad_start_dt", F.col("_start_text").isNotNull() & (F.col("start_dt").isNull() | ~F.col("_start_text").rlike(FULL_DATE))),
     ]
 
 

@@ -29,8 +29,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a bare local session), one is set below the
-    warehouse folder, and the session's checkpoint folder is set to it too.
+    When a local session names none, one is set below the warehouse folder, and the
+    session's checkpoint folder is set to it too. On a cluster that folder could be on each
+    executor's own disk, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -41,17 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/_checkpoints"
     sc.setCheckpointDir(root)
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    checkpoint_root(spark)
-
-
 def output_root(spark: SparkSession) -> str:
     """Default folder for tables written by the jobs.
 

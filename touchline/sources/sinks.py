@@ -7,8 +7,8 @@ lineage (which also makes a lost executor cheap to recover from).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_table(
@@ -26,7 +26,7 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return read_table(df.sparkSession, path, df.columns, fmt)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
@@ -38,11 +38,7 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None,
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append ``df`` to the table at ``path``, aligning columns by name, not by position."""
     spark = df.sparkSession
-    try:
-        existing = spark.read.format(fmt).load(path).columns
-    except Exception:
-        existing = None
-    out = df.select(*existing) if existing else df
+    out = df.select(*spark.read.format(fmt).load(path).columns) if table_exists(spark, path, fmt) else df
     out.write.mode("append").format(fmt).save(path)
 
 
@@ -62,14 +58,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether a readable table is stored at ``path``."""
+    """Whether a table is stored at ``path``. Storage errors are not taken for an absent table."""
     try:
         spark.read.format(fmt).load(path).limit(0).collect()
         return True
-    except Exception:
-        return False
-
-
-def with_partition_value(df: DataFrame, column: str, value: str) -> DataFrame:
-    """Tag rows with a constant partition column value."""
-    return df.withColumn(column, F.lit(value))
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise

@@ -40,12 +40,13 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def scan_table(spark: SparkSession, path: str, schema: T.StructType, infer_schema: bool = False) -> DataFrame:
     """Read one Parquet table at ``path`` with the declared ``schema``.
 
-    The declared schema is handed to the reader, which skips reading file
-    footers for schema inference; ``infer_schema`` reads the file's own
-    schema first and casts it (for files written with other physical types).
+    The table's own columns are looked up first, because the reader would fill a missing
+    column with NULLs. ``infer_schema`` also takes the table's own types and casts them (for
+    files written with other physical types).
     """
-    if infer_schema:
-        return conform(spark.read.parquet(path), schema)
+    found = spark.read.parquet(path)
+    if infer_schema or not {f.name for f in schema.fields} <= set(found.columns):
+        return conform(found, schema)
     return conform(spark.read.schema(schema).parquet(path), schema)
 
 

@@ -2,8 +2,8 @@
 
 Every stream keeps its progress in a checkpoint folder, so a stopped job
 restarts where it left off without losing or doubling rows. Sources are
-Parquet folders read with the declared schemas; ``file_glob`` picks one
-table's files when several tables share a folder. Each function runs its
+Parquet tables read with the declared schemas: ``<table>.parquet`` in the given folder,
+a folder of files or a single file; ``file_glob`` takes only some files of it. Each function runs its
 stream until the available input is processed (``availableNow``) and
 returns the result table.
 """
@@ -20,22 +20,28 @@ from touchline.operators.app_contacts import APP_KEY_COLUMNS, app_contacts
 from touchline.sources import schemas
 from touchline.sources.requests import DEPOSIT_REQUEST_SOURCE, PRODUCT_REQUEST_SOURCE
 from touchline.sources.sinks import read_table, table_exists
+from touchline.session import materialize
 
 
 def read_stream(
     spark: SparkSession,
     folder: str,
+    table: str,
     schema: T.StructType,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A Parquet folder as a stream with a declared schema."""
+    """The table ``<table>.parquet`` in ``folder`` as a stream with a declared schema."""
+    name = f"{table}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return (reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(f"{folder}/{name}")
+    # A single file can't be the path of a stream, but its folder can.
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -50,15 +56,15 @@ def ingest_distinct_contacts(
     folder: str,
     table: str,
     checkpoint: str,
-    file_glob: str | None = "contact_history*.parquet",
-    max_files_per_trigger: int | None = 1,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append each distinct contact history row once to ``table``, however copies spread over batches.
 
     Deduplication keeps the seen rows in the checkpointed state store
     (NULLs compare equal); the Parquet sink commits each batch exactly once.
     """
-    stream = read_stream(spark, folder, schemas.CONTACT_HISTORY, file_glob, max_files_per_trigger)
+    stream = read_stream(spark, folder, "contact_history", schemas.CONTACT_HISTORY, file_glob, max_files_per_trigger)
     distinct = stream.dropDuplicates(stream.columns)
     _run(distinct.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
     return _stored_or_empty(spark, table, schemas.CONTACT_HISTORY)
@@ -84,8 +90,8 @@ def running_batch_contact_counts(
     folder: str,
     table: str,
     checkpoint: str,
-    file_glob: str | None = "batch_contact*.parquet",
-    max_files_per_trigger: int | None = 1,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Bulk contacts and the latest bulk contact time per (line, customer), kept up to date.
 
@@ -94,7 +100,7 @@ def running_batch_contact_counts(
     latest times only grow, so the current value of a key is its maximum in
     the table, and a replayed batch appends rows that change no maximum.
     """
-    stream = read_stream(spark, folder, schemas.BATCH_CONTACT, file_glob, max_files_per_trigger)
+    stream = read_stream(spark, folder, "batch_contact", schemas.BATCH_CONTACT, file_glob, max_files_per_trigger)
     counts = stream.groupBy("crm_prod_nm", "customer_id").agg(
         F.count(F.lit(1)).alias("contacts"), F.max("contact_dt").alias("last_contact_dt")
     )
@@ -112,9 +118,9 @@ def stream_last_touch(
     table: str,
     checkpoint: str,
     config: AttributionConfig = DEFAULT_CONFIG,
-    product_glob: str | None = "product_request*.parquet",
-    deposit_glob: str | None = "deposit_request*.parquet",
-    max_files_per_trigger: int | None = 1,
+    product_glob: str | None = None,
+    deposit_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Credit streamed requests to their last-touch communication.
 
@@ -126,9 +132,9 @@ def stream_last_touch(
     current winner of a request is the maximum of its appended rows, and a
     later row of the same request never adds a second result row.
     """
-    days = attr.best_contact_per_day(comms, config)
-    products = read_stream(spark, folder, schemas.PRODUCT_REQUEST, product_glob, max_files_per_trigger)
-    deposits = read_stream(spark, folder, schemas.DEPOSIT_REQUEST, deposit_glob, max_files_per_trigger)
+    days = materialize(attr.best_contact_per_day(comms, config), "best-contacts")
+    products = read_stream(spark, folder, "product_request", schemas.PRODUCT_REQUEST, product_glob, max_files_per_trigger)
+    deposits = read_stream(spark, folder, "deposit_request", schemas.DEPOSIT_REQUEST, deposit_glob, max_files_per_trigger)
     requests = PRODUCT_REQUEST_SOURCE.canonical(products).unionByName(DEPOSIT_REQUEST_SOURCE.canonical(deposits))
     winners = attr.winners_from_days(requests, days, config)
     _run(winners.writeStream.outputMode("update").foreachBatch(_append_each_batch(table)), checkpoint)
@@ -146,8 +152,8 @@ def stream_app_contacts(
     table: str,
     checkpoint: str,
     config: AttributionConfig = DEFAULT_CONFIG,
-    file_glob: str | None = "app_offer_history*.parquet",
-    max_files_per_trigger: int | None = 1,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Turn app offer shows into communications rows as they arrive.
 
@@ -158,7 +164,7 @@ def stream_app_contacts(
     recorded with its last contact id in ``table/_batches``; a replayed batch
     is skipped, and no batch reads the rows written before it.
     """
-    stream = read_stream(spark, folder, schemas.APP_OFFER_HISTORY, file_glob, max_files_per_trigger)
+    stream = read_stream(spark, folder, "app_offer_history", schemas.APP_OFFER_HISTORY, file_glob, max_files_per_trigger)
     shows = stream.select(*APP_KEY_COLUMNS).filter(
         F.col("product_cd").isNotNull() & ~F.col("product_cd").isin(*config.app_excluded_codes)
     )
@@ -173,11 +179,12 @@ def stream_app_contacts(
                 return
             offset = done.agg(F.max("last_id")).first()[0] or offset
         rows = app_contacts(batch, customers, branches, config.with_app_id_offset(offset))
-        rows.write.mode("append").parquet(table)
+        # A batch that stopped before it was recorded comes again and replaces its own rows.
+        rows.write.mode("overwrite").parquet(f"{table}/batch_id={epoch}")
         last = rows.agg(F.max("contact_id")).first()[0] or offset
         spark.createDataFrame([(epoch, last)], "batch_id bigint, last_id bigint").write.mode("append").parquet(marks)
 
     _run(shows.writeStream.foreachBatch(write), checkpoint)
     if not table_exists(spark, table):
         return app_contacts(spark.createDataFrame([], schemas.APP_OFFER_HISTORY), customers, branches, config)
-    return read_table(spark, table)
+    return read_table(spark, table).drop("batch_id")

@@ -283,7 +283,8 @@ def encode(documents: DataFrame, tokenizer_file: str, text: str = "text", name:
     def ids(texts: pd.Series) -> pd.Series:
         return pd.Series(_encoder(definition.value).encode(texts.tolist()), dtype=object)
 
-    return documents.withColumn(name, ids(F.col(text)))
+    # Spark repeats a deterministic function for every later use of its result.
+    return documents.withColumn(name, ids.asNondeterministic()(F.col(text)))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:

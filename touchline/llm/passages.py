@@ -28,7 +28,7 @@ from touchline.session import materialize
 WINDOW = 50
 GRAM = 24
 SPAN = WINDOW - GRAM + 1
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 400_000
 SHARD_BYTES = 500_000
 # Bits of the filter of texts that lose something (8 MB).
 ROW_SLOTS = 1 << 26
@@ -188,11 +188,13 @@ def _compare_distinct(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
     for batch in batches:
-        texts = [t.encode("utf-8", "surrogatepass") for t in batch["text"]]
-        cuts = np.cumsum([len(t) for t in texts]) // BLOCK_BYTES
-        for block in np.unique(cuts):
-            a, b = np.searchsorted(cuts, [block, block + 1])
-            yield batch.iloc[a:b], texts[a:b]
+        texts, size, first = [], 0, 0
+        for k, text in enumerate(batch["text"]):
+            texts.append(text.encode("utf-8", "surrogatepass"))
+            size += len(texts[-1])
+            if size >= BLOCK_BYTES or k + 1 == len(batch):
+                yield batch.iloc[first : k + 1], texts
+                texts, size, first = [], 0, k + 1
 
 
 def _anchor_slots(batches: Iterator[pd.DataFrame], slots: int) -> Iterator[pd.DataFrame]:

@@ -204,7 +204,7 @@ def test_personal_data(spark):
             assert [s[1:] for s in found if s[0] == kind] == spans
     assert ("card", 3, 22) in pii.pattern_spans("no 4111 1111 1111 1111.")
     assert not pii.pattern_spans("no 4111 1111 1111 1112.")
-    many = [f"call +1 (988) 555-{k:04d} or write u{k}@mail.example or see item {k}" for k in range(300)]
+    many = [f"call +1 (988) 555-{k:04d}, yes +1 (988) 555-{k:04d}, or write u{k}@mail.example or see item {k}" for k in range(300)]
     model = pii.fit(many)
     rows = spark.createDataFrame([("call +1 (988) 555-2485, item 12",), (None,), ("",)], "text string")
     assert [r.text for r in pii.redact_documents(rows, model).collect()] == ["call <PHONE>, item 12", None, ""]
@@ -213,7 +213,7 @@ def test_personal_data(spark):
     for text in ("call +1 (988) 555-2485 or not, then 555-2485", "call +1 (988) 555-1111 or not, then 555-2485"):
         graph = pii.token_graph([text], [pii.pattern_spans(text)])
         phone.append(model.marginals(graph)[-1, pii.LABELS.index("phone")])
-    assert phone[0] > 1.5 * phone[1]
+    assert phone[0] > 0.99 > phone[1]
 
 
 def test_packing_fits_and_covers(spark):

@@ -201,8 +201,6 @@ class BytePairEncoder:
 
     def _split(self, text: str) -> list[str]:
         """The pieces of a text. A special token is one piece, whatever surrounds it."""
-        if not self.cut or not self.cut.search(text):
-            return PIECES.findall(text)
         pieces, at = [], 0
         for found in self.cut.finditer(text):
             pieces += [*PIECES.findall(text[at : found.start()]), found[0]]
@@ -211,10 +209,11 @@ class BytePairEncoder:
 
     def _encode_exactly(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text, piece by piece."""
-        split = [self._split(text) for text in texts]
+        special = self.cut and self.cut.search("".join(texts))
+        split = [self._split(text) if special else PIECES.findall(text) for text in texts]
         if len(self.known) > CACHE_PIECES:
             self.known = dict(self.special_ids)
-        if new := set().union(*split) - self.known.keys():
+        if new := set().union(*split).difference(self.known):
             self._learn(list(new))
         known = self.known.__getitem__
         return [b"".join(map(known, pieces)) for pieces in split]
@@ -229,7 +228,7 @@ class BytePairEncoder:
         split = [text.split(" ") for text in texts]
         if len(self.words) > CACHE_PIECES:
             self.words = {}
-        if new := set().union(*split) - self.words.keys():
+        if new := set().union(*split).difference(self.words):
             plain = [w for w in new if w and not w[0].isspace()]
             self.words |= dict.fromkeys(new) | dict(zip(plain, self._encode_exactly([" " + w for w in plain]), strict=True))
         known = self.words.__getitem__

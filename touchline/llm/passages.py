@@ -87,21 +87,25 @@ def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     letters = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.uint16) + np.uint16(1)
     ends = np.cumsum([len(s) + 1 for s in strings]) - 1
     letters[ends] = 0
-    # Every end sorts as a letter of its own. Each round doubles the length that is sorted.
-    rank = letters.astype(np.int64) + len(ends)
+    # Every end sorts as a letter of its own.
+    rank, length, n = letters.astype(np.int64) + len(ends), 1, len(letters)
     rank[ends] = np.arange(len(ends))
-    length, n = 1, len(letters)
+    values = int(rank.max()) + 1
     while True:
-        further = np.zeros(n, np.int64)
-        further[: max(0, n - length)] = rank[length:]
-        key = rank * (n + 300 + len(ends)) + further
-        order = np.argsort(key, kind="stable")
+        # Each round joins as many ranks as a number can hold, and so sorts by longer prefixes.
+        key, size, width = rank, values, 1
+        while size * values < 1 << 62:
+            further = np.zeros(n, np.int64)
+            further[: max(0, n - width * length)] = rank[width * length :]
+            key, size, width = key * values + further, size * values, width + 1
+        order = np.argsort(key)
         new = np.concatenate(([0], np.cumsum(np.diff(key[order]) != 0)))
         rank = np.empty(n, np.int64)
         rank[order] = new
-        if new[-1] == n - 1:
+        values = int(new[-1]) + 1
+        if values == n:
             return order, letters[order - 1]
-        length *= 2
+        length *= width
 
 
 def earliest_owners(strings: list[bytes], owners: np.ndarray, shard_bytes: int = SHARD_BYTES) -> list[np.ndarray]:

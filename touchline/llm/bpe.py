@@ -28,7 +28,7 @@ PIECES = regex.compile(
 )
 # Pieces are gathered until a block has this many characters; a cache this many pieces.
 BLOCK_CHARS = 1_000_000
-CACHE_PIECES = 700_000
+CACHE_PIECES = 300_000
 # Pieces up to this many bytes are merged together.
 SHORT_BYTES = 64
 NO_MERGE = 1 << 40

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.insights.campaigns import campaign_code_name_groups
+from touchline.insights.campaigns import campaign_code_name_groups, campaign_dictionary_drift
 from touchline.insights.requests import sub_cent
 from touchline.quality.checks import FULL_DATE
 from touchline.sources import schemas
+from touchline.sources.requests import RequestSource, harmonize_sources
 from touchline.sources.sinks import table_exists, write_table
 from touchline.sources.tables import scan_table
 
@@ -44,3 +45,31 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
     spark.range(3).select(F.col("id").alias("branch_id")).write.parquet(str(tmp_path / "b"))
     with pytest.raises(ValueError, match="branch_nm"):
         scan_table(spark, str(tmp_path / "b"), schemas.BRANCH_DICT)
+
+
+def test_stored_lines_that_the_rules_no_longer_give(spark):
+    stored = [("x dolphin ", "a", "dolphin"), ("x dolphin ", "b", "Dolphin"), (None, "c", "pills"), ("other", None, None)]
+    stored += [("x dolphin ", "b", "Dolphin"), ("monkey", None, "monkey"), ("monkey", None, "pills")]
+    used = [("x dolphin ", "a"), ("monkey", None), ("monkey", "d"), ("monkey", "d"), (None, None)]
+    got = campaign_dictionary_drift(
+        spark.createDataFrame(stored, schemas.CAMPAIGN_PRODUCTS), spark.createDataFrame(used, "campaign_nm string, product_cd string")
+    )
+    assert set(map(tuple, got.collect())) == {
+        ("x dolphin ", "b", "Dolphin", "dolphin", True),
+        (None, "c", "pills", None, True),
+        ("monkey", None, "pills", "monkey", True),
+        ("monkey", "d", None, "monkey", False),
+    }
+    assert got.count() == 4
+
+
+def test_three_request_sources_with_their_own_column_names(spark):
+    names = ["product_nm", "client_id_in_response_table", "request_id", "request_dt", "issue_id", "issue_dt", "start_dt", "issue_sum"]
+    sources = []
+    for k, line in enumerate(("pills", "monkey", "gepard")):
+        own = {name: f"s{k}_{name}" for name in names}
+        row = spark.range(1).select(*[F.lit(None).cast("string").alias(c) for n, c in own.items() if n != "request_id"], F.lit(k).alias(own["request_id"]))
+        sources.append((RequestSource(f"source_{k}", own, lambda line=line: F.lit(line)), row))
+    got = harmonize_sources(sources)
+    assert {(r.crm_prod_nm, r.request_id) for r in got.collect()} == {("pills", 0), ("monkey", 1), ("gepard", 2)}
+    assert [f.dataType for f in got.schema] == [f.dataType for f in schemas.CANONICAL_REQUEST]

@@ -166,3 +166,25 @@ def top_campaigns_by_issue_sum(report: DataFrame, top: int = 10, lines: tuple[st
     w = Window.partitionBy("crm_prod_nm").orderBy(F.col("issue_total").desc(), F.col("campaign_nm").asc_nulls_last())
     ranked = totals.withColumn("rank_no", F.row_number().over(w))
     return ranked.filter(F.col("rank_no") <= top).select("crm_prod_nm", "rank_no", "campaign_nm", "issue_total")
+
+
+def campaign_dictionary_drift(
+    stored: DataFrame, pairs: DataFrame, config: AttributionConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Pairs of campaign name and product code whose stored product line is not the one of today's rules.
+
+    ``stored`` is a saved campaign dictionary. Pairs in use that it lacks count as stored
+    without a line. NULLs compare as values.
+    """
+    keys = ["campaign_nm", "product_cd"]
+    stored = stored.select(*keys, F.col("crm_prod_nm").alias("stored_prod_nm"), F.lit(True).alias("in_dictionary")).distinct()
+    known = stored.select(F.col("campaign_nm").alias("_name"), F.col("product_cd").alias("_code"))
+    used = pairs.select(*keys).distinct()
+    same = used["campaign_nm"].eqNullSafe(known["_name"]) & used["product_cd"].eqNullSafe(known["_code"])
+    absent = used.join(known, same, "left_anti").select(
+        *keys, F.lit(None).cast("string").alias("stored_prod_nm"), F.lit(False).alias("in_dictionary")
+    )
+    rows = stored.unionByName(absent).withColumn("today_prod_nm", product_line(*keys, config.classifier_rules))
+    return rows.filter(~F.col("stored_prod_nm").eqNullSafe(F.col("today_prod_nm"))).select(
+        *keys, "stored_prod_nm", "today_prod_nm", "in_dictionary"
+    )

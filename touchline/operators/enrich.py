@@ -69,12 +69,14 @@ def contacts_with_branch(
 
 
 def attach_offers(contacts: DataFrame, contact_offers: DataFrame) -> DataFrame:
-    """One row per contact and offer made in it; a contact without offers keeps one NULL row."""
-    co = contact_offers.select(
-        F.col("contact_id").alias("_co_contact"), F.col("offer_id"), F.col("campaign_cd")
-    )
+    """One row per contact and offer made in it; a contact without offers keeps one NULL row.
+
+    Adds every column of ``contact_offers`` but its contact id.
+    """
+    added = [c for c in contact_offers.columns if c != "contact_id"]
+    co = contact_offers.select(F.col("contact_id").alias("_co_contact"), *added)
     j = contacts.join(co, contacts["contact_id"] == co["_co_contact"], "left")
-    return j.select(*contacts.columns, "offer_id", "campaign_cd")
+    return j.select(*contacts.columns, *added)
 
 
 def attach_reactions(rows: DataFrame, reactions: DataFrame) -> DataFrame:
@@ -100,10 +102,8 @@ def offers_in_use(offers: DataFrame, used_offer_ids: DataFrame) -> DataFrame:
     return offers.join(used, offers["offer_id"] == used["_used_offer"], "left_semi")
 
 
-def attach_products(
-    rows: DataFrame, offers: DataFrame, products: DataFrame, reduce_offers: bool = False
-) -> DataFrame:
-    """Add each offer's product code from the offer catalogue and the product name.
+def attach_product_codes(rows: DataFrame, offers: DataFrame, reduce_offers: bool = False) -> DataFrame:
+    """Add each offer's product code from the offer catalogue.
 
     ``reduce_offers`` first shrinks the catalogue to the offers in ``rows``
     (a semi join); it never changes the result and pays off when the
@@ -113,10 +113,18 @@ def attach_products(
     if reduce_offers:
         cat = offers_in_use(cat, rows.select("offer_id"))
     cat = cat.select(F.col("offer_id").alias("_o_offer"), F.col("product_cd").alias("_o_product"))
-    pd_ = products.select(F.col("product_cd").alias("_p_code"), F.col("product_name").alias("_p_name"))
     j = rows.join(cat, rows["offer_id"] == cat["_o_offer"], "left")
-    j = j.join(pd_, j["_o_product"] == pd_["_p_code"], "left")
-    return j.select(*rows.columns, F.col("_o_product").alias("product_cd"), F.col("_p_name").alias("product_name"))
+    return j.select(*rows.columns, F.col("_o_product").alias("product_cd"))
+
+
+def attach_products(
+    rows: DataFrame, offers: DataFrame, products: DataFrame, reduce_offers: bool = False
+) -> DataFrame:
+    """Add each offer's product code and the product's name."""
+    coded = attach_product_codes(rows, offers, reduce_offers)
+    pd_ = products.select(F.col("product_cd").alias("_p_code"), F.col("product_name").alias("_p_name"))
+    j = coded.join(pd_, coded["product_cd"] == pd_["_p_code"], "left")
+    return j.select(*coded.columns, F.col("_p_name").alias("product_name"))
 
 
 def distinct_campaigns(campaigns: DataFrame) -> DataFrame:
@@ -164,14 +172,29 @@ def assign_product_line(
 def contacts_with_offers(tables, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Eligible contacts with branch and their offers (steps 1-2 of communications)."""
     base = contacts_with_branch(tables.contact_history, tables.client_register, tables.branch_dict, config)
-    return attach_offers(base, tables.contact_offer)
+    return attach_offers(base, tables.contact_offer.select("contact_id", *OFFER_COLUMNS))
+
+
+def campaign_pairs(tables, config: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """(campaign_nm, product_cd) of the enriched contact rows, without the joins that add no new pair."""
+    contacts = tables.contact_history.filter(F.col("channel_cd").isin(*config.contact_channels))
+    registered = tables.client_register.select(F.col("gold_customer_id").alias("customer_id"))
+    contacts = contacts.select("contact_id", "customer_id").join(registered, "customer_id", "left_semi")
+    offered = attach_product_codes(tables.contact_offer.select("contact_id", *OFFER_COLUMNS), tables.offer_dict)
+    offered = attach_campaigns(offered, tables.campaign_dict).select("contact_id", "campaign_nm", "product_cd")
+    return attach_offers(contacts.select("contact_id"), offered.distinct()).select("campaign_nm", "product_cd")
 
 
 def enriched_contacts(tables, config: AttributionConfig = DEFAULT_CONFIG, dictionary: DataFrame | None = None) -> DataFrame:
-    """Contact rows of communications: every enrichment step, app rows not included."""
-    rows = contacts_with_offers(tables, config)
-    rows = attach_reactions(rows, tables.customer_reaction)
-    rows = attach_products(rows, tables.offer_dict, tables.product_dict)
-    rows = attach_campaigns(rows, tables.campaign_dict)
+    """Contact rows of communications: every enrichment step, app rows not included.
+
+    What depends on the offer alone is joined to the narrow offer rows first. So the wide
+    contact rows are shuffled less, and contacts without an offer never meet on a NULL offer.
+    """
+    offered = tables.contact_offer.select("contact_id", *OFFER_COLUMNS)
+    offered = attach_products(offered, tables.offer_dict, tables.product_dict)
+    offered = attach_campaigns(offered, tables.campaign_dict)
+    rows = contacts_with_branch(tables.contact_history, tables.client_register, tables.branch_dict, config)
+    rows = attach_reactions(attach_offers(rows, offered), tables.customer_reaction)
     rows = assign_product_line(rows, dictionary, config)
     return rows.select(*COMMUNICATION_COLUMNS)

@@ -9,11 +9,11 @@ A refresh never recomputes what cannot have changed:
   replaced (dynamic partition overwrite);
 * the report is laid out by product line as well; each partition's
   fingerprint is compared and only partitions whose rows changed are
-  rewritten, so a refresh with no new rows writes nothing.
+  rewritten. If a partition lost its last row, the whole table is rewritten.
 
-Communications are rebuilt when any of their inputs changed: app contact
-ids are a gapless numbering over all app rows, so a new app row can shift
-every app id.
+The input tables have fingerprints too. When none has moved, nothing is built or written.
+Communications are rebuilt when any of their inputs changed: app contact ids are a gapless
+numbering over all app rows, so a new app row can shift every app id.
 """
 
 from __future__ import annotations
@@ -27,10 +27,13 @@ from touchline.operators.communications import build_communications
 from touchline.operators.enrich import COMMUNICATION_COLUMNS
 from touchline.operators.report import REPORT_COLUMNS, response_report, summarize_responses
 from touchline.plans.pipeline import ReportTables, canonical_requests
+from touchline.session import materialize
 from touchline.sources.sinks import overwrite_partitions, read_table, table_exists, write_table
-from touchline.sources.tables import CrmTables
+from touchline.sources.tables import TABLE_NAMES, CrmTables
 
 _NULL_KEY = "<null>"
+# Tables that communications are built from: all but requests and bulk contacts.
+COMMUNICATION_INPUTS = [n for n in TABLE_NAMES if n not in ("product_request", "deposit_request", "batch_contact")]
 
 
 def fingerprint(df: DataFrame, by: str | None = None) -> DataFrame:
@@ -72,57 +75,62 @@ def _changed(new: dict, old: dict, source: str) -> set[str]:
     return {p for p in parts if new.get((source, p)) != old.get((source, p))}
 
 
+def _emptied(new: dict, old: dict, source: str) -> bool:
+    """Whether a part lost all its rows: only a rewrite of the whole table removes its partition."""
+    return any(s == source and (s, p) not in new for s, p in old)
+
+
 def refresh_report(
     tables: CrmTables, root: str, config: AttributionConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Make the tables under ``root`` equal to a clean run over ``tables`` (all rows so far).
 
-    The first call builds everything; later calls recompute only changed
-    product lines and rewrite only changed report partitions.
+    The first call builds everything. Later calls recompute only changed product lines and
+    rewrite only changed report partitions, and a call without new rows only reads its inputs.
     """
     spark = tables.contact_history.sparkSession
     out = ReportTables(root)
     prints_path = f"{root}/fingerprints"
     old = _stored(spark, prints_path)
-    new: dict[tuple[str, str], tuple[int, int, int]] = {}
-
-    comms_rows = build_communications(tables, config)
-    new.update(_as_dict(fingerprint(comms_rows), "communications"))
-    if new.get(("communications", "all")) != old.get(("communications", "all")) or not table_exists(
-        spark, out.communications
-    ):
-        write_table(comms_rows, out.communications, partition_by=["crm_prod_nm"])
-    comms = read_table(spark, out.communications, COMMUNICATION_COLUMNS)
-
     requests = canonical_requests(tables, config)
-    lined_comms = attributable_communications(comms, config)
-    new.update(_as_dict(fingerprint(lined_comms, "crm_prod_nm"), "line_communications"))
+    new = {("config", repr(config)): (0, 0, 0)}
+    for name in COMMUNICATION_INPUTS:
+        new.update(_as_dict(fingerprint(getattr(tables, name)), name))
     new.update(_as_dict(fingerprint(requests, "crm_prod_nm"), "line_requests"))
     new.update(_as_dict(fingerprint(tables.batch_contact, "crm_prod_nm"), "line_batches"))
-    lines = set()
-    for source in ("line_communications", "line_requests", "line_batches"):
-        lines |= _changed(new, old, source)
-    lines = sorted(line for line in lines if line in config.product_lines)
-    if not table_exists(spark, out.responses):
-        lines = list(config.product_lines)
-    if lines:
+    if new == {k: v for k, v in old.items() if k[0] not in ("line_communications", "report")} and table_exists(spark, out.report):
+        return read_table(spark, out.report, REPORT_COLUMNS)
+
+    if any(_changed(new, old, name) for name in ("config", *COMMUNICATION_INPUTS)) or not table_exists(spark, out.communications):
+        comms = write_table(build_communications(tables, config), out.communications, partition_by=["crm_prod_nm"])
+    else:
+        comms = read_table(spark, out.communications, COMMUNICATION_COLUMNS)
+
+    new.update(_as_dict(fingerprint(attributable_communications(comms, config), "crm_prod_nm"), "line_communications"))
+    sources = ("line_communications", "line_requests", "line_batches")
+    lines = sorted(set().union(*(_changed(new, old, source) for source in sources)) & set(config.product_lines))
+    if _emptied(new, old, "line_communications") or _changed(new, old, "config") or not table_exists(spark, out.responses):
+        responses = write_table(
+            build_responses(comms, requests, tables.batch_contact, config), out.responses, partition_by=["crm_prod_nm"]
+        )
+    elif lines:
         in_lines = F.col("crm_prod_nm").isin(*lines)
         fresh = build_responses(
             comms.filter(in_lines), requests.filter(in_lines), tables.batch_contact.filter(in_lines), config
         )
         overwrite_partitions(fresh, out.responses, ["crm_prod_nm"])
-    responses = read_table(spark, out.responses, RESPONSE_COLUMNS + ["cnt_batch_contacts_after"])
+        responses = read_table(spark, out.responses, fresh.columns, schema=fresh.schema)
+    else:
+        responses = read_table(spark, out.responses, [*RESPONSE_COLUMNS, "cnt_batch_contacts_after"])
 
-    report = response_report(comms, summarize_responses(responses))
+    # Stored once, because the rows are read for their fingerprint and again to be written.
+    report = materialize(response_report(comms, summarize_responses(responses)).select(*REPORT_COLUMNS), "refreshed-report")
     new.update(_as_dict(fingerprint(report, "crm_prod_nm"), "report"))
     parts = _changed(new, old, "report")
-    if not table_exists(spark, out.report):
+    if _emptied(new, old, "report") or not table_exists(spark, out.report):
         write_table(report, out.report, partition_by=["crm_prod_nm"])
     elif parts:
-        keep = None
-        for p in parts:
-            cond = F.col("crm_prod_nm").isNull() if p == _NULL_KEY else F.col("crm_prod_nm") == F.lit(p)
-            keep = cond if keep is None else keep | cond
-        overwrite_partitions(report.filter(keep), out.report, ["crm_prod_nm"])
+        changed = F.coalesce(F.col("crm_prod_nm"), F.lit(_NULL_KEY)).isin(*parts)
+        overwrite_partitions(report.filter(changed), out.report, ["crm_prod_nm"])
     _save(spark, prints_path, new)
-    return read_table(spark, out.report, REPORT_COLUMNS)
+    return read_table(spark, out.report, REPORT_COLUMNS, schema=report.schema)

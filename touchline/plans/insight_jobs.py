@@ -20,7 +20,9 @@ from touchline.operators import enrich
 from touchline.plans.jobs import job_folder, load, report_inputs, response_inputs, stored_communications
 from touchline.plans.pipeline import canonical_requests
 from touchline.quality import checks
+from touchline.sources.schemas import CAMPAIGN_PRODUCTS
 from touchline.sources.sinks import write_table
+from touchline.sources.tables import scan_table
 
 # Contact history
 
@@ -83,6 +85,12 @@ def campaign_code_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return cv.campaign_code_name_groups(load(spark, data_dir).campaign_dict)
 
 
+def campaign_dictionary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored campaign dictionary rows that today's rules would classify otherwise."""
+    stored = scan_table(spark, f"{data_dir}/campaign_product_dict.parquet", CAMPAIGN_PRODUCTS)
+    return cv.campaign_dictionary_drift(stored, enrich.campaign_pairs(load(spark, data_dir)))
+
+
 def reaction_summary_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reaction flag totals per campaign."""
     t = load(spark, data_dir)

@@ -113,7 +113,7 @@ def contacts_with_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_campaign_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every (campaign name, product code) pair of the enriched contacts; store the dictionary."""
     t = load(spark, data_dir)
-    pairs = classify_pairs(enrich.enriched_contacts(t))
+    pairs = classify_pairs(enrich.campaign_pairs(t))
     return write_table(pairs, job_folder(spark, "build_campaign_dictionary").campaign_dictionary)
 
 
@@ -215,7 +215,7 @@ def report_with_stored_dictionary(spark: SparkSession, data_dir: str) -> DataFra
     """
     t = load(spark, data_dir)
     folder = job_folder(spark, "report_with_stored_dictionary")
-    dictionary = write_table(classify_pairs(enrich.enriched_contacts(t)), folder.campaign_dictionary)
+    dictionary = write_table(classify_pairs(enrich.campaign_pairs(t)), folder.campaign_dictionary)
     comms = write_table(communications_rows(t, dictionary=dictionary), folder.communications)
     responses = attr.build_responses(comms, canonical_requests(t), t.batch_contact)
     responses = write_table(responses, folder.responses, partition_by=["crm_prod_nm"])

@@ -7,7 +7,7 @@ product line, so a new source is a new mapping, not new code.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -102,23 +102,28 @@ DEPOSIT_REQUEST_SOURCE = RequestSource(
 )
 
 
+def harmonize_sources(sources: Iterable[tuple[RequestSource, DataFrame]], strict_start_dt: bool = False) -> DataFrame:
+    """The requests of one or more sources in the canonical schema, tagged with their product line.
+
+    ``start_dt`` text becomes a timestamp (a bare date is midnight); text that is no date
+    becomes NULL unless ``strict_start_dt`` asks for an error. The same request id in two
+    lines stays two requests.
+    """
+    parts = [source.canonical(rows, strict_start_dt) for source, rows in sources]
+    return reduce(DataFrame.unionByName, parts).select(*CANONICAL_COLUMNS)
+
+
 def harmonize_requests(
     product_requests: DataFrame,
     deposit_requests: DataFrame,
     strict_start_dt: bool = False,
 ) -> DataFrame:
-    """All requests in the canonical schema, tagged with their product line.
+    """Product and deposit requests in the canonical schema.
 
-    One output row per input row; deposit rows with no product name are
-    dropped. ``start_dt`` text becomes a timestamp (a bare date is midnight);
-    text that is no date becomes NULL unless ``strict_start_dt`` asks for an
-    error. The same request id in two lines stays two requests.
+    One output row per input row; deposit rows with no product name are dropped.
     """
-    parts = [
-        PRODUCT_REQUEST_SOURCE.canonical(product_requests, strict_start_dt),
-        DEPOSIT_REQUEST_SOURCE.canonical(deposit_requests, strict_start_dt),
-    ]
-    return reduce(DataFrame.unionByName, parts).select(*CANONICAL_COLUMNS)
+    sources = [(PRODUCT_REQUEST_SOURCE, product_requests), (DEPOSIT_REQUEST_SOURCE, deposit_requests)]
+    return harmonize_sources(sources, strict_start_dt)
 
 
 def filter_requests_by_name(requests: DataFrame, filters: Mapping[str, str] = REQUEST_NAME_FILTERS) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(
@@ -29,9 +30,19 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read a stored table, with its columns in the given order (partition columns move last on disk)."""
-    stored = spark.read.format(fmt).load(path)
+def read_table(
+    spark: SparkSession,
+    path: str,
+    columns: list[str] | None = None,
+    fmt: str = "parquet",
+    schema: StructType | None = None,
+) -> DataFrame:
+    """Read a stored table, with its columns in the given order (partition columns move last on disk).
+
+    Only a table with a given ``schema`` can be read when it has no rows.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    stored = reader.format(fmt).load(path)
     return stored.select(*columns) if columns else stored
 
 

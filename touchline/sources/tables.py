@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,14 +89,13 @@ class CrmTables:
         return cls(**{name: reader(name) for name in TABLE_NAMES})
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str) -> "CrmTables":
-        """Tables of a catalog database, e.g. a metastore schema."""
-        return cls(
-            **{
-                name: (lambda n=name: conform(spark.table(f"{database}.{n}"), INPUT_SCHEMAS[n]))
-                for name in TABLE_NAMES
-            }
-        )
+    def from_catalog(cls, spark: SparkSession, database: str, names: Mapping[str, str] | None = None) -> "CrmTables":
+        """Tables of a catalog database, e.g. a metastore schema.
+
+        ``names`` gives the full names of tables that live elsewhere or are called otherwise.
+        """
+        full = {name: f"{database}.{name}" for name in TABLE_NAMES} | dict(names or {})
+        return cls(**{name: (lambda n=name: conform(spark.table(full[n]), INPUT_SCHEMAS[n])) for name in full})
 
     def replace(self, **frames: DataFrame) -> "CrmTables":
         """A copy with some tables swapped, e.g. for an incremental slice."""

@@ -295,3 +295,19 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "token_ids", name
         return packed.map(_encoder(definition.value).decode)
 
     return encoded.withColumn(name, texts(F.col(ids)))
+
+
+def round_trip(documents: DataFrame, tokenizer_file: str, text: str = "text", name: str = "tokens") -> DataFrame:
+    """``documents`` with a struct column ``name``: ``token_ids`` as ``encode`` gives them, and ``decoded``.
+
+    Both steps share one Python process and one copy of the vocabulary in each task.
+    """
+    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+
+    @F.pandas_udf("token_ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        encoder = _encoder(definition.value)
+        ids = encoder.encode(texts.tolist())
+        return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(encoder.decode, ids), dtype=object)})
+
+    return documents.withColumn(name, both.asNondeterministic()(F.col(text)))

@@ -49,12 +49,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every text as byte-level BPE tokens and back; the vocabulary is in ``$TOKENIZER_DIR``."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    tokens = bpe.round_trip(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return tokens.select(
         "doc_id",
-        F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.floor(F.octet_length("tokens.token_ids") / 4).alias("n_tokens"),
+        F.sha2("tokens.token_ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -148,11 +148,15 @@ def test_tokens_equal_the_tokenizers_library(spark, documents):
     known = Tokenizer.from_file(path)
     odd = ["a  b   c\n \nd", "<|endoftext|> x<|endoftext|>", "it's 12٣ ½ naïve😀  x", "\x1c\x85 \t", "z" * 300, " "]
     rows = [(k, t) for k, t in enumerate([*odd, *(r.text for r in documents.collect())])]
-    encoded = bpe.encode(spark.createDataFrame(rows, "doc_id long, text string"), path)
+    texts = spark.createDataFrame([*rows, (-1, None)], "doc_id long, text string")
+    encoded = bpe.encode(texts, path)
     for r in bpe.decode(encoded, path).collect():
         ids = known.encode(r.text or "", add_special_tokens=False).ids
         assert np.frombuffer(r.token_ids, "<u4").tolist() == ids
         assert r.decoded == (r.text or "")
+    both = bpe.round_trip(texts, path).select("doc_id", "text", "tokens.*")
+    by_id = lambda rows: sorted(map(tuple, rows.collect()), key=lambda r: r[0])
+    assert by_id(both) == by_id(bpe.decode(encoded, path))
 
 
 def test_languages_and_rejection(spark):

@@ -178,6 +178,30 @@ FROM (SELECT crm_prod_nm, channel_cd, CAST(floor(h) AS BIGINT) AS hour, COUNT(*)
       FROM hours GROUP BY 1, 2, 3) t"""
 )
 
+CONTACT_FATIGUE_CURVE_SQL = (
+    PIPELINE_CTES.rstrip()
+    + f""",
+sent AS (
+  SELECT DISTINCT crm_prod_nm, customer_id, contact_id, contact_dttm FROM comms
+  WHERE crm_prod_nm IN {LINES_IN} AND contact_dttm IS NOT NULL),
+touched AS (
+  SELECT customer_id, t FROM (SELECT DISTINCT customer_id, contact_id, contact_dttm AS t FROM contact_history) h
+  UNION ALL
+  SELECT customer_id, t FROM (SELECT DISTINCT customer_id, crm_prod_nm, contact_dt AS t FROM batch_contact) b),
+with_prior AS (
+  SELECT s.crm_prod_nm, s.customer_id, s.contact_id, s.contact_dttm, COUNT(p.t) AS prior_contacts
+  FROM sent s LEFT JOIN touched p ON p.customer_id = s.customer_id
+   AND p.t >= s.contact_dttm - INTERVAL 168 HOURS AND p.t < s.contact_dttm
+  GROUP BY ALL)
+SELECT crm_prod_nm, prior_contacts, COUNT(*) AS contacts,
+       CAST(COUNT(*) FILTER (won) AS BIGINT) AS responding,
+       COUNT(*) FILTER (won) / COUNT(*) AS response_rate
+FROM (SELECT c.*, EXISTS (SELECT 1 FROM winners w WHERE w.crm_prod_nm = c.crm_prod_nm
+        AND w.customer_id = c.customer_id AND w.contact_dttm = c.contact_dttm
+        AND w.contact_id IS NOT DISTINCT FROM c.contact_id) AS won FROM with_prior c) x
+GROUP BY 1, 2"""
+)
+
 WINDOW_LENGTH_SENSITIVITY_SQL = (
     PIPELINE_CTES.rstrip()
     + f""",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.insights import app as app_views
 from touchline.insights import campaigns as cv
 from touchline.insights import contacts as ch
+from touchline.insights import journeys
 from touchline.insights import report as rv
 from touchline.insights import requests as rq
 from touchline.operators import attribution as attr
@@ -164,6 +165,18 @@ def time_to_request_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.time_to_request_stats(rq.credited_request_hours(lt, reqs))
 
 
+def contact_fatigue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response rate by the number of contacts in the week before, per line."""
+    t, comms, _, lt = _last_touch(spark, data_dir, "contact_fatigue_curve")
+    return journeys.contact_fatigue_curve(comms, lt, t.contact_history, t.batch_contact)
+
+
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successes of each line shared among all campaigns on the customers' way."""
+    _, comms, _, lt = _last_touch(spark, data_dir, "multi_touch_attribution")
+    return journeys.multi_touch_attribution(comms, lt)
+
+
 def response_window_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited requests by hours after the winning contact, per line and channel."""
     _, _, reqs, lt = _last_touch(spark, data_dir, "response_window_by_hour")

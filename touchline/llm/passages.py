@@ -36,8 +36,8 @@ ROW_SLOTS = 1 << 26
 # fills it and sends more segments to be compared; the result stays exact.
 MAX_FILTER_SLOTS = 1 << 29
 GROUP_SEGMENTS = 20_000
-# Anchors with more occurrences than this, and more than 1/10000 of all, are dealt out window
-# by window. There are fewer than 10000 of them.
+# Anchors with more segments than this, and more than 1/10000 of all, are dealt out window by
+# window. There are fewer than 10000 of them. One text can hold very many segments of an anchor.
 HOT_ANCHOR = 5_000
 HOT_SHARE = 10_000
 NO_DOCUMENT = np.iinfo(np.int64).max
@@ -83,8 +83,11 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 
 def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix array and Burrows-Wheeler transform of strings that end in 0; letters count from 1."""
-    letters = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.uint16) + np.uint16(1)
+    """Suffix array and Burrows-Wheeler transform of strings that end in 0; letters count from 1.
+
+    The strings are parts of UTF-8 texts, which never hold the byte 255.
+    """
+    letters = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8) + np.uint8(1)
     ends = np.cumsum([len(s) + 1 for s in strings]) - 1
     letters[ends] = 0
     # Every end sorts as a letter of its own.
@@ -124,20 +127,24 @@ def earliest_owners(strings: list[bytes], owners: np.ndarray, shard_bytes: int =
     of_shard = np.repeat(np.arange(len(parts), dtype=np.uint16), lengths)
     ends = np.repeat(np.arange(len(parts), dtype=np.uint16), [len(s) for s in shards])
     # The interleaving says from which shard each suffix comes; group numbers equal prefixes.
-    interleaving, group = of_shard, np.zeros(len(letters), np.int32)
+    interleaving, group, order = of_shard, np.zeros(len(letters), np.int32), None
     for _ in range(WINDOW):
-        merged = np.empty_like(letters)
-        merged[np.argsort(interleaving, kind="stable")] = letters
-        order = np.argsort(merged, kind="stable")
-        merged, before = merged[order], group[order]
+        if order is None:
+            merged = np.empty_like(letters)
+            merged[np.argsort(interleaving, kind="stable")] = letters
+            order = np.argsort(merged, kind="stable")
+            merged = merged[order]
+            new_letter = merged[1:] != merged[:-1]
+        before, refined = group[order], interleaving[order]
         before[: len(ends)] = 0
-        border = (merged[1:] != merged[:-1]) | (before[1:] != before[:-1])
-        refined = interleaving[order]
         refined[: len(ends)] = ends
+        border = new_letter | (before[1:] != before[:-1])
         finer = np.concatenate((np.zeros(1, np.int32), np.cumsum(border, dtype=np.int32)))
-        if np.array_equal(finer, group) and np.array_equal(refined, interleaving):
+        settled = np.array_equal(refined, interleaving)
+        if settled and np.array_equal(finer, group):
             break
-        interleaving, group = refined, finer
+        # The order of the letters depends on the interleaving alone.
+        interleaving, group, order = refined, finer, order if settled else None
     suffixes = np.empty_like(places)
     suffixes[np.argsort(interleaving, kind="stable")] = places
     sizes = np.array([len(s) + 1 for s in strings])
@@ -204,7 +211,8 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, lis
 def _anchor_slots(batches: Iterator[pd.DataFrame], slots: int) -> Iterator[pd.DataFrame]:
     for _, texts in _blocks(batches):
         text, *_, grams = segments(texts)
-        yield pd.DataFrame({"slot": np.unique(text << 32 | grams & (slots - 1)) & 0xFFFFFFFF})
+        found, n = np.unique(text << 32 | grams & (slots - 1), return_counts=True)
+        yield pd.DataFrame({"slot": found & 0xFFFFFFFF, "segments": n})
 
 
 def _repeated_segments(batches: Iterator[pd.DataFrame], filters: tuple[np.ndarray, np.ndarray], slots: int, want_hot: bool) -> Iterator[pd.DataFrame]:
@@ -279,10 +287,11 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     usable = rows.where(f"doc_id IS NOT NULL AND octet_length(text) >= {WINDOW}")
     size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slots = min(MAX_FILTER_SLOTS, 1 << max(10, int(size).bit_length()))
-    hits = usable.select("text").mapInPandas(lambda b: _anchor_slots(b, slots), "slot long").groupBy("slot").count()
-    hits = materialize(hits.where("count > 1"), "repeated-anchors")
-    total = hits.agg(F.sum("count")).first()[0] or 0
-    hot = hits.where(F.col("count") > max(total / HOT_SHARE, HOT_ANCHOR)).select("slot").toArrow()["slot"].to_numpy()
+    hits = usable.select("text").mapInPandas(lambda b: _anchor_slots(b, slots), "slot long, segments long")
+    hits = hits.groupBy("slot").agg(F.count("*").alias("texts"), F.sum("segments").alias("segments"))
+    hits = materialize(hits.where("texts > 1"), "repeated-anchors")
+    total = hits.agg(F.sum("segments")).first()[0] or 0
+    hot = hits.where(F.col("segments") > max(total / HOT_SHARE, HOT_ANCHOR)).select("slot").toArrow()["slot"].to_numpy()
     filters = spark.sparkContext.broadcast((slot_bits(hits, slots), hot))
     groups = max(1, total // GROUP_SEGMENTS)
     columns = "doc_id long, text_hash long, start long, anchor long, content binary"

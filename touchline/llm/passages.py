@@ -36,8 +36,8 @@ ROW_SLOTS = 1 << 26
 # fills it and sends more segments to be compared; the result stays exact.
 MAX_FILTER_SLOTS = 1 << 29
 GROUP_SEGMENTS = 20_000
-# Anchors with more segments than this, and more than 1/10000 of all, are dealt out window by
-# window. There are fewer than 10000 of them. One text can hold very many segments of an anchor.
+# Anchors that occur in more texts than this, and more than 1/10000 of all, are dealt out window
+# by window. There are fewer than 10000 of them.
 HOT_ANCHOR = 5_000
 HOT_SHARE = 10_000
 NO_DOCUMENT = np.iinfo(np.int64).max
@@ -211,8 +211,7 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, lis
 def _anchor_slots(batches: Iterator[pd.DataFrame], slots: int) -> Iterator[pd.DataFrame]:
     for _, texts in _blocks(batches):
         text, *_, grams = segments(texts)
-        found, n = np.unique(text << 32 | grams & (slots - 1), return_counts=True)
-        yield pd.DataFrame({"slot": found & 0xFFFFFFFF, "segments": n})
+        yield pd.DataFrame({"slot": np.unique(text << 32 | grams & (slots - 1)) & 0xFFFFFFFF})
 
 
 def _repeated_segments(batches: Iterator[pd.DataFrame], filters: tuple[np.ndarray, np.ndarray], slots: int, want_hot: bool) -> Iterator[pd.DataFrame]:
@@ -287,11 +286,10 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     usable = rows.where(f"doc_id IS NOT NULL AND octet_length(text) >= {WINDOW}")
     size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slots = min(MAX_FILTER_SLOTS, 1 << max(10, int(size).bit_length()))
-    hits = usable.select("text").mapInPandas(lambda b: _anchor_slots(b, slots), "slot long, segments long")
-    hits = hits.groupBy("slot").agg(F.count("*").alias("texts"), F.sum("segments").alias("segments"))
-    hits = materialize(hits.where("texts > 1"), "repeated-anchors")
-    total = hits.agg(F.sum("segments")).first()[0] or 0
-    hot = hits.where(F.col("segments") > max(total / HOT_SHARE, HOT_ANCHOR)).select("slot").toArrow()["slot"].to_numpy()
+    hits = usable.select("text").mapInPandas(lambda b: _anchor_slots(b, slots), "slot long").groupBy("slot").count()
+    hits = materialize(hits.where("count > 1"), "repeated-anchors")
+    total = hits.agg(F.sum("count")).first()[0] or 0
+    hot = hits.where(F.col("count") > max(total / HOT_SHARE, HOT_ANCHOR)).select("slot").toArrow()["slot"].to_numpy()
     filters = spark.sparkContext.broadcast((slot_bits(hits, slots), hot))
     groups = max(1, total // GROUP_SEGMENTS)
     columns = "doc_id long, text_hash long, start long, anchor long, content binary"

@@ -256,6 +256,23 @@ def test_largest_inner_products(spark):
     assert nearest.largest_inner_products(table.limit(0), "true").count() == 0
 
 
+def test_no_neighbour_is_ruled_out_when_lengths_differ(spark):
+    rng = np.random.default_rng(10)
+    x = rng.normal(size=(6000, 32))
+    x *= (1024 * rng.choice([1.0, 0.3], 6000) / np.sqrt(np.square(x).sum(axis=1)))[:, None]
+    whole = np.floor(x).astype(int)
+    # One partition, so that later candidates are held against what the earlier ones gave.
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(whole)], "id long, vector array<long>").coalesce(1)
+    got = nearest.largest_inner_products(table, "id % 60 = 0", 10).collect()
+    expected = set()
+    for q in range(0, 6000, 60):
+        scores = whole @ whole[q]
+        best = [i for i in np.lexsort((np.arange(6000), -scores)) if i != q][:10]
+        expected |= {(q, k + 1, i, scores[i]) for k, i in enumerate(best)}
+    lost = expected - set(map(tuple, got))
+    assert not lost, f"{len(lost)} of {len(expected)} rows are missing"
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/", "<p>é</p>"), (2, "http://b/", "x" * 50000), (3, None, "<p>é</p>"), (4, "http://c/", None), (5, "u\r\nX: y", "")]
     path = f"file://{tmp_path}/archives"

@@ -1,10 +1,11 @@
 """Exact search for the largest inner products, with pivots to rule candidates out.
 
-One more coordinate gives all vectors the same length, so that a larger inner product means
-a smaller distance. The index stores each vector's distance to every pivot. By the triangle
-inequality, the largest difference between a query's and a candidate's pivot distances is a
-lower bound on their own distance. Candidates are evaluated in the order of that bound,
-until the next one can't beat what has been found. No candidate is skipped on a guess.
+One more coordinate gives all candidates the same length. It is 0 for queries, so it adds
+nothing to an inner product, and a larger inner product means a smaller distance. The index
+stores each candidate's distance to every pivot. By the triangle inequality, the largest
+difference between a query's and a candidate's pivot distances is a lower bound on their own
+distance. Candidates are evaluated in the order of that bound, until the next one can't beat
+what has been found. No candidate is skipped on a guess.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def search_block(
                 for p in range(pivot_distances.shape[1]):
                     np.maximum(nearest, np.abs(pivot_distances[:, p] - to_pivots[q, p]), out=nearest)
                 # The largest inner product that the bound allows, with room for rounding.
-                most = (squares[q] + longest - np.square(nearest)) / 2 + 1 + 1e-9 * (squares[q] + longest)
+                most = (squares[q] + longest - np.square(nearest)) / 2 + 1 + 1e-7 * (squares[q] + longest)
                 scores, found = best[q]
                 least = scores[-1] if len(scores) == k else -np.inf
                 able = np.flatnonzero((most >= least) & (theirs != ids[q]))
@@ -122,15 +123,15 @@ def largest_inner_products(vectors: DataFrame, is_query: str, k: int = 10) -> Da
         return pd.Series(list(_distances(_lengthened(_matrix(batch), longest), pivots)), dtype=object)
 
     index = materialize(vectors.withColumn("to_pivots", to_pivots("vector")), "pivot-index")
-    queries = index.where(is_query)
+    queries = vectors.where(is_query)
     blocks = -(-queries.count() // QUERY_BLOCK)
     result = spark.createDataFrame([], "query_id long, id long, score long")
     for block in range(blocks):
         chosen = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toPandas()
         if len(chosen):
-            shared = spark.sparkContext.broadcast(
-                (chosen["id"].to_numpy(np.int64), _matrix(chosen["vector"]), np.array(chosen["to_pivots"].tolist()))
-            )
+            asked = _matrix(chosen["vector"])
+            distances = _distances(np.pad(asked.astype(np.float64), ((0, 0), (0, 1))), pivots)
+            shared = spark.sparkContext.broadcast((chosen["id"].to_numpy(np.int64), asked, distances))
             part = index.mapInPandas(lambda b, s=shared: search_block(s.value, b, longest, k), result.schema)
             result = result.union(part)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

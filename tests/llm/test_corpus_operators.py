@@ -175,6 +175,17 @@ def test_languages_and_rejection(spark):
     assert language_id.identify(tests, nothing).where("language.lang_pred = 'und'").count() == 6
 
 
+def test_every_language_is_learned(spark):
+    rng = random.Random(11)
+    kinds = {f"l{k:02d}": ["".join(rng.choices(string.ascii_lowercase, k=3)) for _ in range(6)] for k in range(70)}
+    text = lambda lang: " ".join("".join(rng.choices(kinds[lang], k=2)) for _ in range(60))
+    rows = [(k, text(lang), lang) for k, lang in enumerate(list(kinds) * 20)]
+    models = language_id.fit_on_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert models.languages == list(kinds)
+    found = models.predict([text(lang) for lang in kinds])
+    assert found["lang_pred"].tolist() == list(kinds) and found["accepted"].all()
+
+
 def test_quality_ranks_held_out_texts(spark, words):
     rng = random.Random(6)
     good = lambda: " ".join(rng.choices(words, k=80)) + "."

@@ -1,9 +1,10 @@
 """Language identification with character language models.
 
 One interpolated Kneser-Ney model per language predicts each letter from the ones before
-it. The n-grams of all languages share one sorted array of hashes per length, with a column
+it. The n-grams of a few languages share one sorted array of hashes per length, with a column
 of log probabilities for each language, so a whole batch of texts is scored by binary
-search. A text belongs to the language with the lowest cross-entropy per character. It is
+search. More languages take more such tables, so memory grows with their number and not
+with its square. A text belongs to the language with the lowest cross-entropy per character. It is
 rejected if that is nearer to what the language's letters give in random order than to what
 its known texts give.
 """
@@ -24,8 +25,11 @@ UNKNOWN = "und"
 ORDER = 4
 DISCOUNT = 0.75
 # Bounds of the sample that the models are fitted on: texts per language and their length.
+# The characters of the whole sample are shared among all languages.
 TEXTS_PER_LANGUAGE = 1000
+FIT_CHARS = 16_000_000
 MAX_FIT_CHARS = 20_000
+LANGUAGES_PER_TABLE = 8
 # Texts are scored in blocks of about this many characters.
 BLOCK_CHARS = 1_000_000
 SPACE = 32
@@ -68,34 +72,28 @@ def _gram_hashes(codes: np.ndarray) -> list[np.ndarray]:
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
     at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
     return at, table[at] == keys
 
 
 @dataclass
-class LanguageModels:
+class GramTable:
     """``grams[n]`` are the sorted hashes of seen n-grams; ``log_p[n]`` has a column per language.
 
     ``contexts[n]`` and ``log_back[n]`` are the same for what precedes the last letter of
-    an n-gram: the logarithm of the weight left for shorter n-grams. ``limit`` is the highest
-    accepted cross-entropy of a long text, and ``spread`` what a text of one letter may have
-    beyond it; it shrinks with the root of the length.
+    an n-gram: the logarithm of the weight left for shorter n-grams.
     """
 
-    languages: list[str]
     grams: list[np.ndarray]
     log_p: list[np.ndarray]
     contexts: list[np.ndarray]
     log_back: list[np.ndarray]
-    limit: np.ndarray
-    spread: np.ndarray
 
-    def cross_entropy(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Nats per character of each text (rows) under each language (columns)."""
-        codes, starts = _joined(texts)
-        hashes = _gram_hashes(codes)
-        total = np.zeros((len(codes), len(self.languages)), np.float32)
-        left = np.arange(len(codes))
+    def cross_entropy(self, hashes: list[np.ndarray], starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        total = np.zeros((len(hashes[0]), self.log_p[0].shape[1]), np.float32)
+        left = np.arange(len(total))
         for n in range(ORDER, 0, -1):
             at, seen = _find(self.grams[n], hashes[n][left])
             total[left[seen]] += self.log_p[n][at[seen]]
@@ -106,9 +104,29 @@ class LanguageModels:
         total[left] += self.log_p[0][0]
         for lead in range(ORDER - 1):
             total[starts + lead] = 0
-        sizes = np.array([max(1, len(t)) for t in texts])
         return -np.add.reduceat(total, starts, axis=0, dtype=np.float64) / sizes[:, None]
 
+
+def _cross_entropy(tables: list[GramTable], texts: list[np.ndarray]) -> np.ndarray:
+    """Nats per character of each text (rows) under each language of the tables (columns)."""
+    codes, starts = _joined(texts)
+    hashes, sizes = _gram_hashes(codes), np.array([max(1, len(t)) for t in texts])
+    return np.hstack([t.cross_entropy(hashes, starts, sizes) for t in tables])
+
+
+@dataclass
+class LanguageModels:
+    """The tables hold the languages in their order, LANGUAGES_PER_TABLE in each.
+
+    ``limit`` is the highest accepted cross-entropy of a long text, and ``spread`` what a text
+    of one letter may have beyond it; it shrinks with the root of the length.
+    """
+
+    languages: list[str]
+    tables: list[GramTable]
+    limit: np.ndarray
+    spread: np.ndarray
+
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """lang_pred, score and accepted for each text."""
         parts, block, size = [], [], 0
@@ -129,7 +147,7 @@ class LanguageModels:
         known = (letters > 0) & bool(self.languages)
         if not known.any():
             return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0, "accepted": False})
-        entropy = self.cross_entropy(texts)
+        entropy = _cross_entropy(self.tables, texts)
         best = entropy.argmin(axis=1)
         lowest = entropy[np.arange(len(texts)), best]
         # The posterior, with the evidence of at most 100 characters.
@@ -141,19 +159,13 @@ class LanguageModels:
         return pd.DataFrame({"lang_pred": names, "score": np.where(known, score, 0.0), "accepted": known & accepted})
 
 
-def fit(texts: list[str], languages: list[str]) -> LanguageModels:
-    """Models of the given texts. A tenth of each language's texts sets its rejection limit."""
-    names = sorted(set(languages))
-    width = len(names)
-    if not names:
-        return LanguageModels([], [], [], [], [], np.zeros(0), np.zeros(0))
-    by_name = {n: [_normalised(t) for t, lang in zip(texts, languages, strict=True) if lang == n] for n in names}
-    held = {n: by_name[n][::10] if len(by_name[n]) >= 20 else by_name[n] for n in names}
-    seen = {n: [t for k, t in enumerate(by_name[n]) if k % 10] if len(by_name[n]) >= 20 else by_name[n] for n in names}
+def _gram_table(seen: list[list[np.ndarray]], characters: int) -> GramTable:
+    """The n-grams of some languages, given the texts of each."""
+    width = len(seen)
     # Distinct n-grams of each language: hash, hash without its last and without its first letter, count.
     found: list[list[tuple]] = [[] for _ in range(ORDER + 1)]
-    for n in names:
-        codes, starts = _joined(seen[n])
+    for texts in seen:
+        codes, starts = _joined(texts)
         lead = np.zeros(len(codes), bool)
         for k in range(ORDER - 1):
             lead[starts + k] = True
@@ -163,7 +175,6 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModels:
             grams, at, counts = np.unique(hashes[size][ends], return_index=True, return_counts=True)
             ends = ends[at]
             found[size].append((grams, hashes[size - 1][ends - 1], hashes[size - 1][ends], counts))
-    characters = max(2, max(len(f[0]) for f in found[1])) + 1
     grams, log_p = [np.zeros(1, np.uint64)], [np.full((1, width), -np.log(characters), np.float32)]
     contexts, log_back = [np.zeros(0, np.uint64)], [np.zeros((0, width), np.float32)]
     for size in range(1, ORDER + 1):
@@ -188,27 +199,41 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModels:
         log_p.append(np.log(p).astype(np.float32))
         contexts.append(context)
         log_back.append(np.log(back).astype(np.float32))
-    models = LanguageModels(names, grams, log_p, contexts, log_back, np.zeros(width), np.full(width, np.inf))
-    for k, n in enumerate(names):
-        known = [t for t in held[n] if len(t)]
-        if known:
-            mixed = [np.random.default_rng(0).permutation(t) for t in known]
-            right, wrong = (models.cross_entropy(part)[:, k] for part in (known, mixed))
-            middle = np.median(right)
-            models.limit[k] = (middle + max(middle, np.median(wrong))) / 2
-            models.spread[k] = max(1.0, ((right - middle) * np.sqrt([len(t) for t in known])).max())
+    return GramTable(grams, log_p, contexts, log_back)
+
+
+def fit(texts: list[str], languages: list[str]) -> LanguageModels:
+    """Models of the given texts. A tenth of each language's texts sets its rejection limit."""
+    by_name: dict[str, list[np.ndarray]] = {n: [] for n in sorted(set(languages))}
+    for text, name in zip(texts, languages, strict=True):
+        by_name[name].append(_normalised(text))
+    held = [t[::10] if len(t) >= 20 else t for t in by_name.values()]
+    seen = [[t for k, t in enumerate(own) if k % 10] if len(own) >= 20 else own for own in by_name.values()]
+    characters = max([2, *(len(np.unique(np.concatenate(own))) for own in seen)]) + 1
+    models = LanguageModels(list(by_name), [], np.zeros(len(held)), np.full(len(held), np.inf))
+    for first in range(0, len(held), LANGUAGES_PER_TABLE):
+        table = _gram_table(seen[first : first + LANGUAGES_PER_TABLE], characters)
+        models.tables.append(table)
+        for k, own in enumerate(held[first : first + LANGUAGES_PER_TABLE]):
+            known = [t for t in own if len(t)]
+            if known:
+                mixed = [np.random.default_rng(0).permutation(t) for t in known]
+                right, wrong = (_cross_entropy([table], part)[:, k] for part in (known, mixed))
+                middle = np.median(right)
+                models.limit[first + k] = (middle + max(middle, np.median(wrong))) / 2
+                models.spread[first + k] = max(1.0, ((right - middle) * np.sqrt([len(t) for t in known])).max())
     return models
 
 
 def fit_on_sample(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModels:
     """Models fitted on a bounded sample of the rows that have a text and a language.
 
-    The sample has about TEXTS_PER_LANGUAGE texts of up to MAX_FIT_CHARS characters of each
-    language.
+    Every language that occurs is learned. The sample has about TEXTS_PER_LANGUAGE texts of up
+    to MAX_FIT_CHARS characters of each, or fewer if all would have over FIT_CHARS characters.
     """
     usable = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     usable = usable.where("lang IS NOT NULL AND char_length(text) BETWEEN 1 AND " + str(MAX_FIT_CHARS))
-    sample = bounded_sample(usable, "lang", "key", TEXTS_PER_LANGUAGE).toPandas().sort_values(["key", "text"])
+    sample = bounded_sample(usable, "lang", "key", TEXTS_PER_LANGUAGE, FIT_CHARS).toPandas().sort_values(["key", "text"])
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
 

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 BUCKETS = 1_000_000
 
 
-def bounded_sample(rows: DataFrame, group: str, key: str, per_group: int, max_groups: int = 64) -> DataFrame:
-    """About ``per_group`` rows of each of the largest ``max_groups`` groups, never more than twice that in all.
+def bounded_sample(rows: DataFrame, group: str, key: str, per_group: int, total_chars: float = float("inf")) -> DataFrame:
+    """About ``per_group`` rows of every group, never more than twice that in all.
 
-    Rows are chosen by a hash of ``key``, so the same table gives the same sample.
+    The column ``text`` of the sample has about ``total_chars`` characters at most, of which
+    each group may use an equal part. Rows are chosen by a hash of ``key``, so the same table
+    gives the same sample.
     """
-    sizes = rows.groupBy(group).count().orderBy(F.desc("count"), group).limit(max_groups).collect()
+    sizes = rows.groupBy(group).agg(F.count("*").alias("n"), F.sum(F.char_length("text")).alias("chars"))
+    sizes = sizes.where(F.col(group).isNotNull()).collect()
     if not sizes:
         return rows.limit(0)
-    share = F.lit(0)
-    for row in sizes:
-        share = F.when(F.col(group) == F.lit(row[group]), int(BUCKETS * min(1.0, per_group / row["count"]))).otherwise(share)
-    chosen = rows.where(F.pmod(F.xxhash64(F.col(key), F.lit(7)), F.lit(BUCKETS)) < share)
-    return chosen.limit(2 * per_group * len(sizes))
+    part = total_chars / len(sizes)
+    shares = [(r[group], min(1.0, per_group / r["n"], part / max(1, r["chars"] or 0))) for r in sizes]
+    schema = StructType([rows.schema[group], StructField("share", DoubleType())])
+    chosen = rows.join(F.broadcast(rows.sparkSession.createDataFrame(shares, schema)), group)
+    chosen = chosen.where(F.pmod(F.xxhash64(F.col(key), F.lit(7)), F.lit(BUCKETS)) < F.floor(F.col("share") * BUCKETS))
+    return chosen.select(*rows.columns).limit(2 * per_group * len(sizes))

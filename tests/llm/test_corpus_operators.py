@@ -9,7 +9,7 @@ import string
 import numpy as np
 import pytest
 
-from touchline.llm import bpe, exact_dedup, language_id, nearest, packing, passages, pii, quality, simhash, warc
+from touchline.llm import bpe, exact_dedup, language_id, nearest, packing, passages, pii, quality, sampling, simhash, warc
 
 SCHEMA = "doc_id long, text string, row string, text_sha256 string"
 
@@ -186,6 +186,12 @@ def test_every_language_is_learned(spark):
     assert found["lang_pred"].tolist() == list(kinds) and found["accepted"].all()
 
 
+def test_a_group_of_any_size_is_sampled(spark):
+    rows = spark.range(6_000_000).selectExpr("id key", "if(id < 20, 'small', 'large') kind", "'x' text")
+    sizes = {r["kind"]: r["count"] for r in sampling.bounded_sample(rows, "kind", "key", 5).groupBy("kind").count().collect()}
+    assert 0 < sizes["large"] <= 10 and 0 < sizes["small"] <= 10
+
+
 def test_quality_ranks_held_out_texts(spark, words):
     rng = random.Random(6)
     good = lambda: " ".join(rng.choices(words, k=80)) + "."

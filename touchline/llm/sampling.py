@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
-
-BUCKETS = 1_000_000
+from pyspark.sql.window import Window
 
 
 def bounded_sample(rows: DataFrame, group: str, key: str, per_group: int, total_chars: float = float("inf")) -> DataFrame:
-    """About ``per_group`` rows of every group, never more than twice that in all.
+    """About ``per_group`` rows of every group, never more than twice that.
 
     The column ``text`` of the sample has about ``total_chars`` characters at most, of which
-    each group may use an equal part. Rows are chosen by a hash of ``key``, so the same table
-    gives the same sample.
+    each group may use an equal part. Rows are chosen by a hash of ``key`` and ``text``, so the
+    same table gives the same sample.
     """
     sizes = rows.groupBy(group).agg(F.count("*").alias("n"), F.sum(F.char_length("text")).alias("chars"))
     sizes = sizes.where(F.col(group).isNotNull()).collect()
@@ -24,5 +23,8 @@ def bounded_sample(rows: DataFrame, group: str, key: str, per_group: int, total_
     shares = [(r[group], min(1.0, per_group / r["n"], part / max(1, r["chars"] or 0))) for r in sizes]
     schema = StructType([rows.schema[group], StructField("share", DoubleType())])
     chosen = rows.join(F.broadcast(rows.sparkSession.createDataFrame(shares, schema)), group)
-    chosen = chosen.where(F.pmod(F.xxhash64(F.col(key), F.lit(7)), F.lit(BUCKETS)) < F.floor(F.col("share") * BUCKETS))
-    return chosen.select(*rows.columns).limit(2 * per_group * len(sizes))
+    # The share of all 64-bit hashes, so that no group is too large to get its rows.
+    chosen = chosen.withColumn("place", F.xxhash64(F.col(key), F.col("text"), F.lit(7)))
+    chosen = chosen.where(F.col("place").cast("double") <= F.col("share") * 2.0**64 - 2.0**63)
+    order = Window.partitionBy(group).orderBy("place")
+    return chosen.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= 2 * per_group).select(*rows.columns)

@@ -186,6 +186,19 @@ def test_every_language_is_learned(spark):
     assert found["lang_pred"].tolist() == list(kinds) and found["accepted"].all()
 
 
+def test_a_language_of_long_texts_is_learned(spark, monkeypatch):
+    rng = random.Random(12)
+    kinds = {"aa": ["the", "shel", "thon", "ing"], "bb": ["ñon", "quer", "osa", "ciu"]}
+    text = lambda lang: " ".join("".join(rng.choices(kinds[lang], k=2)) for _ in range(4000 if lang == "bb" else 60))
+    rows = spark.createDataFrame([(k, text(lang), lang) for k, lang in enumerate(["aa", "bb"] * 40)], "doc_id long, text string, lang string")
+    for chars in (language_id.FIT_CHARS, 200_000):  # the second leaves room for passages only
+        monkeypatch.setattr(language_id, "FIT_CHARS", chars)
+        found = language_id.fit_on_sample(rows).predict([text("aa"), text("bb")])
+        assert found["lang_pred"].tolist() == ["aa", "bb"] and found["accepted"].all()
+    passages_only = sampling.bounded_sample(rows, "lang", "doc_id", 1000, 200_000).selectExpr("sum(char_length(text))", "count(*)").first()
+    assert passages_only[0] <= 200_000 and passages_only[1] == 80
+
+
 def test_a_group_of_any_size_is_sampled(spark):
     rows = spark.range(6_000_000).selectExpr("id key", "if(id < 20, 'small', 'large') kind", "'x' text")
     sizes = {r["kind"]: r["count"] for r in sampling.bounded_sample(rows, "kind", "key", 5).groupBy("kind").count().collect()}

@@ -24,11 +24,10 @@ from touchline.llm.sampling import bounded_sample
 UNKNOWN = "und"
 ORDER = 4
 DISCOUNT = 0.75
-# Bounds of the sample that the models are fitted on: texts per language and their length.
-# The characters of the whole sample are shared among all languages.
+# Bounds of the sample that the models are fitted on: texts per language, and characters of
+# the whole sample, which are shared among all languages.
 TEXTS_PER_LANGUAGE = 1000
 FIT_CHARS = 16_000_000
-MAX_FIT_CHARS = 20_000
 LANGUAGES_PER_TABLE = 8
 # Texts are scored in blocks of about this many characters.
 BLOCK_CHARS = 1_000_000
@@ -228,11 +227,12 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModels:
 def fit_on_sample(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModels:
     """Models fitted on a bounded sample of the rows that have a text and a language.
 
-    Every language that occurs is learned. The sample has about TEXTS_PER_LANGUAGE texts of up
-    to MAX_FIT_CHARS characters of each, or fewer if all would have over FIT_CHARS characters.
+    Every language that occurs is learned, however long its texts are. The sample has about
+    TEXTS_PER_LANGUAGE texts of each, or fewer and passages of the longest if all would have
+    over FIT_CHARS characters.
     """
     usable = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    usable = usable.where("lang IS NOT NULL AND char_length(text) BETWEEN 1 AND " + str(MAX_FIT_CHARS))
+    usable = usable.where("lang IS NOT NULL AND text != ''")
     sample = bounded_sample(usable, "lang", "key", TEXTS_PER_LANGUAGE, FIT_CHARS).toPandas().sort_values(["key", "text"])
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 

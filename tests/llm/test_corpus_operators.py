@@ -217,6 +217,19 @@ def test_quality_ranks_held_out_texts(spark, words):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
+def test_quality_threshold_covers_all_labelled_texts(spark, words, monkeypatch):
+    monkeypatch.setattr(quality, "TEXTS_PER_LABEL", 50)
+    rng = random.Random(13)
+    rows = []
+    for k in range(2000):
+        loud = rng.random()
+        text = " ".join(w.upper() if rng.random() < loud else w for w in rng.choices(words, k=80))
+        rows.append((k, text, int(loud + rng.gauss(0, 0.3) < 0.6)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality.score_documents(labelled, quality.fit_on_sample(labelled))
+    assert scored.where(scored["score"] < quality.CUT).count() == sum(label == 0 for *_, label in rows)
+
+
 def test_personal_data(spark):
     # Addresses, numbers and names are made up for the test.
     plain = {

@@ -2,7 +2,7 @@
 
 A Bradley-Terry model learns one score per document from pairs in which a good document is
 preferred to a bad one: the logistic loss of the difference of their features. Documents
-are kept if their score is above a quantile of the scores that the model was fitted on.
+are kept if their score is above a quantile of the scores of all labelled documents.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.sampling import bounded_sample
+from touchline.session import materialize
 
 # Bounds of the sample that the model is fitted on.
 TEXTS_PER_LABEL = 3000
@@ -23,6 +24,8 @@ MAX_FIT_CHARS = 50_000
 PAIRS = 40_000
 STEPS = 30
 RIDGE = 1e-3
+# The threshold's place among all ranks is off by at most one in so many.
+QUANTILE_ACCURACY = 100_000
 # The score that the threshold is put at.
 CUT = 0.3
 
@@ -100,34 +103,39 @@ def fit(rows: np.ndarray, labels: np.ndarray, quantile: float | None = None) ->
 
 
 def fit_on_sample(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityRanker:
-    """A ranker fitted on a bounded sample of labelled texts.
+    """A ranker fitted on a bounded sample of labelled texts, with a threshold from all of them.
 
-    The sample has about TEXTS_PER_LABEL texts of up to MAX_FIT_CHARS characters of each label
-    and keeps the labels' proportions for the threshold.
+    The sample has about TEXTS_PER_LABEL texts of up to MAX_FIT_CHARS characters of each label.
+    As many labelled texts are below the threshold as have label 0.
     """
     usable = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
-    usable = usable.where("label IN (0, 1) AND char_length(text) <= " + str(MAX_FIT_CHARS))
-    shares = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
-    sample = bounded_sample(usable, "label", "key", TEXTS_PER_LABEL).toPandas().sort_values(["key", "text"])
+    usable = usable.where("label IN (0, 1)")
+    short = usable.where(F.char_length("text") <= MAX_FIT_CHARS)
+    sample = bounded_sample(short, "label", "key", TEXTS_PER_LABEL).toPandas().sort_values(["key", "text"])
     rows = np.array([features(t) for t in sample["text"]]).reshape(len(sample), -1)
     labels = sample["label"].to_numpy()
     ranker = fit(rows, labels)
-    if len(set(labels)) == 2:  # the sample has more of the rarer label than the table has
-        weight = np.where(labels == 1, shares[1] / (labels == 1).sum(), shares[0] / (labels == 0).sum())
-        ranked = ranker.rank(rows)
-        order = np.argsort(ranked)
-        below = np.searchsorted(np.cumsum(weight[order]), shares[0] * (1 - 1e-9))
-        ranker.threshold = float(ranked[order[below : below + 2]].mean())
+    if len(set(labels)) == 2:
+        ranks = materialize(_with_numbers(usable, ranker, "rank", "text", "rank").select("label", "rank"), "quality-ranks")
+        total, below = ranks.agg(F.count("*"), F.count_if(F.col("label") == 0)).first()
+        # The middle of the gap between the neighbours of the quantile.
+        places = [(below - 0.5) / total, (below + 0.5) / total]
+        ranker.threshold = float(np.mean(ranks.agg(F.percentile_approx("rank", places, QUANTILE_ACCURACY)).first()[0]))
     return ranker
 
 
-def score_documents(documents: DataFrame, ranker: QualityRanker, text: str = "text", name: str = "score") -> DataFrame:
-    """``documents`` and the score of each whole text; NULL counts as empty."""
+def _with_numbers(documents: DataFrame, ranker: QualityRanker, method: str, text: str, name: str) -> DataFrame:
+    """``documents`` and what the ranker's ``method`` gives for each whole text."""
     shared = documents.sparkSession.sparkContext.broadcast(ranker)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def number(texts: pd.Series) -> pd.Series:
         rows = np.array([features(t) for t in texts]).reshape(len(texts), -1)
-        return pd.Series(shared.value.score(rows) if len(rows) else np.zeros(0))
+        return pd.Series(getattr(shared.value, method)(rows) if len(rows) else np.zeros(0))
+
+    return documents.withColumn(name, number(F.col(text)))
 
-    return documents.withColumn(name, score(F.col(text)))
+
+def score_documents(documents: DataFrame, ranker: QualityRanker, text: str = "text", name: str = "score") -> DataFrame:
+    """``documents`` and the score of each whole text; NULL counts as empty."""
+    return _with_numbers(documents, ranker, "score", text, name)

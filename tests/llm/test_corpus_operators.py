@@ -9,7 +9,7 @@ import string
 import numpy as np
 import pytest
 
-from touchline.llm import bpe, exact_dedup, language_id, nearest, packing, passages, pii, quality, sampling, simhash, warc
+from touchline.llm import bpe, exact_dedup, jobs, language_id, nearest, packing, passages, pii, quality, sampling, simhash, warc
 
 SCHEMA = "doc_id long, text string, row string, text_sha256 string"
 
@@ -330,3 +330,19 @@ def test_archives_round_trip(spark, tmp_path):
         assert r.payload == (None if page in (3, 5) else raw)
     only = spark.read.format("warc").schema("record_id string, record_type string").load(path).where("record_type = 'revisit'")
     assert only.count() == 2
+
+
+def test_a_damaged_payload_shows(spark, tmp_path, monkeypatch):
+    def write_damaged(pages, path):
+        # Deliberately corrupted for the test: the payload is not the one that the headers describe.
+        headers = {"WARC-Record-ID": "<urn:page:1>", "WARC-Type": "response", "WARC-Payload-Digest": "sha1:" + warc.payload_digest(b"whole")}
+        folder = path.removeprefix("file://")
+        os.makedirs(folder)
+        with open(f"{folder}/a.warc.gz", "wb") as out:
+            out.write(warc.pack_record(headers, b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nwhale"))
+        warc.register(spark)
+
+    monkeypatch.setattr(warc, "write_pages", write_damaged)
+    spark.createDataFrame([(1, "u", "whole")], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    (row,) = jobs.archived_pages(spark, str(tmp_path)).collect()
+    assert (row.page_id, row.payload_bytes, row.payload_digest) == (1, 5, warc.payload_digest(b"whale"))

@@ -92,12 +92,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the pages as WARC archives, then list the records from the archives' headers."""
+    """Write the pages as WARC archives, then list the records that the archives hold."""
     path = warc.new_archive_folder(spark)
     warc.write_pages(_table(spark, folder, "pages"), path)
     page = lambda urn: F.regexp_extract(urn, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
-    headers = "record_id string, record_type string, payload_digest string, refers_to string, payload_bytes long"
-    return spark.read.format("warc").schema(headers).load(path).select(
+    return warc.list_records(spark, path).select(
         page(F.col("record_id")).alias("page_id"),
         "payload_bytes",
         "payload_digest",

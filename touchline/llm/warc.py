@@ -20,6 +20,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -251,6 +252,28 @@ def write_pages(pages: DataFrame, path: str, key: str = "page_id", url: str = "u
     records.write.format("warc").mode("append").save(path)
 
 
+def list_records(spark: SparkSession, path: str) -> DataFrame:
+    """record_id, record_type, refers_to, payload_bytes and payload_digest of responses and revisits.
+
+    Length and digest of a response come from its payload, so that damage shows. A revisit has
+    no payload; its headers say what it was.
+    """
+    register(spark)
+    columns = ["record_id", "record_type", "refers_to", "payload_bytes", "payload_digest"]
+    read = lambda schema: spark.read.format("warc").schema(schema).load(path)
+    about = "record_id string, record_type string, refers_to string, "
+
+    @F.pandas_udf("string")
+    def base32(digests: pd.Series) -> pd.Series:
+        return digests.map(lambda d: base64.b32encode(bytes.fromhex(d)).decode())
+
+    responses = read(about + "payload binary").where("record_type = 'response'")
+    responses = responses.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
+    responses = responses.withColumn("payload_digest", base32(F.sha1("payload")))
+    revisits = read(about + "payload_bytes long, payload_digest string").where("record_type = 'revisit'")
+    return responses.select(columns).union(revisits.select(columns))
+
+
 def new_archive_folder(spark: SparkSession) -> str:
     """A fresh folder for archives in the shared checkpoint folder."""
     root = checkpoint_root(spark)

@@ -316,6 +316,22 @@ def test_no_neighbour_is_ruled_out_when_lengths_differ(spark):
     assert not lost, f"{len(lost)} of {len(expected)} rows are missing"
 
 
+def test_many_query_blocks_leave_one_small_plan(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "QUERY_BLOCK", 5)
+    rng = np.random.default_rng(14)
+    whole = rng.integers(-1000, 1000, (60, 4))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(whole)], "id long, vector array<long>")
+    found = nearest.largest_inner_products(table, "id < 30", 3)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and "mapInPandas" not in plan
+    expected = []
+    for q in range(30):
+        scores = whole @ whole[q]
+        best = [i for i in np.lexsort((np.arange(60), -scores)) if i != q][:3]
+        expected += [(q, k + 1, i, scores[i]) for k, i in enumerate(best)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/", "<p>é</p>"), (2, "http://b/", "x" * 50000), (3, None, "<p>é</p>"), (4, "http://c/", None), (5, "u\r\nX: y", "")]
     path = f"file://{tmp_path}/archives"

@@ -10,6 +10,7 @@ what has been found. No candidate is skipped on a guess.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from touchline.session import materialize
+from touchline.session import checkpoint_root, materialize
 
 PIVOTS = 32
 # Queries that are broadcast together, about.
@@ -109,6 +110,7 @@ def largest_inner_products(vectors: DataFrame, is_query: str, k: int = 10) -> Da
     ``vectors`` holds integer vectors as ``usable_vectors`` makes them; ``is_query`` is a
     condition on ``id``. All vectors with another id are candidates. Equal scores rank by the
     smaller id. Queries are sent to the tasks in blocks, and every block reads the index once.
+    A block's result is stored before the next block is gathered, so the Spark driver holds one.
     Inner products must fit 64 bits.
     """
     spark = vectors.sparkSession
@@ -125,14 +127,23 @@ def largest_inner_products(vectors: DataFrame, is_query: str, k: int = 10) -> Da
     index = materialize(vectors.withColumn("to_pivots", to_pivots("vector")), "pivot-index")
     queries = vectors.where(is_query)
     blocks = -(-queries.count() // QUERY_BLOCK)
-    result = spark.createDataFrame([], "query_id long, id long, score long")
+    none = spark.createDataFrame([], "query_id long, id long, score long")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    path = f"{checkpoint_root(spark)}/touchline-work/neighbours-{uuid.uuid4().hex}"
+
+    def store(found: DataFrame) -> DataFrame:
+        ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        ranked = ranked.select("query_id", "rank", "id", "score")
+        ranked.write.mode("append").parquet(path)
+        return ranked
+
+    schema = store(none).schema
     for block in range(blocks):
         chosen = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toPandas()
         if len(chosen):
             asked = _matrix(chosen["vector"])
             distances = _distances(np.pad(asked.astype(np.float64), ((0, 0), (0, 1))), pivots)
             shared = spark.sparkContext.broadcast((chosen["id"].to_numpy(np.int64), asked, distances))
-            part = index.mapInPandas(lambda b, s=shared: search_block(s.value, b, longest, k), result.schema)
-            result = result.union(part)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return result.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+            store(index.mapInPandas(lambda b, s=shared: search_block(s.value, b, longest, k), none.schema))
+            shared.destroy()
+    return spark.read.schema(schema).parquet(path)

@@ -29,7 +29,7 @@ DISCOUNT = 0.75
 TEXTS_PER_LANGUAGE = 1000
 FIT_CHARS = 16_000_000
 LANGUAGES_PER_TABLE = 8
-# Texts are scored in blocks of about this many characters.
+# Texts are counted and scored in blocks of about this many characters.
 BLOCK_CHARS = 1_000_000
 SPACE = 32
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -164,16 +164,23 @@ def _gram_table(seen: list[list[np.ndarray]], characters: int) -> GramTable:
     # Distinct n-grams of each language: hash, hash without its last and without its first letter, count.
     found: list[list[tuple]] = [[] for _ in range(ORDER + 1)]
     for texts in seen:
-        codes, starts = _joined(texts)
-        lead = np.zeros(len(codes), bool)
-        for k in range(ORDER - 1):
-            lead[starts + k] = True
-        hashes = _gram_hashes(codes)
+        parts: list[list[tuple]] = [[] for _ in range(ORDER + 1)]
+        block_of = np.cumsum([len(t) for t in texts]) // BLOCK_CHARS
+        for block in np.unique(block_of):
+            codes, starts = _joined([t for t, own in zip(texts, block_of, strict=True) if own == block])
+            lead = np.zeros(len(codes), bool)
+            for k in range(ORDER - 1):
+                lead[starts + k] = True
+            hashes = _gram_hashes(codes)
+            for size in range(1, ORDER + 1):
+                ends = np.flatnonzero(~lead)
+                grams, at, counts = np.unique(hashes[size][ends], return_index=True, return_counts=True)
+                ends = ends[at]
+                parts[size].append((grams, hashes[size - 1][ends - 1], hashes[size - 1][ends], counts))
         for size in range(1, ORDER + 1):
-            ends = np.flatnonzero(~lead)
-            grams, at, counts = np.unique(hashes[size][ends], return_index=True, return_counts=True)
-            ends = ends[at]
-            found[size].append((grams, hashes[size - 1][ends - 1], hashes[size - 1][ends], counts))
+            grams, before, shorter, counts = (np.concatenate(column) for column in zip(*parts[size], strict=True))
+            grams, first, group = np.unique(grams, return_index=True, return_inverse=True)
+            found[size].append((grams, before[first], shorter[first], np.bincount(group, counts, len(grams))))
     grams, log_p = [np.zeros(1, np.uint64)], [np.full((1, width), -np.log(characters), np.float32)]
     contexts, log_back = [np.zeros(0, np.uint64)], [np.zeros((0, width), np.float32)]
     for size in range(1, ORDER + 1):

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, exact_dedup, language_id, nearest, packing, passages, pii, quality, simhash, warc
+from touchline.llm import bpe, exact_dedup, language_id, nearest, packing, passages, pii, quality, rules, simhash, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -121,3 +121,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest inner products of every hundredth embedding with all others."""
     vectors = nearest.usable_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", scale=1024)
     return nearest.largest_inner_products(vectors, "id % 100 = 0", k=10).withColumnRenamed("id", "vec_id")
+
+
+def text_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules count in each text, and whether the text passes them."""
+    checked = rules.apply_rules(_table(spark, folder, "documents").select("doc_id", "text"))
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio", "bad_chunks")
+    return checked.select("doc_id", *(f"rules.{name}" for name in names))

@@ -17,6 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +38,11 @@ ROW_SLOTS = 1 << 26
 # fills it and sends more segments to be compared; the result stays exact.
 MAX_FILTER_SLOTS = 1 << 29
 GROUP_SEGMENTS = 20_000
-# Anchors that occur in more texts than this, and more than 1/10000 of all, are dealt out window
-# by window. There are fewer than 10000 of them.
-HOT_ANCHOR = 5_000
-HOT_SHARE = 10_000
+# Anchors that occur in more texts than this are dealt out window by window, so that no task
+# gets a large group. The filter of these anchors has so many bits (8 MB); what else falls into
+# it is dealt out in the same way, which costs time but changes no result.
+HOT_ANCHOR = 50_000
+HOT_SLOTS = 1 << 26
 NO_DOCUMENT = np.iinfo(np.int64).max
 
 
@@ -183,9 +186,10 @@ def _compare_rows(rows: pd.DataFrame) -> pd.DataFrame:
     anchors = np.zeros(len(content), np.int64)
     anchors[code] = rows["anchor"].to_numpy()
     runs = _earliest_runs(anchors, list(content), first, np.bincount(code, minlength=len(content)) > 1)
-    found = rows[["doc_id", "text_hash", "start"]].assign(k=code).merge(runs, on="k")
-    found = found[found["earliest"] < found["doc_id"]]
-    a, b = found["start"] + found["from"], found["start"] + found["to"] + WINDOW - 1
+    found = rows[["doc_id", "text_hash", "starts"]].assign(k=code).merge(runs, on="k")
+    found = found[found["earliest"] < found["doc_id"]].explode("starts")
+    start = found["starts"].to_numpy(np.int64)
+    a, b = start + found["from"], start + found["to"] + WINDOW - 1
     return pd.DataFrame({"doc_id": found["doc_id"], "text_hash": found["text_hash"], "a": a, "b": b})
 
 
@@ -197,48 +201,59 @@ def _compare_distinct(rows: pd.DataFrame) -> pd.DataFrame:
     return runs.assign(segment=[xxhash.xxh3_128_digest(content[i]) for i in k], n_rows=n_rows[k])
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows of about BLOCK_BYTES of text, and their texts as UTF-8."""
     for batch in batches:
-        texts, size, first = [], 0, 0
-        for k, text in enumerate(batch["text"]):
-            texts.append(text.encode("utf-8", "surrogatepass"))
-            size += len(texts[-1])
-            if size >= BLOCK_BYTES or k + 1 == len(batch):
-                yield batch.iloc[first : k + 1], texts
-                texts, size, first = [], 0, k + 1
+        raw = batch.column("text").cast(pa.binary())
+        ends = np.cumsum(pc.binary_length(raw).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < len(batch):
+            before = ends[first - 1] if first else 0
+            count = int(np.searchsorted(ends, before + BLOCK_BYTES)) + 1 - first
+            yield batch.slice(first, count), raw.slice(first, count).to_pylist()
+            first += count
 
 
-def _anchor_slots(batches: Iterator[pd.DataFrame], slots: int) -> Iterator[pd.DataFrame]:
+def _anchor_slots(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
     for _, texts in _blocks(batches):
         text, *_, grams = segments(texts)
-        yield pd.DataFrame({"slot": np.unique(text << 32 | grams & (slots - 1)) & 0xFFFFFFFF})
+        yield pa.record_batch({"slot": np.unique(text << 32 | grams & (slots - 1)) & 0xFFFFFFFF})
 
 
-def _repeated_segments(batches: Iterator[pd.DataFrame], filters: tuple[np.ndarray, np.ndarray], slots: int, want_hot: bool) -> Iterator[pd.DataFrame]:
+def _repeated_segments(batches: Iterator[pa.RecordBatch], filters: tuple[np.ndarray, np.ndarray], slots: int, want_hot: bool) -> Iterator[pa.RecordBatch]:
     """Segments whose anchor may occur elsewhere: either those of hot anchors or the others.
 
-    Those of hot anchors come window by window, each as its own anchor.
+    Those of hot anchors come window by window, each as its own anchor. A segment that a text
+    repeats comes once, with all its starts.
     """
     bits, hot = filters
     for block, texts in _blocks(batches):
         text, start, windows, anchor, grams = segments(texts)
         slot = grams & (slots - 1)
-        keep = has_slot(bits, slot) & (np.isin(slot, hot) == want_hot)
+        keep = has_slot(bits, slot) & (has_slot(hot, slot & (HOT_SLOTS - 1)) == want_hot)
         text, start, windows, anchor = (v[keep] for v in (text, start, windows, anchor))
         if want_hot:
             again = np.repeat(np.arange(len(text)), windows)
             step = np.arange(len(again)) - np.repeat(np.cumsum(windows) - windows, windows)
             text, start, windows = text[again], start[again] + step, 1
         ends = start + windows + WINDOW - 1
-        content = [texts[t][a:b] for t, a, b in zip(text.tolist(), start.tolist(), ends.tolist(), strict=True)]
-        grams = content if want_hot else [texts[t][a : a + GRAM] for t, a in zip(text.tolist(), anchor.tolist(), strict=True)]
-        yield pd.DataFrame(
+        known: dict[tuple[int, bytes], int] = {}
+        places = zip(text.tolist(), start.tolist(), ends.tolist(), strict=True)
+        group = np.array([known.setdefault((t, texts[t][a:b]), len(known)) for t, a, b in places], np.int64)
+        first = np.unique(group, return_index=True)[1]
+        content = [c for _, c in known]
+        if want_hot:
+            grams = content
+        else:
+            grams = [texts[t][a : a + GRAM] for t, a in zip(text[first].tolist(), anchor[first].tolist(), strict=True)]
+        borders = np.concatenate(([0], np.cumsum(np.bincount(group, minlength=len(known))))).astype(np.int32)
+        yield pa.record_batch(
             {
-                "doc_id": block["doc_id"].to_numpy()[text],
-                "text_hash": block["text_hash"].to_numpy()[text],
-                "start": start,
+                "doc_id": block.column("doc_id").take(pa.array(text[first])),
+                "text_hash": block.column("text_hash").take(pa.array(text[first])),
+                "starts": pa.ListArray.from_arrays(borders, start[np.argsort(group, kind="stable")].astype(np.int32)),
                 "anchor": np.array([xxhash.xxh64_intdigest(g) for g in grams], np.uint64).view(np.int64),
-                "content": content,
+                "content": pa.array(content, pa.binary()),
             }
         )
 
@@ -254,10 +269,10 @@ def _hot_ranges(found: DataFrame, groups: int) -> DataFrame:
     )
     runs = materialize(runs, "hot-windows")
     digest = F.pandas_udf(lambda c: c.map(xxhash.xxh3_128_digest), "binary")
-    placed = found.select("doc_id", "text_hash", "start", digest("content").alias("segment"))
-    return join_group_facts(placed, runs, "segment", "n_rows").where("earliest < doc_id").select(
-        "doc_id", "text_hash", F.col("start").alias("a"), (F.col("start") + WINDOW).alias("b")
-    )
+    placed = found.select("doc_id", "text_hash", "starts", digest("content").alias("segment"))
+    losing = join_group_facts(placed, runs, "segment", "n_rows").where("earliest < doc_id")
+    losing = losing.select("doc_id", "text_hash", F.explode("starts").alias("a"))
+    return losing.select("doc_id", "text_hash", F.col("a").cast("long"), (F.col("a") + WINDOW).cast("long").alias("b"))
 
 
 def cut_ranges(raw: bytes, ranges: list[tuple[int, int]]) -> tuple[int, int, bytes]:
@@ -286,21 +301,21 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     usable = rows.where(f"doc_id IS NOT NULL AND octet_length(text) >= {WINDOW}")
     size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slots = min(MAX_FILTER_SLOTS, 1 << max(10, int(size).bit_length()))
-    hits = usable.select("text").mapInPandas(lambda b: _anchor_slots(b, slots), "slot long").groupBy("slot").count()
+    hits = usable.select("text").mapInArrow(lambda b: _anchor_slots(b, slots), "slot long").groupBy("slot").count()
     hits = materialize(hits.where("count > 1"), "repeated-anchors")
     total = hits.agg(F.sum("count")).first()[0] or 0
-    hot = hits.where(F.col("count") > max(total / HOT_SHARE, HOT_ANCHOR)).select("slot").toArrow()["slot"].to_numpy()
+    hot = slot_bits(hits.where(F.col("count") > HOT_ANCHOR).select((F.col("slot") % HOT_SLOTS).alias("slot")), HOT_SLOTS)
     filters = spark.sparkContext.broadcast((slot_bits(hits, slots), hot))
     groups = max(1, total // GROUP_SEGMENTS)
-    columns = "doc_id long, text_hash long, start long, anchor long, content binary"
+    columns = "doc_id long, text_hash long, starts array<int>, anchor long, content binary"
     plain, frequent = (
-        usable.mapInPandas(lambda b, h=want_hot: _repeated_segments(b, filters.value, slots, h), columns)
+        usable.mapInArrow(lambda b, h=want_hot: _repeated_segments(b, filters.value, slots, h), columns)
         for want_hot in (False, True)
     )
     ranges = plain.groupBy(F.pmod("anchor", F.lit(groups))).applyInPandas(
         _compare_rows, "doc_id long, text_hash long, a long, b long"
     )
-    if len(hot):
+    if hot.any():
         ranges = ranges.union(_hot_ranges(frequent, groups))
     ranges = materialize(
         ranges.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("a", "b")).alias("ranges")), "removed-ranges"
@@ -319,10 +334,11 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     losing = spark.sparkContext.broadcast(slot_bits(ranges.select(row_slot.alias("slot")), ROW_SLOTS))
     touched = F.pandas_udf(lambda slot: pd.Series(has_slot(losing.value, slot.to_numpy())), "boolean")
     marked = rows.withColumn("touched", touched(row_slot))
-    whole = marked.where("NOT touched").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
-    parted = marked.where("touched").join(ranges, ["doc_id", "text_hash"], "left")
-    return (
-        whole.unionByName(parted)
-        .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "ranges").alias("cut"))
-        .select("doc_id", "n_bytes", "cut.*")
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    none = F.lit(0).cast("long")
+    whole = marked.where("NOT touched").select(
+        "doc_id", n_bytes, none.alias("n_removed"), none.alias("n_spans"), F.encode("text", "UTF-8").alias("kept")
     )
+    parted = marked.where("touched").join(ranges, ["doc_id", "text_hash"], "left")
+    parted = parted.select("doc_id", n_bytes, cut("text", "ranges").alias("cut"))
+    return whole.unionByName(parted.select("doc_id", "n_bytes", "cut.*"))

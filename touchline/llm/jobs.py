@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import bpe, exact_dedup, language_id, nearest, packing, passages, pii, quality, rules, simhash, warc
+from touchline.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,11 +66,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = _table(spark, folder, "documents")
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
-    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
-    ranker = quality.fit_on_sample(documents.select("doc_id", "text").join(labels, "doc_id"))
-    scored = quality.score_documents(documents.select("doc_id", "text"), ranker)
-    return scored.select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.CUT).cast("int").alias("predicted")
+    rated = materialize(quality.with_features(documents.select("doc_id", held_out.alias("held_out"), "text")).drop("text"), "text-features")
+    labels = _table(spark, folder, "labels").select("doc_id", "quality")
+    labelled = rated.where("NOT held_out").join(labels, "doc_id").select("features", "quality")
+    ranker = quality.fit_on_sample(materialize(labelled, "labelled-features"))
+    return rated.select("doc_id", "held_out", ranker.score(F.col("features")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= quality.CUT).cast("int")
     )
 
 
@@ -107,8 +109,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All texts packed into byte-level training sequences of 2048, 8192 or 32768 tokens."""
-    documents = _table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("n_tokens"))
-    return packing.pack_documents(documents, "n_tokens")
+    documents = _table(spark, folder, "documents").select("doc_id", F.encode("text", "UTF-8").alias("tokens"))
+    return packing.pack_documents(documents, "tokens")
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

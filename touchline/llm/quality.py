@@ -3,6 +3,9 @@
 A Bradley-Terry model learns one score per document from pairs in which a good document is
 preferred to a bad one: the logistic loss of the difference of their features. Documents
 are kept if their score is above a quantile of the scores of all labelled documents.
+
+Each text is read once, for its features. Labels are joined to these few numbers, and the
+model's scores are plain column expressions of them.
 """
 
 from __future__ import annotations
@@ -12,15 +15,13 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.sampling import bounded_sample
-from touchline.session import materialize
+from touchline.llm.sampling import bounded_rows
 
-# Bounds of the sample that the model is fitted on.
+# Documents of each label that the model is fitted on, about.
 TEXTS_PER_LABEL = 3000
-MAX_FIT_CHARS = 50_000
 PAIRS = 40_000
 STEPS = 30
 RIDGE = 1e-3
@@ -65,13 +66,15 @@ class QualityRanker:
     threshold: float
     slope: float
 
-    def rank(self, rows: np.ndarray) -> np.ndarray:
-        return ((rows - self.centre) / self.scale) @ self.weights
+    def rank(self, features: Column) -> Column:
+        """The linear score of an array of features."""
+        terms = zip(self.weights.tolist(), self.centre.tolist(), self.scale.tolist(), strict=True)
+        return sum(((features[k] - c) / s * w for k, (w, c, s) in enumerate(terms)), F.lit(0.0))
 
-    def score(self, rows: np.ndarray) -> np.ndarray:
+    def score(self, features: Column) -> Column:
         """0 to 1; CUT exactly at the threshold."""
-        z = self.slope * (self.rank(rows) - self.threshold) + np.log(CUT / (1 - CUT))
-        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        z = self.slope * (self.rank(features) - self.threshold) + float(np.log(CUT / (1 - CUT)))
+        return 1 / (1 + F.exp(-F.greatest(F.least(z, F.lit(30.0)), F.lit(-30.0))))
 
 
 def fit(rows: np.ndarray, labels: np.ndarray, quantile: float | None = None) -> QualityRanker:
@@ -102,40 +105,30 @@ def fit(rows: np.ndarray, labels: np.ndarray, quantile: float | None = None) ->
     return QualityRanker(weights, centre, scale, (order[at - 1] + order[at]) / 2, 6 / max(spread, 1e-6))
 
 
-def fit_on_sample(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityRanker:
-    """A ranker fitted on a bounded sample of labelled texts, with a threshold from all of them.
+def with_features(documents: DataFrame, text: str = "text", name: str = "features") -> DataFrame:
+    """``documents`` and the features of each whole text; NULL counts as empty."""
+
+    @F.pandas_udf("array<double>")
+    def read(texts: pd.Series) -> pd.Series:
+        return texts.map(features)
+
+    return documents.withColumn(name, read(F.col(text)))
 
-    The sample has about TEXTS_PER_LABEL texts of up to MAX_FIT_CHARS characters of each label.
-    As many labelled texts are below the threshold as have label 0.
+
+def fit_on_sample(labelled: DataFrame, features: str = "features", label: str = "quality") -> QualityRanker:
+    """A ranker fitted on a bounded sample of labelled features, with a threshold from all of them.
+
+    ``labelled`` is read several times and should be a stored table. As many labelled rows are
+    below the threshold as have label 0. Rows with another label are not used.
     """
-    usable = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
-    usable = usable.where("label IN (0, 1)")
-    short = usable.where(F.char_length("text") <= MAX_FIT_CHARS)
-    sample = bounded_sample(short, "label", "key", TEXTS_PER_LABEL).toPandas().sort_values(["key", "text"])
-    rows = np.array([features(t) for t in sample["text"]]).reshape(len(sample), -1)
+    usable = labelled.select(F.col(features).alias("features"), F.col(label).alias("label")).where("label IN (0, 1)")
+    sample = bounded_rows(usable, "label", TEXTS_PER_LABEL).orderBy("label", "features").toPandas()
     labels = sample["label"].to_numpy()
-    ranker = fit(rows, labels)
+    ranker = fit(np.array(sample["features"].tolist()).reshape(len(sample), -1), labels)
     if len(set(labels)) == 2:
-        ranks = materialize(_with_numbers(usable, ranker, "rank", "text", "rank").select("label", "rank"), "quality-ranks")
+        ranks = usable.select("label", ranker.rank(F.col("features")).alias("rank"))
         total, below = ranks.agg(F.count("*"), F.count_if(F.col("label") == 0)).first()
         # The middle of the gap between the neighbours of the quantile.
         places = [(below - 0.5) / total, (below + 0.5) / total]
         ranker.threshold = float(np.mean(ranks.agg(F.percentile_approx("rank", places, QUANTILE_ACCURACY)).first()[0]))
     return ranker
-
-
-def _with_numbers(documents: DataFrame, ranker: QualityRanker, method: str, text: str, name: str) -> DataFrame:
-    """``documents`` and what the ranker's ``method`` gives for each whole text."""
-    shared = documents.sparkSession.sparkContext.broadcast(ranker)
-
-    @F.pandas_udf("double")
-    def number(texts: pd.Series) -> pd.Series:
-        rows = np.array([features(t) for t in texts]).reshape(len(texts), -1)
-        return pd.Series(getattr(shared.value, method)(rows) if len(rows) else np.zeros(0))
-
-    return documents.withColumn(name, number(F.col(text)))
-
-
-def score_documents(documents: DataFrame, ranker: QualityRanker, text: str = "text", name: str = "score") -> DataFrame:
-    """``documents`` and the score of each whole text; NULL counts as empty."""
-    return _with_numbers(documents, ranker, "score", text, name)

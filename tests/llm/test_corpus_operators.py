@@ -1,6 +1,8 @@
 """The corpus operators against brute force, on small tables with odd rows."""
 
+import gzip
 import hashlib
+import io
 import os
 import random
 import re
@@ -210,9 +212,10 @@ def test_quality_ranks_held_out_texts(spark, words):
     good = lambda: " ".join(rng.choices(words, k=80)) + "."
     bad = lambda: rng.choice([" ".join(rng.choices(words, k=40)).upper().replace(" ", "!! "), "spam " * 50, " | ".join(rng.choices(words, k=40))])
     rows = [(k, good() if k % 4 else bad(), int(k % 4 > 0)) for k in range(400)]
-    ranker = quality.fit_on_sample(spark.createDataFrame(rows, "doc_id long, text string, quality int"))
+    ranker = quality.fit_on_sample(quality.with_features(spark.createDataFrame(rows, "doc_id long, text string, quality int")))
     held = [(good(), 1) for _ in range(50)] + [(bad(), 0) for _ in range(50)]
-    scored = quality.score_documents(spark.createDataFrame([*held, (None, 2), ("", 2)], "text string, label int"), ranker).collect()
+    scored = quality.with_features(spark.createDataFrame([*held, (None, 2), ("", 2)], "text string, label int"))
+    scored = scored.withColumn("score", ranker.score(scored["features"])).collect()
     assert all((r.score >= quality.CUT) == r.label for r in scored[:100])
     assert all(0 <= r.score <= 1 for r in scored)
 
@@ -225,11 +228,42 @@ def test_quality_threshold_covers_all_labelled_texts(spark, words, monkeypatch):
         loud = rng.random()
         text = " ".join(w.upper() if rng.random() < loud else w for w in rng.choices(words, k=80))
         rows.append((k, text, int(loud + rng.gauss(0, 0.3) < 0.6)))
-    labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    scored = quality.score_documents(labelled, quality.fit_on_sample(labelled))
+    labelled = quality.with_features(spark.createDataFrame(rows, "doc_id long, text string, quality int")).cache()
+    scored = labelled.withColumn("score", quality.fit_on_sample(labelled).score(labelled["features"]))
     assert scored.where(scored["score"] < quality.CUT).count() == sum(label == 0 for *_, label in rows)
 
 
+def test_pairwise_fit_finds_the_lowest_loss():
+    rng = np.random.default_rng(3)
+    labels = (rng.random(500) < 0.6).astype(int)
+    rows = rng.normal(size=(500, len(quality.features("")))) + 0.4 * labels[:, None] * np.arange(10) / 10
+    ranker = quality.fit(rows, labels)
+    x = (rows - ranker.centre) / ranker.scale
+    gap = (x[labels == 1][:, None] - x[labels == 0][None]).reshape(-1, x.shape[1])  # every pair
+    weights = np.zeros(x.shape[1])
+    for _ in range(1500):
+        weights += gap.T @ (1 / (1 + np.exp(gap @ weights))) / len(gap) - quality.RIDGE * weights
+    assert np.abs(ranker.weights - weights).max() < 0.05 * np.abs(weights).max()
+
+
+def test_long_texts_alone_are_enough_to_learn_from(spark, words, monkeypatch):
+    rng = random.Random(21)
+    filler = lambda n: " ".join(rng.choices(words, k=n))
+    good = [filler(12_000) + "." for _ in range(12)]
+    bad = [filler(12_000).upper() for _ in range(12)]
+    labelled = quality.with_features(spark.createDataFrame([(t, int(t in good)) for t in good + bad], "text string, quality int"))
+    ranker = quality.fit_on_sample(labelled)
+    scored = labelled.withColumn("score", ranker.score(labelled["features"])).collect()
+    assert all((r.score >= quality.CUT) == r.quality for r in scored)
+    # Phone numbers are made up for the test.
+    monkeypatch.setattr(pii, "FIT_CHARS", 1_000_000)
+    calls = lambda k: " ".join(f"call +1 (988) 555-{k:02d}{n:02d}, yes +1 (988) 555-{k:02d}{n:02d}, see item {n} {filler(30)}" for n in range(60))
+    long_texts = spark.createDataFrame([(k, calls(k) + filler(9_000)) for k in range(40)], "doc_id long, text string")
+    assert long_texts.selectExpr("min(char_length(text))").first()[0] > 50_000
+    model = pii.fit_on_sample(long_texts)
+    assert ("phone", 28, 40) in model.spans(["call +1 (988) 555-2485, yes 988-555-2485"])[0][1]
+
+
 def test_personal_data(spark):
     # Addresses, numbers and names are made up for the test.
     plain = {
@@ -263,22 +297,25 @@ def test_personal_data(spark):
     assert phone[0] > 0.99 > phone[1]
 
 
-def test_packing_fits_and_covers(spark):
+@pytest.mark.parametrize("token_bytes", [1, 4])
+def test_packed_sequences_hold_all_documents(spark, token_bytes):
     rng = random.Random(8)
-    sizes = [(k, rng.choice([0, 1, 7, 100, 500, 2500, None])) for k in range(400)] + [(1, 100)] * 3
-    rows = packing.pack_documents(spark.createDataFrame(sizes, "doc_id long, n long"), "n", capacities=(256, 1024)).collect()
-    assert sum(r.length for r in rows) == sum(n or 0 for _, n in sizes)
-    bins = {}
+    held = [(k, rng.randbytes(token_bytes * rng.choice([0, 1, 7, 100, 500, 2500]))) for k in range(400)]
+    held += [(500, None), (None, b"\1" * 40), (2**60 + 1, b"\2" * 8)]
+    documents = spark.createDataFrame(held, "tokens long, text binary")  # the name is taken
+    rows = packing.pack_documents(documents, "text", "tokens", token_bytes, capacities=(256, 1024)).collect()
+    parts, total = {}, 0
     for r in rows:
-        bins.setdefault((r.sequence_id, r.capacity), []).append((r.offset, r.length))
-    assert len({s for s, _ in bins}) == len(bins)
-    for (_, capacity), held in bins.items():
-        at = 0
-        for offset, length in sorted(held):
-            assert offset == at
-            at += length
-        assert at <= capacity and (capacity == 256 or at > 256)
-    assert sum(c for _, c in bins) < 1.05 * sum(r.length for r in rows)
+        length = len(r.tokens) // token_bytes
+        assert length <= r.capacity and (r.capacity == 256 or length > 256)
+        assert r.offsets[0] == 0 and r.offsets == sorted(set(r.offsets))
+        for doc, start, a, b in zip(r.doc_ids, r.starts, r.offsets, [*r.offsets[1:], length], strict=True):
+            parts.setdefault(doc, []).append((start, bytes(r.tokens[a * token_bytes : b * token_bytes])))
+        total += r.capacity
+    assert len({r.sequence_id for r in rows}) == len(rows)
+    assert {doc: b"".join(raw for _, raw in sorted(own)) for doc, own in parts.items()} == {doc: bytes(raw) for doc, raw in held if raw}
+    assert total < 1.05 * sum(len(raw or b"") // token_bytes for _, raw in held)
+    assert packing.pack_documents(documents.limit(0), "text", "tokens").count() == 0
 
 
 def test_largest_inner_products(spark):
@@ -362,3 +399,38 @@ def test_a_damaged_payload_shows(spark, tmp_path, monkeypatch):
     spark.createDataFrame([(1, "u", "whole")], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     (row,) = jobs.archived_pages(spark, str(tmp_path)).collect()
     assert (row.page_id, row.payload_bytes, row.payload_digest) == (1, 5, warc.payload_digest(b"whale"))
+
+
+def _archives_of_other_tools(folder):
+    """The same records plain, as ordinary gzip members, and as one gzip member."""
+    record = lambda headers, body: "\r\n".join(["WARC/1.0", *headers, f"Content-Length: {len(body)}", "", ""]).encode() + body + b"\r\n\r\n"
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
+    records = [record(["WARC-Type: warcinfo", "Content-Type: application/warc-fields"], b"software: made up\r\n")]
+    for k in range(30):
+        kind = "request" if k % 3 == 0 else "response"
+        records.append(record([f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{k}>", "Content-Type: application/http"], http + b"page %d " % k * k))
+    files = {"plain.warc": b"".join(records), "members.warc.gz": b"".join(map(gzip.compress, records)), "whole.warc.gz": gzip.compress(b"".join(records))}
+    for name, raw in files.items():
+        (folder / name).write_bytes(raw)
+    return files
+
+
+def test_archives_of_other_tools(spark, tmp_path):
+    _archives_of_other_tools(tmp_path)
+    warc.register(spark)
+    rows = lambda: spark.read.format("warc").load(f"file://{tmp_path}")
+    got = [(r.record_id, r.payload_bytes, bytes(r.payload)) for r in rows().where("record_type = 'response'").collect()]
+    expected = [(f"<urn:{k}>", len(b"page %d " % k * k), b"page %d " % k * k) for k in range(30) if k % 3]
+    assert sorted(got) == sorted(3 * expected)
+    assert bytes(rows().where("record_type = 'warcinfo'").first().payload) == b"software: made up\r\n"
+    assert rows().select("record_id").count() == 93
+
+
+def test_a_cut_off_archive_is_an_error(tmp_path):
+    whole = _archives_of_other_tools(tmp_path)
+    own = warc.pack_record({"WARC-Type": "response", "Content-Type": "application/http"}, b"HTTP/1.1 200 OK\r\n\r\n" + b"x" * 5000)
+    for raw in [*whole.values(), own]:
+        for cut in (70, len(raw) // 2, len(raw) - 9):  # deliberately cut off for the test
+            for with_payload in (True, False):
+                with pytest.raises(ValueError, match="a.warc"):
+                    list(warc.read_records(io.BytesIO(raw[:cut]), [], with_payload, "a.warc"))

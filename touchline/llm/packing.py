@@ -3,7 +3,8 @@
 Every text is cut into pieces no longer than the longest permitted sequence. Pieces go, in
 decreasing length, to the open sequence that they fill best. When none has room, a new one
 is opened at the capacity with the least cost per token that it can expect to hold. At the
-end every sequence shrinks to the shortest permitted length that holds its contents.
+end every sequence shrinks to the shortest permitted length that holds its contents. What
+comes out are whole sequences of tokens that know which documents they hold.
 """
 
 from __future__ import annotations
@@ -12,18 +13,18 @@ from bisect import bisect_left, insort
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.session import materialize
-
 CAPACITIES = (2048, 8192, 32768)
 # Attention costs as much as the rest of a layer at about this many tokens.
 ATTENTION_SCALE = 32768
-# Pieces that one task packs together. At most one sequence of each capacity per group is
-# left partly filled for want of company.
+# Pieces, and bytes of tokens, that one task packs together, about. At most one sequence of each
+# capacity per group is left partly filled for want of company.
 GROUP_PIECES = 20_000
+GROUP_BYTES = 32_000_000
 
 
 def training_cost(capacity: int) -> float:
@@ -82,43 +83,52 @@ def pack(
 
 
 def pack_documents(
-    documents: DataFrame, length: str, key: str = "doc_id", capacities: Sequence[int] = CAPACITIES
+    documents: DataFrame, tokens: str, key: str = "doc_id", token_bytes: int = 1, capacities: Sequence[int] = CAPACITIES
 ) -> DataFrame:
-    """One row per piece: doc_id, start, length, sequence_id, offset and capacity.
-
-    ``length`` names the column with each document's length in tokens. Longer documents than
-    the largest capacity are cut into pieces; ``start`` is where a piece begins in its
-    document. A document of length zero or NULL needs no room and has no row. Pieces are
-    dealt to groups at random, so that no group depends on the documents' ids, and each
-    group is packed by one task.
+    """One row per training sequence: sequence_id, capacity, tokens, doc_ids, starts and offsets.
+
+    The column ``tokens`` holds each document's tokens as binary, ``token_bytes`` bytes each: 1
+    for the bytes of a text, 4 for what ``bpe.encode`` gives. The k-th piece of a sequence
+    begins at its token ``offsets[k]`` and is from document ``doc_ids[k]``, there from token
+    ``starts[k]`` on; it ends where the next one begins. Only documents longer than the largest
+    capacity are cut. An empty or NULL document needs no room and is in no sequence. Pieces are
+    dealt to groups at random, and each group is packed by one task.
     """
-    longest = max(capacities)
-    size = F.col(length).cast("long")
-    pieces = (
-        documents.select(F.col(key).alias("doc_id"), size.alias("size"))
-        .where("size > 0")
-        .select("doc_id", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(longest).cast("long"))).alias("start"))
-        .select("doc_id", "start", F.least(F.col("size") - F.col("start"), F.lit(longest)).alias("length"))
+    longest = max(capacities) * token_bytes
+    size = F.octet_length(F.col("tokens"))
+    rows = documents.select(F.struct(F.col(key).alias("doc_id"), F.col(tokens).alias("tokens")).alias("r")).select("r.*").where(size > 0)
+    count, total = rows.agg(F.sum(F.ceil(size / longest)), F.sum(size)).first()
+    groups = max(1, (count or 0) // GROUP_PIECES, (total or 0) // GROUP_BYTES)
+    cut = F.transform(
+        F.sequence(F.lit(0), size - 1, F.lit(longest)),
+        lambda at: F.struct((at / token_bytes).cast("long").alias("start"), F.substring("tokens", at + 1, F.lit(longest)).alias("tokens")),
     )
-    pieces = materialize(pieces.withColumn("tag", F.monotonically_increasing_id()), "pieces")
-    groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("tag"), F.lit(groups)))
-
-    def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("tag")
-        sequence, offset, capacity = pack(rows["length"].to_numpy(), capacities)
-        return pd.DataFrame(
+    pieces = rows.select("doc_id", F.explode(cut).alias("piece")).select("doc_id", "piece.*")
+    pieces = pieces.withColumn("tag", F.monotonically_increasing_id())
+
+    def pack_group(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("tag")
+        lengths = pc.binary_length(rows["tokens"]).to_numpy() // token_bytes
+        sequence, offset, capacity = pack(lengths, capacities)
+        order = np.lexsort((offset, sequence))
+        rows, sequence = rows.take(pa.array(order)), sequence[order]
+        first = np.flatnonzero(np.diff(sequence, prepend=-1))
+        borders = np.append(first, len(order)).astype(np.int32)
+        held = rows["tokens"].to_pylist()
+        lists = lambda values: pa.ListArray.from_arrays(borders, values)
+        return pa.table(
             {
-                "doc_id": rows["doc_id"],
-                "start": rows["start"],
-                "length": rows["length"],
-                "sequence_id": rows["group"].astype(str) + "-" + pd.Series(sequence, rows.index).astype(str),
-                "offset": offset,
-                "capacity": capacity,
+                "sequence_id": [f"{rows['group'][0]}-{k}" for k in sequence[first].tolist()],
+                "capacity": capacity[order][first],
+                "tokens": pa.array([b"".join(held[a:b]) for a, b in zip(borders, borders[1:], strict=False)], pa.binary()),
+                "doc_ids": lists(rows["doc_id"].combine_chunks()),
+                "starts": lists(rows["start"].combine_chunks()),
+                "offsets": lists(offset[order]),
             }
         )
 
-    kind = documents.select(key).dtypes[0][1]
-    return grouped.groupBy("group").applyInPandas(
-        pack_group, f"doc_id {kind}, start long, length long, sequence_id string, offset long, capacity long"
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return pieces.withColumn("group", F.pmod(F.xxhash64("tag"), F.lit(groups))).groupBy("group").applyInArrow(
+        pack_group,
+        f"sequence_id string, capacity long, tokens binary, doc_ids array<{kind}>, starts array<long>, offsets array<long>",
     )

@@ -23,9 +23,9 @@ from touchline.llm.sampling import bounded_sample
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", *KINDS)
-# Bounds of the sample that the model is fitted on.
+# Bounds of the sample that the model is fitted on: texts, and characters of all together.
 FIT_TEXTS = 4000
-MAX_FIT_CHARS = 50_000
+FIT_CHARS = 8_000_000
 FIT_STEPS = 300
 RIDGE = 1e-3
 MAX_ROUNDS = 30
@@ -251,10 +251,13 @@ def fit(texts: Sequence[str]) -> SkipChainModel:
 
 
 def fit_on_sample(documents: DataFrame, key: str = "doc_id", text: str = "text") -> SkipChainModel:
-    """A model fitted on a bounded sample: about FIT_TEXTS texts of up to MAX_FIT_CHARS characters."""
+    """A model fitted on a bounded sample of about FIT_TEXTS texts.
+
+    If these would have more than FIT_CHARS characters, there are fewer, and passages stand for
+    the longest.
+    """
     usable = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(0).alias("all"))
-    usable = usable.where(F.char_length("text") <= MAX_FIT_CHARS)
-    sample = bounded_sample(usable, "all", "key", FIT_TEXTS).toPandas().sort_values(["key", "text"])
+    sample = bounded_sample(usable.where("text != ''"), "all", "key", FIT_TEXTS, FIT_CHARS).toPandas().sort_values(["key", "text"])
     return fit(sample["text"].tolist())
 
 

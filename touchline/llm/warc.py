@@ -1,10 +1,17 @@
 """WARC archives as a Spark data source.
 
-``spark.read.format("warc")`` plans one partition per archive file. Each record is a gzip
-member whose header states the member's length, so a reader unpacks the record's headers
-first and jumps over the rest if a pushed-down predicate rules it out. Payloads are unpacked
-only if the schema asks for them. Files are written and read through Arrow's file systems
-(local, HDFS, object stores).
+``spark.read.format("warc")`` plans one partition per archive file (``.warc.gz`` or ``.warc``).
+A reader unpacks a record's headers first, and its payload only if the schema asks for it and
+no pushed-down predicate rules the record out. In archives written here each record is a gzip
+member whose header states the member's length, so the rest of a record is jumped over. Other
+tools' members don't state it and are unpacked to their end. Files are written and read
+through Arrow's file systems (local, HDFS, object stores).
+
+The payload is what follows the HTTP headers, as it was transferred, or the whole block of a
+record without HTTP headers. A damaged or cut-off archive is an error that names the place.
+
+Call ``load`` for each query. Spark 4.1 remembers which predicates a DataFrame of a Python source
+was last read with, and a later query on the same DataFrame without predicates gets those rows only.
 
 Columns: ``record_id``, ``record_type``, ``target_uri``, ``record_date``, ``payload_digest``,
 ``refers_to``, ``payload_bytes``, ``payload``.
@@ -13,7 +20,9 @@ Columns: ``record_id``, ``record_type``, ``target_uri``, ``record_date``, ``payl
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import struct
 import uuid
 import zlib
@@ -77,43 +86,90 @@ def pack_record(headers: dict[str, str], body: bytes) -> bytes:
     return start + packed + struct.pack("<II", zlib.crc32(raw), len(raw) & 0xFFFFFFFF)
 
 
-def _parse(head: bytes) -> dict[str, str]:
-    lines = head.decode("utf-8", "replace").split("\r\n")[1:]
-    return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-
-
-def read_records(file, wanted: list[Filter], with_payload: bool) -> Iterator[dict]:
+def _member_length(start: bytes) -> int | None:
+    """The length of a gzip member that begins with ``start``, if its header states it."""
+    if len(start) < _MEMBER.size:
+        return None
+    begin, _, s, l, width, size, _ = _MEMBER.unpack(start)
+    return size if begin == _GZIP_START and (s, l, width) == (b"s", b"l", 16) else None
+
+
+def _headers(stream: io.BufferedIOBase) -> tuple[dict[str, str], int]:
+    """Header lines up to the blank one, and how many bytes they took."""
+    headers, size = {}, 0
+    while line := stream.readline():
+        size += len(line)
+        if line in (b"\r\n", b"\n"):
+            return headers, size
+        name, _, value = line.decode("utf-8", "replace").partition(":")
+        headers[name.strip().lower()] = value.strip()
+    raise EOFError
+
+
+def _next_record(stream: io.BufferedIOBase, wanted: list[Filter], with_payload: bool) -> tuple[dict | None, int] | None:
+    """The next record, or None in its place if it isn't wanted, and how many bytes of it are unread."""
+    while (line := stream.readline()) in (b"\r\n", b"\n"):
+        pass
+    if not line:
+        return None
+    if not line.startswith(b"WARC/"):
+        raise ValueError("no WARC record")
+    headers, _ = _headers(stream)
+    left = int(headers["content-length"])
+    row = {column: headers.get(name.lower()) for column, name in HEADERS.items()}
+    if row["payload_digest"]:
+        row["payload_digest"] = row["payload_digest"].removeprefix(DIGEST_PREFIX)
+    if not all(_meets(row[f.attribute[0]], f) for f in wanted):
+        return None, left
+    http, over_http = {}, row["record_type"] in ("response", "revisit", "request")
+    if left and headers.get("content-type", "application/http" if over_http else "").startswith("application/http"):
+        http, size = _headers(stream)
+        left -= size
+    revisit = row["record_type"] == "revisit"
+    row["payload_bytes"] = int(http.get("content-length", 0)) if revisit else left
+    row["payload"] = None
+    if with_payload and not revisit:
+        row["payload"] = stream.read(left)
+        if len(row["payload"]) < left:
+            raise EOFError
+        left = 0
+    return row, left
+
+
+def read_records(file, wanted: list[Filter], with_payload: bool, name: str = "archive") -> Iterator[dict]:
     """The records of one archive that meet ``wanted``, as dictionaries of the columns."""
-    while start := file.read(_MEMBER.size):
-        *_, size, _ = _MEMBER.unpack(start)
-        rest = file.read(min(size - _MEMBER.size, 4096))
-        unpacker = zlib.decompressobj(-15)
-        raw = unpacker.decompress(rest)
-        left = size - _MEMBER.size - len(rest)
-        while (end := raw.find(b"\r\n\r\n")) < 0:  # headers of more than a block
-            rest = file.read(min(left, 4096))
-            left -= len(rest)
-            raw += unpacker.decompress(rest)
-        headers = _parse(raw[:end])
-        row = {column: headers.get(name.lower()) for column, name in HEADERS.items()}
-        if row["payload_digest"]:
-            row["payload_digest"] = row["payload_digest"].removeprefix(DIGEST_PREFIX)
-        if not all(_meets(row[f.attribute[0]], f) for f in wanted):
-            file.seek(left, 1)
-            continue
-        # A record's body starts with the HTTP headers, which state the payload's length.
-        while (http_end := raw.find(b"\r\n\r\n", end + 4)) < 0:
-            rest = file.read(min(left, 4096))
-            left -= len(rest)
-            raw += unpacker.decompress(rest)
-        row["payload_bytes"] = int(_parse(raw[end + 4 : http_end]).get("content-length", 0))
-        row["payload"] = None
-        if with_payload and row["record_type"] != "revisit":
-            raw += unpacker.decompress(file.read(left))
-            row["payload"] = raw[http_end + 4 : http_end + 4 + row["payload_bytes"]]
-        else:
-            file.seek(left, 1)
-        yield row
+    at, total = 0, file.seek(0, 2)
+    try:
+        while at < total:
+            file.seek(at)
+            start = file.read(_MEMBER.size)
+            length = _member_length(start)
+            file.seek(at)
+            stream = gzip.GzipFile(fileobj=file) if start.startswith(b"\x1f\x8b") else io.BufferedReader(file)
+            if length is None:
+                yield from _records_in_sequence(stream, wanted, with_payload)
+                return
+            if at + length > total:
+                raise EOFError
+            found = _next_record(stream, wanted, with_payload)
+            if found and found[0]:
+                yield found[0]
+            at += length
+    except (EOFError, ValueError, KeyError, zlib.error, gzip.BadGzipFile) as error:
+        raise ValueError(f"{name} is damaged or cut off at byte {at} or later") from error
+
+
+def _records_in_sequence(stream: io.BufferedIOBase, wanted: list[Filter], with_payload: bool) -> Iterator[dict]:
+    """Records whose packed length isn't known: what isn't wanted is read over."""
+    while found := _next_record(stream, wanted, with_payload):
+        row, left = found
+        while left:
+            passed = len(stream.read(min(left, BATCH_BYTES)))
+            if not passed:
+                raise EOFError
+            left -= passed
+        if row:
+            yield row
 
 
 def _meets(value: str | None, predicate: Filter) -> bool:
@@ -141,7 +197,7 @@ class WarcReader(DataSourceReader):
         files, root = fs.FileSystem.from_uri(self.path)
         found = files.get_file_info(fs.FileSelector(root, recursive=False))
         # An empty list would make Spark call read() without a partition.
-        return [ArchiveFile(f.path) for f in found if f.path.endswith(".warc.gz")] or [ArchiveFile("")]
+        return [ArchiveFile(f.path) for f in found if f.path.endswith((".warc.gz", ".warc"))] or [ArchiveFile("")]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         if not partition.path:
@@ -150,7 +206,7 @@ class WarcReader(DataSourceReader):
         schema = pa.schema([(n, {"payload_bytes": pa.int64(), "payload": pa.binary()}.get(n, pa.string())) for n in names])
         rows, size = [], 0
         with fs.FileSystem.from_uri(self.path)[0].open_input_file(partition.path) as file:
-            for row in read_records(file, self.wanted, "payload" in names):
+            for row in read_records(file, self.wanted, "payload" in names, partition.path):
                 rows.append(row)
                 size += 500 + len(row["payload"] or b"")
                 if size > BATCH_BYTES:

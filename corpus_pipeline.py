@@ -44,8 +44,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each text goes in the byte-level training sequences."""
-    return packing.pack_documents(docs.select("doc_id", F.octet_length("text").alias("n_tokens")), "n_tokens")
+    """The byte-level training sequences that hold all texts, and which documents are where in them."""
+    return packing.pack_documents(docs.select("doc_id", F.encode("text", "UTF-8").alias("tokens")), "tokens")
 
 
 STAGES = [

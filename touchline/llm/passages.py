@@ -30,6 +30,11 @@ from touchline.session import materialize
 WINDOW = 50
 GRAM = 24
 SPAN = WINDOW - GRAM + 1
+# Stands for the anchor when a segment is moved, since those it is compared with have the same
+# one. The byte never occurs in UTF-8. A window then has SPAN letters. A task that compares the
+# segments of several anchors adds each anchor's number in so many digits.
+ANCHOR = b"\xfe"
+DIGITS = 4
 BLOCK_BYTES = 400_000
 SHARD_BYTES = 500_000
 # Bits of the filter of texts that lose something (8 MB).
@@ -114,7 +119,9 @@ def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         length *= width
 
 
-def earliest_owners(strings: list[bytes], owners: np.ndarray, shard_bytes: int = SHARD_BYTES) -> list[np.ndarray]:
+def earliest_owners(
+    strings: list[bytes], owners: np.ndarray, shard_bytes: int = SHARD_BYTES, window: int = WINDOW
+) -> list[np.ndarray]:
     """For each window of each string, the smallest owner of a string that has this window."""
     shards, size = [[]], 0
     for s in strings:
@@ -131,7 +138,7 @@ def earliest_owners(strings: list[bytes], owners: np.ndarray, shard_bytes: int =
     ends = np.repeat(np.arange(len(parts), dtype=np.uint16), [len(s) for s in shards])
     # The interleaving says from which shard each suffix comes; group numbers equal prefixes.
     interleaving, group, order = of_shard, np.zeros(len(letters), np.int32), None
-    for _ in range(WINDOW):
+    for _ in range(window):
         if order is None:
             merged = np.empty_like(letters)
             merged[np.argsort(interleaving, kind="stable")] = letters
@@ -153,11 +160,11 @@ def earliest_owners(strings: list[bytes], owners: np.ndarray, shard_bytes: int =
     sizes = np.array([len(s) + 1 for s in strings])
     starts = np.cumsum(sizes) - sizes
     owner, left = np.repeat(owners, sizes), np.repeat(starts + sizes - 1, sizes) - np.arange(sizes.sum())
-    owner[left < WINDOW] = NO_DOCUMENT
+    owner[left < window] = NO_DOCUMENT
     borders = np.flatnonzero(np.concatenate(([True], np.diff(group) != 0)))
     earliest = np.empty_like(owner)
     earliest[suffixes] = np.minimum.reduceat(owner[suffixes], borders)[group]
-    return [earliest[a : a + max(0, n - WINDOW)] for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
+    return [earliest[a : a + max(0, n - window)] for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
 
 
 def _earliest_runs(anchors: np.ndarray, content: list[bytes], first_doc: np.ndarray, repeated: np.ndarray) -> pd.DataFrame:
@@ -167,10 +174,14 @@ def _earliest_runs(anchors: np.ndarray, content: list[bytes], first_doc: np.ndar
     needs no comparison. Segments of one document whose windows nobody has earlier are left out.
     """
     alone = ~pd.Series(anchors).duplicated(keep=False).to_numpy()
-    out = [(k, 0, len(content[k]) - WINDOW + 1, first_doc[k]) for k in np.flatnonzero(alone & repeated)]
+    out = [(k, 0, len(content[k]) - SPAN + 1, first_doc[k]) for k in np.flatnonzero(alone & repeated)]
     others = np.flatnonzero(~alone)
     if len(others):
-        found = earliest_owners([content[k] for k in others], first_doc[others])
+        number = pd.factorize(anchors[others])[0].tolist()
+        # Digits below 255, which stands for nothing in a transform.
+        named = [ANCHOR + bytes(n // 255**d % 255 for d in range(DIGITS)) for n in range(max(number) + 1)]
+        strings = [content[k].replace(ANCHOR, named[n]) for k, n in zip(others.tolist(), number, strict=True)]
+        found = earliest_owners(strings, first_doc[others], window=SPAN + DIGITS)
         for k, earliest in zip(others.tolist(), found, strict=True):
             if repeated[k] or (earliest < first_doc[k]).any():
                 cuts = np.concatenate(([0], np.flatnonzero(np.diff(earliest)) + 1, [len(earliest)])).tolist()
@@ -193,14 +204,6 @@ def _compare_rows(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": found["doc_id"], "text_hash": found["text_hash"], "a": a, "b": b})
 
 
-def _compare_distinct(rows: pd.DataFrame) -> pd.DataFrame:
-    """Runs of windows of segments that are distinct already, by the segment's digest."""
-    content, n_rows = rows["content"].tolist(), rows["n_rows"].to_numpy()
-    runs = _earliest_runs(rows["anchor"].to_numpy(), content, rows["first_doc"].to_numpy(), n_rows > 1)
-    k = runs.pop("k").to_numpy()
-    return runs.assign(segment=[xxhash.xxh3_128_digest(content[i]) for i in k], n_rows=n_rows[k])
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Rows of about BLOCK_BYTES of text, and their texts as UTF-8."""
     for batch in batches:
@@ -241,11 +244,11 @@ def _repeated_segments(batches: Iterator[pa.RecordBatch], filters: tuple[np.ndar
         places = zip(text.tolist(), start.tolist(), ends.tolist(), strict=True)
         group = np.array([known.setdefault((t, texts[t][a:b]), len(known)) for t, a, b in places], np.int64)
         first = np.unique(group, return_index=True)[1]
-        content = [c for _, c in known]
-        if want_hot:
-            grams = content
-        else:
-            grams = [texts[t][a : a + GRAM] for t, a in zip(text[first].tolist(), anchor[first].tolist(), strict=True)]
+        grams = content = [c for _, c in known]
+        if not want_hot:
+            cuts = (anchor - start)[first].tolist()
+            grams = [c[k : k + GRAM] for c, k in zip(content, cuts, strict=True)]
+            content = [c[:k] + ANCHOR + c[k + GRAM :] for c, k in zip(content, cuts, strict=True)]
         borders = np.concatenate(([0], np.cumsum(np.bincount(group, minlength=len(known))))).astype(np.int32)
         yield pa.record_batch(
             {
@@ -258,19 +261,16 @@ def _repeated_segments(batches: Iterator[pa.RecordBatch], filters: tuple[np.ndar
         )
 
 
-def _hot_ranges(found: DataFrame, groups: int) -> DataFrame:
-    """Byte ranges to remove because of very frequent anchors.
+def _hot_ranges(found: DataFrame) -> DataFrame:
+    """Byte ranges to remove because of very frequent anchors, from single windows.
 
-    Equal windows are counted once before they meet, and the verdict on each is joined back.
+    Equal windows are counted before they meet, and the first document of each is joined back.
     """
-    distinct = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n_rows"))
-    runs = distinct.groupBy(F.pmod("anchor", F.lit(groups))).applyInPandas(
-        _compare_distinct, "from long, to long, earliest long, segment binary, n_rows long"
-    )
-    runs = materialize(runs, "hot-windows")
-    digest = F.pandas_udf(lambda c: c.map(xxhash.xxh3_128_digest), "binary")
-    placed = found.select("doc_id", "text_hash", "starts", digest("content").alias("segment"))
-    losing = join_group_facts(placed, runs, "segment", "n_rows").where("earliest < doc_id")
+    windows = found.groupBy("content").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n_rows")).where("n_rows > 1")
+    digest = F.substring(F.unhex(F.sha2("content", 256)), 1, 16).alias("window")
+    windows = materialize(windows.select(digest, "first_doc", "n_rows"), "hot-windows")
+    placed = found.select("doc_id", "text_hash", "starts", digest)
+    losing = join_group_facts(placed, windows, "window", "n_rows").where("first_doc < doc_id")
     losing = losing.select("doc_id", "text_hash", F.explode("starts").alias("a"))
     return losing.select("doc_id", "text_hash", F.col("a").cast("long"), (F.col("a") + WINDOW).cast("long").alias("b"))
 
@@ -316,7 +316,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
         _compare_rows, "doc_id long, text_hash long, a long, b long"
     )
     if hot.any():
-        ranges = ranges.union(_hot_ranges(frequent, groups))
+        ranges = ranges.union(_hot_ranges(frequent))
     ranges = materialize(
         ranges.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("a", "b")).alias("ranges")), "removed-ranges"
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.plans.jobs import load, stored_communications
 from touchline.session import output_root
 from touchline.streaming import streams
+from touchline.streaming.live_report import stream_report
 
 
 # Version of the result-table layout; a new layout never resumes an older checkpoint.
@@ -57,3 +58,10 @@ def stream_app_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = stream_paths(spark, "stream_app_contacts", data_dir)
     t = load(spark, data_dir)
     return streams.stream_app_contacts(spark, data_dir, t.client_register, t.branch_dict, table, checkpoint)
+
+
+def stream_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response report, kept current from streamed requests and bulk contacts."""
+    table, checkpoint = stream_paths(spark, "stream_response_report", data_dir)
+    communications = lambda: stored_communications(spark, load(spark, data_dir), "stream_response_report")
+    return stream_report(spark, data_dir, communications, table, checkpoint)

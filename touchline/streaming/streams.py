@@ -44,7 +44,8 @@ def read_stream(
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
+    """Process all input that is there, and stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -66,7 +67,7 @@ def ingest_distinct_contacts(
     """
     stream = read_stream(spark, folder, "contact_history", schemas.CONTACT_HISTORY, file_glob, max_files_per_trigger)
     distinct = stream.dropDuplicates(stream.columns)
-    _run(distinct.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
+    run_available(distinct.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
     return _stored_or_empty(spark, table, schemas.CONTACT_HISTORY)
 
 
@@ -104,7 +105,7 @@ def running_batch_contact_counts(
     counts = stream.groupBy("crm_prod_nm", "customer_id").agg(
         F.count(F.lit(1)).alias("contacts"), F.max("contact_dt").alias("last_contact_dt")
     )
-    _run(counts.writeStream.outputMode("update").foreachBatch(_append_each_batch(table)), checkpoint)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(_append_each_batch(table)), checkpoint)
     log = _stored_or_empty(spark, table, counts.schema)
     return log.groupBy("crm_prod_nm", "customer_id").agg(
         F.max("contacts").alias("contacts"), F.max("last_contact_dt").alias("last_contact_dt")
@@ -137,7 +138,7 @@ def stream_last_touch(
     deposits = read_stream(spark, folder, "deposit_request", schemas.DEPOSIT_REQUEST, deposit_glob, max_files_per_trigger)
     requests = PRODUCT_REQUEST_SOURCE.canonical(products).unionByName(DEPOSIT_REQUEST_SOURCE.canonical(deposits))
     winners = attr.winners_from_days(requests, days, config)
-    _run(winners.writeStream.outputMode("update").foreachBatch(_append_each_batch(table)), checkpoint)
+    run_available(winners.writeStream.outputMode("update").foreachBatch(_append_each_batch(table)), checkpoint)
     log = _stored_or_empty(spark, table, winners.schema)
     fields = [f"w_{f}" for f in attr.WINNER_FIELDS] + attr.REQUEST_FIELDS
     latest = log.groupBy("crm_prod_nm", "request_id").agg(F.max(F.struct(*fields)).alias("_w"))
@@ -184,7 +185,7 @@ def stream_app_contacts(
         last = rows.agg(F.max("contact_id")).first()[0] or offset
         spark.createDataFrame([(epoch, last)], "batch_id bigint, last_id bigint").write.mode("append").parquet(marks)
 
-    _run(shows.writeStream.foreachBatch(write), checkpoint)
+    run_available(shows.writeStream.foreachBatch(write), checkpoint)
     if not table_exists(spark, table):
         return app_contacts(spark.createDataFrame([], schemas.APP_OFFER_HISTORY), customers, branches, config)
     return read_table(spark, table).drop("batch_id")

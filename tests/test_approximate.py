@@ -46,7 +46,7 @@ def test_reach_per_campaign(spark, sf001):
 
 def test_time_to_request_quantiles(spark, sf001):
     t = load(spark, sf001)
-    comms = stored_communications(spark, t, "approx-test")
+    comms = stored_communications(spark, t)
     reqs = canonical_requests(t)
     hours = rq.credited_request_hours(attr.attribute_last_touch(comms, reqs), reqs)
     values = {}

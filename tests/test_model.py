@@ -9,7 +9,7 @@ from touchline.plans.jobs import report_inputs
 
 
 def test_propensity_held_out(spark, sf001):
-    report = report_inputs(spark, sf001, "model-test")[3]
+    report = report_inputs(spark, sf001)[3]
     result = fit_and_score(report)
     scored = result.scored
     lines = report.filter(F.col("crm_prod_nm").isin("dolphin", "casatka", "pills", "gepard", "monkey", "gepard_saved"))

@@ -63,7 +63,7 @@ def test_batch_counts_survive_restart(spark, folder, duck0001, tmp_path):
 
 
 def test_request_attribution_matches_batch(spark, folder, sf0001, duck0001, tmp_path):
-    comms = stored_communications(spark, load(spark, sf0001), "stream-test")
+    comms = stored_communications(spark, load(spark, sf0001))
     out = streams.stream_last_touch(spark, str(folder), comms, str(tmp_path / "t"), str(tmp_path / "cp"))
     # Copies of request rows in a later file change nothing: the result is the batch answer.
     assert_same(out, duck0001, osql.LAST_TOUCH_SQL)

@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_CONFIG, AttributionConfig
-from touchline.operators.attribution import RESPONSE_COLUMNS, attributable_communications, build_responses
+from touchline.operators.attribution import attributable_communications, build_responses
 from touchline.operators.communications import build_communications
 from touchline.operators.enrich import COMMUNICATION_COLUMNS
 from touchline.operators.report import REPORT_COLUMNS, response_report, summarize_responses
 from touchline.plans.pipeline import ReportTables, canonical_requests
 from touchline.session import materialize
+from touchline.sources import schemas
 from touchline.sources.sinks import overwrite_partitions, read_table, table_exists, write_table
 from touchline.sources.tables import TABLE_NAMES, CrmTables
 
@@ -99,30 +100,26 @@ def refresh_report(
     new.update(_as_dict(fingerprint(requests, "crm_prod_nm"), "line_requests"))
     new.update(_as_dict(fingerprint(tables.batch_contact, "crm_prod_nm"), "line_batches"))
     if new == {k: v for k, v in old.items() if k[0] not in ("line_communications", "report")} and table_exists(spark, out.report):
-        return read_table(spark, out.report, REPORT_COLUMNS)
+        return read_table(spark, out.report, REPORT_COLUMNS, schema=schemas.REPORT)
 
     if any(_changed(new, old, name) for name in ("config", *COMMUNICATION_INPUTS)) or not table_exists(spark, out.communications):
         comms = write_table(build_communications(tables, config), out.communications, partition_by=["crm_prod_nm"])
     else:
-        comms = read_table(spark, out.communications, COMMUNICATION_COLUMNS)
+        comms = read_table(spark, out.communications, COMMUNICATION_COLUMNS, schema=schemas.COMMUNICATIONS)
 
     new.update(_as_dict(fingerprint(attributable_communications(comms, config), "crm_prod_nm"), "line_communications"))
     sources = ("line_communications", "line_requests", "line_batches")
     lines = sorted(set().union(*(_changed(new, old, source) for source in sources)) & set(config.product_lines))
     if _emptied(new, old, "line_communications") or _changed(new, old, "config") or not table_exists(spark, out.responses):
-        responses = write_table(
-            build_responses(comms, requests, tables.batch_contact, config), out.responses, partition_by=["crm_prod_nm"]
-        )
+        write_table(build_responses(comms, requests, tables.batch_contact, config), out.responses, partition_by=["crm_prod_nm"])
     elif lines:
         in_lines = F.col("crm_prod_nm").isin(*lines)
         fresh = build_responses(
             comms.filter(in_lines), requests.filter(in_lines), tables.batch_contact.filter(in_lines), config
         )
         overwrite_partitions(fresh, out.responses, ["crm_prod_nm"])
-        responses = read_table(spark, out.responses, fresh.columns, schema=fresh.schema)
-    else:
-        responses = read_table(spark, out.responses, [*RESPONSE_COLUMNS, "cnt_batch_contacts_after"])
 
+    responses = read_table(spark, out.responses, schema=schemas.RESPONSES)
     # Stored once, because the rows are read for their fingerprint and again to be written.
     report = materialize(response_report(comms, summarize_responses(responses)).select(*REPORT_COLUMNS), "refreshed-report")
     new.update(_as_dict(fingerprint(report, "crm_prod_nm"), "report"))
@@ -133,4 +130,4 @@ def refresh_report(
         changed = F.coalesce(F.col("crm_prod_nm"), F.lit(_NULL_KEY)).isin(*parts)
         overwrite_partitions(report.filter(changed), out.report, ["crm_prod_nm"])
     _save(spark, prints_path, new)
-    return read_table(spark, out.report, REPORT_COLUMNS, schema=report.schema)
+    return read_table(spark, out.report, REPORT_COLUMNS, schema=schemas.REPORT)

@@ -105,17 +105,17 @@ def unclassified_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response rates per campaign and line."""
-    return cv.campaign_response_rates(report_inputs(spark, data_dir, "campaign_response_rates")[3])
+    return cv.campaign_response_rates(report_inputs(spark, data_dir)[3])
 
 
 def control_group_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target versus control response rates."""
-    return cv.control_group_uplift(report_inputs(spark, data_dir, "control_group_uplift")[3])
+    return cv.control_group_uplift(report_inputs(spark, data_dir)[3])
 
 
 def top_campaigns_by_issue_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten campaigns by issued amount per line."""
-    return cv.top_campaigns_by_issue_sum(report_inputs(spark, data_dir, "top_campaigns_by_issue_sum")[3])
+    return cv.top_campaigns_by_issue_sum(report_inputs(spark, data_dir)[3])
 
 
 # Requests
@@ -146,53 +146,53 @@ def duplicate_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.duplicate_request_ids(canonical_requests(load(spark, data_dir)))
 
 
-def _last_touch(spark: SparkSession, data_dir: str, job: str):
+def _last_touch(spark: SparkSession, data_dir: str):
     t = load(spark, data_dir)
-    comms = stored_communications(spark, t, job, creditable=True)
+    comms = stored_communications(spark, t, creditable=True)
     reqs = canonical_requests(t)
     return t, comms, reqs, attr.attribute_last_touch(comms, reqs)
 
 
 def unattributed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests no communication earned."""
-    _, _, reqs, lt = _last_touch(spark, data_dir, "unattributed_requests")
+    _, _, reqs, lt = _last_touch(spark, data_dir)
     return rq.unattributed_requests(reqs, lt)
 
 
 def time_to_request_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours from winning contact to request per line and channel."""
-    _, _, reqs, lt = _last_touch(spark, data_dir, "time_to_request_stats")
+    _, _, reqs, lt = _last_touch(spark, data_dir)
     return rq.time_to_request_stats(rq.credited_request_hours(lt, reqs))
 
 
 def contact_fatigue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response rate by the number of contacts in the week before, per line."""
-    t, comms, _, lt = _last_touch(spark, data_dir, "contact_fatigue_curve")
+    t, comms, _, lt = _last_touch(spark, data_dir)
     return journeys.contact_fatigue_curve(comms, lt, t.contact_history, t.batch_contact)
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successes of each line shared among all campaigns on the customers' way."""
-    _, comms, _, lt = _last_touch(spark, data_dir, "multi_touch_attribution")
+    _, comms, _, lt = _last_touch(spark, data_dir)
     return journeys.multi_touch_attribution(comms, lt)
 
 
 def response_window_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited requests by hours after the winning contact, per line and channel."""
-    _, _, reqs, lt = _last_touch(spark, data_dir, "response_window_by_hour")
+    _, _, reqs, lt = _last_touch(spark, data_dir)
     return rq.response_window_by_hour(rq.credited_request_hours(lt, reqs))
 
 
 def approx_time_to_request_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of hours to request per line."""
-    _, _, reqs, lt = _last_touch(spark, data_dir, "approx_time_to_request_quantiles")
+    _, _, reqs, lt = _last_touch(spark, data_dir)
     return rq.approx_time_to_request_quantiles(rq.credited_request_hours(lt, reqs))
 
 
 def window_length_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited requests per line for window lengths of 1 to 14 days."""
     t = load(spark, data_dir)
-    comms = stored_communications(spark, t, "window_length_sensitivity", creditable=True)
+    comms = stored_communications(spark, t, creditable=True)
     return rq.window_length_sensitivity(comms, canonical_requests(t))
 
 
@@ -201,50 +201,50 @@ def window_length_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_issue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report totals per branch."""
-    return rv.branch_issue_totals(report_inputs(spark, data_dir, "branch_issue_totals")[3])
+    return rv.branch_issue_totals(report_inputs(spark, data_dir)[3])
 
 
 def report_line_channel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report totals per line and channel with subtotals."""
-    return rv.report_line_channel_rollup(report_inputs(spark, data_dir, "report_line_channel_rollup")[3])
+    return rv.report_line_channel_rollup(report_inputs(spark, data_dir)[3])
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row consistency check of the report."""
-    t, comms, responses, report = report_inputs(spark, data_dir, "report_reconciliation")
+    t, comms, responses, report = report_inputs(spark, data_dir)
     lt = attr.attribute_last_touch(comms, canonical_requests(t))
     return rv.report_reconciliation(comms, report, lt, responses)
 
 
 def reaction_vs_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responding share per stated reaction."""
-    return rv.reaction_vs_response(report_inputs(spark, data_dir, "reaction_vs_response")[3])
+    return rv.reaction_vs_response(report_inputs(spark, data_dir)[3])
 
 
 def product_line_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacted customers, requests, credited and issued per line."""
-    t, comms, responses = response_inputs(spark, data_dir, "product_line_funnel")
+    t, comms, responses = response_inputs(spark, data_dir)
     return rv.product_line_funnel(comms, canonical_requests(t), responses)
 
 
 def batch_pressure_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk contacts before credited requests per line."""
-    return rv.batch_pressure_by_line(response_inputs(spark, data_dir, "batch_pressure_by_line")[2])
+    return rv.batch_pressure_by_line(response_inputs(spark, data_dir)[2])
 
 
 def customer_first_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """First credited request per customer."""
-    return rv.customer_first_response(response_inputs(spark, data_dir, "customer_first_response")[2])
+    return rv.customer_first_response(response_inputs(spark, data_dir)[2])
 
 
 def cross_line_responders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers credited in several lines."""
-    return rv.cross_line_responders(response_inputs(spark, data_dir, "cross_line_responders")[2])
+    return rv.cross_line_responders(response_inputs(spark, data_dir)[2])
 
 
 def customer_response_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per customer."""
-    _, comms, responses = response_inputs(spark, data_dir, "customer_response_profile")
+    _, comms, responses = response_inputs(spark, data_dir)
     return rv.customer_response_profile(comms, responses)
 
 

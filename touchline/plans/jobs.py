@@ -3,16 +3,19 @@
 A job reads the inputs, runs one library operation and returns its rows as
 a lazy DataFrame. Jobs that must store a table write it below
 :func:`touchline.session.output_root`, one folder per job, and return the
-stored rows. Communications feed several steps, so jobs that need them
-store them once and read them back instead of recomputing the enrichment.
+stored rows. Communications and responses feed many jobs. They are stored once
+for each state of the input files, and later jobs on the same files read them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from touchline.config import DEFAULT_CONFIG, AttributionConfig
 from touchline.operators import attribution as attr
@@ -21,13 +24,13 @@ from touchline.operators.app_contacts import app_contacts
 from touchline.operators.communications import build_campaign_dictionary as classify_pairs
 from touchline.operators.communications import build_communications as communications_rows
 from touchline.operators.communications import classify_campaign_names as classify_names
-from touchline.operators.enrich import COMMUNICATION_COLUMNS
 from touchline.operators.report import REPORT_COLUMNS, response_report, summarize_responses
 from touchline.plans.pipeline import ReportTables, canonical_requests
 from touchline.plans.pipeline import run_response_report as run_report
 from touchline.sources.requests import filter_requests_by_name as name_filter
 from touchline.sources.requests import harmonize_requests as harmonize
-from touchline.sources.sinks import write_table
+from touchline.sources.schemas import COMMUNICATIONS, RESPONSES
+from touchline.sources.sinks import is_complete, read_table, write_table
 from touchline.sources.tables import CrmTables
 from touchline.session import output_root
 
@@ -47,28 +50,48 @@ def run_folder(spark: SparkSession, job: str) -> ReportTables:
     return job_folder(spark, f"{job}/{uuid.uuid4().hex}")
 
 
+def _stage_path(spark: SparkSession, tables: CrmTables, name: str, config: AttributionConfig) -> str:
+    """Where a table is stored that several jobs start from: one place for each state of the input files."""
+    key = hashlib.sha256(f"{tables.version} {config!r}".encode()).hexdigest()[:20]
+    return f"{output_root(spark)}/stages/{key}/{name}"
+
+
+def _stage(
+    spark: SparkSession, tables: CrmTables, name: str, config: AttributionConfig, schema: StructType, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """The stored table ``name``. It is built only if no earlier job has built it from the same files."""
+    if tables.version is None:
+        return write_table(build(), run_folder(spark, name).root, ["crm_prod_nm"])
+    path = _stage_path(spark, tables, name, config)
+    if not is_complete(spark, path):
+        write_table(build(), path, ["crm_prod_nm"])
+    return read_table(spark, path, schema.names, schema=schema)
+
+
 def stored_communications(
-    spark: SparkSession, tables: CrmTables, job: str, config: AttributionConfig = DEFAULT_CONFIG, creditable: bool = False
+    spark: SparkSession, tables: CrmTables, config: AttributionConfig = DEFAULT_CONFIG, creditable: bool = False
 ) -> DataFrame:
-    """Build communications once, store them by product line in a folder of this run and read them back.
+    """The communications, stored by product line.
 
     The layout by product line lets the attribution steps read only the
     line folders (partition pruning) and skip app and unclassified rows.
     With ``creditable``, for jobs that only look at credited requests, app rows are not even
     built: they carry no product line that earns credit.
     """
-    if creditable and "No product" not in config.product_lines:
+    whole = tables.version and is_complete(spark, _stage_path(spark, tables, "communications", config))
+    if creditable and not whole and "No product" not in config.product_lines:
         config = replace(config, include_app_contacts=False)
-    stored = write_table(communications_rows(tables, config), run_folder(spark, job).communications, ["crm_prod_nm"])
-    return stored.select(*COMMUNICATION_COLUMNS)
+    return _stage(spark, tables, "communications", config, COMMUNICATIONS, lambda: communications_rows(tables, config))
 
 
-def stored_responses(spark: SparkSession, tables: CrmTables, comms: DataFrame, job: str) -> DataFrame:
-    """Build responses from stored communications, store them by product line and read them back."""
-    rows = attr.build_responses(comms, canonical_requests(tables), tables.batch_contact)
-    return write_table(rows, run_folder(spark, job).responses, partition_by=["crm_prod_nm"]).select(
-        *attr.RESPONSE_COLUMNS, "cnt_batch_contacts_after"
-    )
+def stored_responses(spark: SparkSession, tables: CrmTables) -> DataFrame:
+    """The responses, stored by product line."""
+
+    def build() -> DataFrame:
+        comms = stored_communications(spark, tables, creditable=True)
+        return attr.build_responses(comms, canonical_requests(tables), tables.batch_contact)
+
+    return _stage(spark, tables, "responses", DEFAULT_CONFIG, RESPONSES, build)
 
 
 # Enrichment steps
@@ -135,8 +158,9 @@ def build_app_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_communications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The communications table, stored and read back."""
-    return stored_communications(spark, load(spark, data_dir), "build_communications")
+    """The communications table. It replaces what an earlier run stored."""
+    rows = communications_rows(load(spark, data_dir))
+    return write_table(rows, job_folder(spark, "build_communications").communications, ["crm_prod_nm"])
 
 
 # Requests
@@ -160,44 +184,42 @@ def filter_requests_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_response_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every communication and request pair inside the channel window."""
     t = load(spark, data_dir)
-    comms = stored_communications(spark, t, "match_response_candidates", creditable=True)
+    comms = stored_communications(spark, t, creditable=True)
     return attr.match_response_candidates(comms, canonical_requests(t))
 
 
 def attribute_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact that earned each request."""
     t = load(spark, data_dir)
-    comms = stored_communications(spark, t, "attribute_last_touch", creditable=True)
+    comms = stored_communications(spark, t, creditable=True)
     return attr.attribute_last_touch(comms, canonical_requests(t))
 
 
 def attach_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-line communications with the requests they won, before bulk contacts are counted."""
     t = load(spark, data_dir)
-    comms = stored_communications(spark, t, "attach_responses", creditable=True)
+    comms = stored_communications(spark, t, creditable=True)
     return attr.attach_responses(comms, canonical_requests(t))
 
 
 def build_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses table, stored by product line."""
+    """The responses table by product line. It replaces what an earlier run stored."""
     t = load(spark, data_dir)
-    comms = stored_communications(spark, t, "build_responses", creditable=True)
-    return stored_responses(spark, t, comms, "build_responses")
+    rows = attr.build_responses(stored_communications(spark, t, creditable=True), canonical_requests(t), t.batch_contact)
+    return write_table(rows, job_folder(spark, "build_responses").responses, ["crm_prod_nm"])
 
 
 def summarize_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response totals per customer, offer and contact."""
-    t = load(spark, data_dir)
-    comms = stored_communications(spark, t, "summarize_responses", creditable=True)
-    return summarize_responses(stored_responses(spark, t, comms, "summarize_responses"))
+    return summarize_responses(stored_responses(spark, load(spark, data_dir)))
 
 
 def build_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report: every communications row with its response totals, stored."""
     t = load(spark, data_dir)
     out = job_folder(spark, "build_response_report")
-    comms = stored_communications(spark, t, "build_response_report")
-    responses = stored_responses(spark, t, comms, "build_response_report")
+    comms = stored_communications(spark, t)
+    responses = stored_responses(spark, t)
     return write_table(response_report(comms, summarize_responses(responses)), out.report).select(*REPORT_COLUMNS)
 
 
@@ -228,20 +250,20 @@ def report_with_name_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(load(spark, data_dir), job_folder(spark, "report_with_name_filters").root, 0, config)
 
 
-def response_inputs(spark: SparkSession, data_dir: str, job: str) -> tuple[CrmTables, DataFrame, DataFrame]:
-    """Tables, stored communications and stored responses of one job's run."""
+def response_inputs(spark: SparkSession, data_dir: str) -> tuple[CrmTables, DataFrame, DataFrame]:
+    """Tables, stored communications and stored responses of a folder."""
     t = load(spark, data_dir)
-    comms = stored_communications(spark, t, job)
-    return t, comms, stored_responses(spark, t, comms, job)
+    comms = stored_communications(spark, t)
+    return t, comms, stored_responses(spark, t)
 
 
-def report_inputs(spark: SparkSession, data_dir: str, job: str) -> tuple[CrmTables, DataFrame, DataFrame, DataFrame]:
-    """Tables, stored communications and responses, and the (lazy) report of one job's run.
+def report_inputs(spark: SparkSession, data_dir: str) -> tuple[CrmTables, DataFrame, DataFrame, DataFrame]:
+    """Tables, stored communications and responses, and the (lazy) report of a folder.
 
     The report is a join of stored tables; views that aggregate it read it
     without storing it first.
     """
-    t, comms, responses = response_inputs(spark, data_dir, job)
+    t, comms, responses = response_inputs(spark, data_dir)
     report = response_report(comms, summarize_responses(responses)).select(*REPORT_COLUMNS)
     return t, comms, responses, report
 

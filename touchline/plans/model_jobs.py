@@ -10,5 +10,5 @@ from touchline.plans.jobs import report_inputs
 
 def response_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every attributable communication by its learned chance of earning a request."""
-    report = report_inputs(spark, data_dir, "response_propensity_model")[3]
+    report = report_inputs(spark, data_dir)[3]
     return fit_and_score(report).scored

@@ -17,6 +17,7 @@ from touchline.operators.attribution import RESPONSE_COLUMNS, build_responses
 from touchline.operators.communications import build_campaign_dictionary, build_communications
 from touchline.operators.enrich import COMMUNICATION_COLUMNS, enriched_contacts
 from touchline.operators.report import REPORT_COLUMNS, response_report, summarize_responses
+from touchline.sources import schemas
 from touchline.sources.requests import filter_requests_by_name, harmonize_requests
 from touchline.sources.sinks import read_table, write_table
 from touchline.sources.tables import CrmTables
@@ -93,10 +94,10 @@ def run_response_report(
     if start_stage <= 0:
         comms = write_communications(tables, out, config)
     else:
-        comms = read_table(spark, out.communications, COMMUNICATION_COLUMNS)
+        comms = read_table(spark, out.communications, COMMUNICATION_COLUMNS, schema=schemas.COMMUNICATIONS)
     if start_stage <= 1:
         responses = write_responses(tables, comms, out, config)
     else:
-        responses = read_table(spark, out.responses, RESPONSE_COLUMNS + ["cnt_batch_contacts_after"])
+        responses = read_table(spark, out.responses, schemas.RESPONSES.names, schema=schemas.RESPONSES)
     write_report(comms, responses, out)
-    return read_table(spark, out.report, REPORT_COLUMNS)
+    return read_table(spark, out.report, REPORT_COLUMNS, schema=schemas.REPORT)

@@ -49,7 +49,7 @@ def stream_batch_contact_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_request_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-touch credit of streamed requests against stored communications."""
     table, checkpoint = stream_paths(spark, "stream_request_attribution", data_dir)
-    comms = stored_communications(spark, load(spark, data_dir), "stream_request_attribution", creditable=True)
+    comms = stored_communications(spark, load(spark, data_dir), creditable=True)
     return streams.stream_last_touch(spark, data_dir, comms, table, checkpoint)
 
 
@@ -63,5 +63,5 @@ def stream_app_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response report, kept current from streamed requests and bulk contacts."""
     table, checkpoint = stream_paths(spark, "stream_response_report", data_dir)
-    communications = lambda: stored_communications(spark, load(spark, data_dir), "stream_response_report")
+    communications = lambda: stored_communications(spark, load(spark, data_dir))
     return stream_report(spark, data_dir, communications, table, checkpoint)

@@ -115,3 +115,60 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "product_request": PRODUCT_REQUEST,
     "deposit_request": DEPOSIT_REQUEST,
 }
+
+# Result tables. Their schemas are declared too, so that a stored table can be read back whatever
+# rows it has: without rows, Parquet files say nothing about their columns.
+COMMUNICATIONS = _schema(
+    ("channel_cd", _S),
+    ("contact_history_status_cd", _S),
+    ("contact_id", _L),
+    ("ctrl_grp_flg", _I),
+    ("customer_id", _L),
+    ("delivery_status", _S),
+    ("participant_id", _L),
+    ("contact_dttm", _TS),
+    ("branch_id", _L),
+    ("branch_nm", _S),
+    ("offer_id", _L),
+    ("campaign_cd", _S),
+    ("agree_resp", _I),
+    ("think_resp", _I),
+    ("delay_resp", _I),
+    ("sounded_resp", _I),
+    ("decline_resp", _I),
+    ("product_cd", _S),
+    ("product_name", _S),
+    ("campaign_nm", _S),
+    ("crm_prod_nm", _S),
+)
+RESPONSES = _schema(
+    ("crm_prod_nm", _S),
+    ("channel_cd", _S),
+    ("campaign_nm", _S),
+    ("customer_id", _L),
+    ("contact_id", _L),
+    ("offer_id", _L),
+    ("contact_dttm", _TS),
+    ("client_id_in_response_table", _L),
+    ("product_nm", _S),
+    ("request_id", _L),
+    ("request_dt", _TS),
+    ("issue_id", _L),
+    ("issue_dt", _TS),
+    ("start_dt", _TS),
+    ("issue_sum", T.DecimalType(25, 2)),
+    ("cnt_batch_contacts_after", _L),
+)
+REPORT = T.StructType(
+    [
+        *COMMUNICATIONS,
+        *_schema(
+            ("request_cnt", _L),
+            ("issue_cnt", _L),
+            ("request_dt", _TS),
+            ("issue_dt", _TS),
+            ("issue_sum", T.DecimalType(35, 2)),
+            ("cnt_batch_contacts_after", _L),
+        ),
+    ]
+)

@@ -48,9 +48,12 @@ def read_table(
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append ``df`` to the table at ``path``, aligning columns by name, not by position."""
-    spark = df.sparkSession
-    out = df.select(*spark.read.format(fmt).load(path).columns) if table_exists(spark, path, fmt) else df
-    out.write.mode("append").format(fmt).save(path)
+    try:
+        df = df.select(*df.sparkSession.read.format(fmt).load(path).columns)
+    except AnalysisException as error:  # no table, or one without rows
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    df.write.mode("append").format(fmt).save(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
@@ -68,12 +71,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
     )
 
 
-def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether a table is stored at ``path``. Storage errors are not taken for an absent table."""
-    try:
-        spark.read.format(fmt).load(path).limit(0).collect()
-        return True
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored at ``path``, with rows or without."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write of the table at ``path`` went through to its end."""
+    return table_exists(spark, f"{path}/_SUCCESS")

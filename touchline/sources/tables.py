@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,19 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType, infer_schem
     return conform(spark.read.schema(schema).parquet(path), schema)
 
 
+def files_version(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of all files of the input tables in ``folder``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, listing = [], files.listFiles(path, True)
+    while listing.hasNext():
+        status = listing.next()
+        name = status.getPath().toString()
+        if any(f"/{table}" in name for table in TABLE_NAMES):
+            found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 class CrmTables:
     """The twelve CRM inputs of the attribution job, as lazy DataFrames.
 
@@ -64,6 +78,8 @@ class CrmTables:
         missing = set(TABLE_NAMES) - set(sources)
         if missing:
             raise ValueError(f"missing tables {sorted(missing)}")
+        # Which state of the stored files the tables are read from; None if that isn't known.
+        self.version: str | None = None
         self._sources = dict(sources)
         self._frames: dict[str, DataFrame] = {}
 
@@ -86,7 +102,9 @@ class CrmTables:
                 return lambda: scan_table(spark, f"{base}/{name}.parquet", schema, infer_schema)
             return lambda: conform(spark.read.format(fmt).load(f"{base}/{name}"), schema)
 
-        return cls(**{name: reader(name) for name in TABLE_NAMES})
+        tables = cls(**{name: reader(name) for name in TABLE_NAMES})
+        tables.version = files_version(spark, base)
+        return tables
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, names: Mapping[str, str] | None = None) -> "CrmTables":

@@ -75,7 +75,7 @@ def _stored_or_empty(spark: SparkSession, table: str, schema: T.StructType) -> D
     """The stored result table, or an empty one with ``schema`` when no batch has written yet."""
     cols = [f.name for f in schema.fields]
     if table_exists(spark, table):
-        return read_table(spark, table, cols)
+        return read_table(spark, table, cols, schema=schema)
     return spark.createDataFrame([], schema).select(*cols)
 
 

@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.models.propensity import fit_and_score
-from touchline.plans.jobs import report_inputs
+from touchline.models.targeting import rank_customers
+from touchline.plans.jobs import load, report_inputs, stored_communications
+from touchline.plans.pipeline import canonical_requests
 
 
 def response_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every attributable communication by its learned chance of earning a request."""
     report = report_inputs(spark, data_dir)[3]
     return fit_and_score(report).scored
+
+
+def next_campaign_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of each product line, ranked by what a contact is expected to change."""
+    t = load(spark, data_dir)
+    return rank_customers(stored_communications(spark, t, creditable=True), canonical_requests(t))[0]

@@ -46,6 +46,7 @@ CASES = [
     (ij.customer_response_profile, sql.CUSTOMER_RESPONSE_PROFILE_SQL),
     (ij.app_offer_daily_volume, sql.APP_OFFER_DAILY_VOLUME_SQL),
     (ij.duplicate_app_offer_views, sql.DUPLICATE_APP_OFFER_VIEWS_SQL),
+    (ij.app_offer_credit, sql.APP_OFFER_CREDIT_SQL),
     (ij.validate_contact_history, sql.VALIDATE_CONTACT_HISTORY_SQL),
     (ij.validate_requests, sql.VALIDATE_REQUESTS_SQL),
     (ij.orphan_contact_offers, sql.ORPHAN_CONTACT_OFFERS_SQL),

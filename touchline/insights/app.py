@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.config import DEFAULT_CONFIG, AttributionConfig
+from touchline.operators.attribution import WINNER_FIELDS, last_touch_winners
+from touchline.operators.enrich import assign_product_line, attach_campaigns
+
 
 def _whole_row(df: DataFrame):
     return F.struct(*[F.col(c) for c in df.columns])
@@ -41,3 +45,26 @@ def duplicate_app_offer_views(app_offers: DataFrame) -> DataFrame:
         "first_dt",
         "last_dt",
     )
+
+
+def app_offer_credit(
+    comms: DataFrame, requests: DataFrame, app_rows: DataFrame, campaigns: DataFrame, config: AttributionConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Requests per line and the channel that has their credit today, and how many go to app offers.
+
+    App offers normally earn nothing, because they carry no product line. Here each gets the
+    line of its campaign and competes with the communications. The later of the two winners is
+    the winner among all, so the communications are ranked once, without the app offers.
+    """
+    offers = attach_campaigns(app_rows.drop("campaign_nm", "crm_prod_nm"), campaigns)
+    offers = assign_product_line(offers, config=config)
+    winner = F.struct(*(F.col(f"w_{name}").alias(name) for name in WINNER_FIELDS)).alias("winner")
+    key = ["crm_prod_nm", "request_id"]
+    former = last_touch_winners(comms, requests, config).select(*key, winner, F.col("w_channel_cd").alias("former_channel"))
+    by_app = last_touch_winners(offers, requests, config).select(*key, winner)
+    now = former.unionByName(by_app, allowMissingColumns=True).groupBy(*key).agg(
+        F.max("winner").alias("winner"), F.max("former_channel").alias("former_channel")
+    )
+    return now.groupBy("crm_prod_nm", "former_channel").agg(
+        F.count("*").alias("requests"), F.count_if(F.col("winner.channel_cd") == config.app_channel).alias("to_app")
+    )

@@ -7,7 +7,7 @@ of :mod:`touchline.operators.sql`.
 
 from __future__ import annotations
 
-from touchline.operators.sql import COMMUNICATIONS_CTES, LINES_IN, PIPELINE_CTES, REQUESTS_CTE
+from touchline.operators.sql import CLASSIFY_CASE, COMMUNICATIONS_CTES, LINES_IN, PIPELINE_CTES, REQUESTS_CTE
 
 CHANNEL_DAILY_CONTACTS_SQL = """
 SELECT CAST(contact_dttm AS DATE) AS contact_date, channel_cd, COUNT(*) AS contact_rows,
@@ -414,3 +414,32 @@ HAVING CAST(COUNT(*) AS DOUBLE) / (SELECT COUNT(*) FROM contact_history) >= 0.00
 CAMPAIGN_REACH_SQL = f"""WITH {COMMUNICATIONS_CTES}
 SELECT campaign_cd, CAST(COUNT(DISTINCT customer_id) AS DOUBLE) AS approx_customers
 FROM cwo WHERE campaign_cd IS NOT NULL GROUP BY 1"""
+
+APP_OFFER_CREDIT_SQL = (
+    PIPELINE_CTES.rstrip()
+    + f""",
+named AS (
+  SELECT a.* EXCLUDE (campaign_nm, crm_prod_nm), c.campaign_nm
+  FROM app_rows a LEFT JOIN (SELECT DISTINCT campaign_cd, campaign_nm FROM campaign_dict) c ON a.campaign_cd = c.campaign_cd),
+offered AS (
+  SELECT *, {CLASSIFY_CASE.format(name='campaign_nm', code='product_cd')} AS crm_prod_nm
+  FROM named WHERE campaign_nm IS NOT NULL),
+rivals AS (
+  SELECT crm_prod_nm, request_id, contact_dttm, contact_id, offer_id, customer_id, channel_cd FROM pairs
+  UNION ALL
+  SELECT o.crm_prod_nm, r.request_id, o.contact_dttm, o.contact_id, o.offer_id, o.customer_id, o.channel_cd
+  FROM offered o JOIN requests r
+    ON o.crm_prod_nm = r.crm_prod_nm AND o.customer_id = r.client_id_in_response_table
+   AND r.request_dt >= CAST(CAST(o.contact_dttm AS DATE) AS TIMESTAMP)
+   AND r.request_dt < CAST(CAST(o.contact_dttm AS DATE) AS TIMESTAMP) + INTERVAL 7 DAY
+  WHERE o.crm_prod_nm IN {LINES_IN}),
+now_credited AS (
+  SELECT * FROM rivals
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY crm_prod_nm, request_id ORDER BY contact_dttm DESC NULLS LAST,
+          contact_id DESC NULLS LAST, offer_id DESC NULLS LAST, customer_id DESC NULLS LAST, channel_cd DESC NULLS LAST) = 1)
+SELECT n.crm_prod_nm, w.channel_cd AS former_channel, COUNT(*) AS requests,
+       COUNT(*) FILTER (WHERE n.channel_cd = 'mob_app') AS to_app
+FROM now_credited n
+LEFT JOIN winners w ON n.crm_prod_nm = w.crm_prod_nm AND n.request_id IS NOT DISTINCT FROM w.request_id
+GROUP BY ALL"""
+)

@@ -9,7 +9,9 @@ report lazily (see :mod:`touchline.plans.jobs`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from touchline.config import DEFAULT_CONFIG
 from touchline.insights import app as app_views
 from touchline.insights import campaigns as cv
 from touchline.insights import contacts as ch
@@ -261,6 +263,14 @@ def duplicate_app_offer_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_views.duplicate_app_offer_views(load(spark, data_dir).app_offer_history)
 
 
+def app_offer_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What app offers would earn if they competed for requests, and which channels would lose it."""
+    t = load(spark, data_dir)
+    comms = stored_communications(spark, t)
+    app_rows = comms.where(F.col("channel_cd") == DEFAULT_CONFIG.app_channel)
+    return app_views.app_offer_credit(comms, canonical_requests(t), app_rows, t.campaign_dict)
+
+
 # Data quality
 
 

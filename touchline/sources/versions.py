@@ -22,9 +22,9 @@ PART = "part"
 
 
 class VersionedTables:
-    """The tables under ``root``. ``number`` is the latest version, -1 if there is none."""
+    """The tables under ``root``, in their latest version or an earlier one. ``number`` is -1 if there is none."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, number: int | None = None) -> None:
         self.spark, self.root = spark, root.rstrip("/")
         self.number, self._tables = -1, {}
         files, folder = self._files(f"{self.root}/_versions")
@@ -32,7 +32,7 @@ class VersionedTables:
             names = [status.getPath().getName() for status in files.listStatus(folder)]
             numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json") and name[0] != "."]
             if numbers:
-                self.number = max(numbers)
+                self.number = max(numbers) if number is None else number
                 stream = files.open(self._path(f"{self.root}/_versions/{self.number}.json"))
                 self._tables = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
                 stream.close()

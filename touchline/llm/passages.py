@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.exact_dedup import has_slot, slot_bits
@@ -288,6 +288,30 @@ def cut_ranges(raw: bytes, ranges: list[tuple[int, int]]) -> tuple[int, int, byt
     return removed, spans, b"".join(kept) + raw[at:]
 
 
+def _row_filter(rows: DataFrame) -> Column:
+    """A test on (doc_id, text_hash): true for all of ``rows`` and for few others."""
+    slot = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(ROW_SLOTS))
+    bits = rows.sparkSession.sparkContext.broadcast(slot_bits(rows.select(slot.alias("slot")), ROW_SLOTS))
+    hit = F.pandas_udf(lambda slot: pd.Series(has_slot(bits.value, slot.to_numpy())), "boolean")
+    return hit(slot)
+
+
+def _split_copies(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts that no earlier document has in full, and (doc_id, text_hash, n_bytes) of the others.
+
+    A copy loses everything, and its first document stands for it in all comparisons. Only
+    texts that may be copies are moved to find out.
+    """
+    digest = F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("digest")
+    keyed = materialize(usable.select("doc_id", "text_hash", F.octet_length("text").cast("long").alias("n_bytes"), digest), "text-digests")
+    groups = keyed.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).where("n > 1")
+    copies = join_group_facts(keyed, materialize(groups, "equal-texts"), "digest", "n").where("doc_id > first_doc")
+    copies = materialize(copies.select("doc_id", "text_hash", "n_bytes"), "copies")
+    marked = usable.withColumn("copy", _row_filter(copies))
+    others = marked.where("copy").join(copies.select("doc_id", "text_hash"), ["doc_id", "text_hash"], "left_anti")
+    return marked.where("NOT copy").unionByName(materialize(others, "no-copies")).drop("copy"), copies
+
+
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans and ``kept``, the bytes that stay.
 
@@ -298,7 +322,8 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     spark = documents.sparkSession
     content = F.coalesce(F.col(text), F.lit(""))
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(content).alias("text_hash"), content.alias("text"))
-    usable = rows.where(f"doc_id IS NOT NULL AND octet_length(text) >= {WINDOW}")
+    comparable = (F.octet_length("text") >= WINDOW) & F.col("doc_id").isNotNull()
+    usable, copies = _split_copies(rows.where(comparable))
     size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slots = min(MAX_FILTER_SLOTS, 1 << max(10, int(size).bit_length()))
     hits = usable.select("text").mapInArrow(lambda b: _anchor_slots(b, slots), "slot long").groupBy("slot").count()
@@ -330,10 +355,7 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
 
     # Only texts that may lose something are moved to their ranges.
-    row_slot = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(ROW_SLOTS))
-    losing = spark.sparkContext.broadcast(slot_bits(ranges.select(row_slot.alias("slot")), ROW_SLOTS))
-    touched = F.pandas_udf(lambda slot: pd.Series(has_slot(losing.value, slot.to_numpy())), "boolean")
-    marked = rows.withColumn("touched", touched(row_slot))
+    marked = rows.where(~comparable).unionByName(usable).withColumn("touched", _row_filter(ranges))
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
     none = F.lit(0).cast("long")
     whole = marked.where("NOT touched").select(
@@ -341,4 +363,5 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     )
     parted = marked.where("touched").join(ranges, ["doc_id", "text_hash"], "left")
     parted = parted.select("doc_id", n_bytes, cut("text", "ranges").alias("cut"))
-    return whole.unionByName(parted.select("doc_id", "n_bytes", "cut.*"))
+    gone = copies.select("doc_id", "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept"))
+    return whole.unionByName(parted.select("doc_id", "n_bytes", "cut.*")).unionByName(gone)

@@ -34,6 +34,7 @@ CASES = [
     (ij.time_to_request_stats, sql.TIME_TO_REQUEST_STATS_SQL),
     (ij.response_window_by_hour, sql.RESPONSE_WINDOW_BY_HOUR_SQL),
     (ij.contact_fatigue_curve, sql.CONTACT_FATIGUE_CURVE_SQL),
+    (ij.contact_limit_impact, sql.CONTACT_LIMIT_IMPACT_SQL),
     (ij.window_length_sensitivity, sql.WINDOW_LENGTH_SENSITIVITY_SQL),
     (ij.branch_issue_totals, sql.BRANCH_ISSUE_TOTALS_SQL),
     (ij.report_line_channel_rollup, sql.REPORT_LINE_CHANNEL_ROLLUP_SQL),

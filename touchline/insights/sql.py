@@ -443,3 +443,41 @@ FROM now_credited n
 LEFT JOIN winners w ON n.crm_prod_nm = w.crm_prod_nm AND n.request_id IS NOT DISTINCT FROM w.request_id
 GROUP BY ALL"""
 )
+
+# Goes through each customer's contacts in order; last1 and last2 are the times of the latest kept ones.
+CONTACT_LIMIT_IMPACT_SQL = (
+    PIPELINE_CTES.rstrip().replace("WITH", "WITH RECURSIVE", 1)
+    + f""",
+ordered AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY contact_dttm, contact_id NULLS LAST) AS n
+  FROM (SELECT DISTINCT customer_id, contact_id, contact_dttm FROM cwb WHERE contact_dttm IS NOT NULL) d),
+replay AS (
+  SELECT customer_id, contact_id, contact_dttm, n, TRUE AS kept, contact_dttm AS last1, CAST(NULL AS TIMESTAMP) AS last2
+  FROM ordered WHERE n = 1
+  UNION ALL
+  SELECT o.customer_id, o.contact_id, o.contact_dttm, o.n, o.fits, CASE WHEN o.fits THEN o.contact_dttm ELSE o.last1 END,
+         CASE WHEN o.fits THEN o.last1 ELSE o.last2 END
+  FROM (SELECT o.*, r.last1, r.last2, r.last2 IS NULL OR r.last2 + INTERVAL 168 HOUR <= o.contact_dttm AS fits
+        FROM replay r JOIN ordered o ON o.customer_id = r.customer_id AND o.n = r.n + 1) o),
+volume AS (
+  SELECT l.crm_prod_nm, COUNT(*) AS contacts, COUNT(*) FILTER (WHERE r.kept) AS kept_contacts
+  FROM (SELECT DISTINCT crm_prod_nm, customer_id, contact_id, contact_dttm FROM lc) l
+  JOIN replay r ON l.customer_id = r.customer_id AND l.contact_id IS NOT DISTINCT FROM r.contact_id AND l.contact_dttm = r.contact_dttm
+  GROUP BY 1),
+still AS (
+  SELECT p.* FROM pairs p
+  JOIN replay r ON p.customer_id = r.customer_id AND p.contact_id IS NOT DISTINCT FROM r.contact_id AND p.contact_dttm = r.contact_dttm
+  WHERE r.kept
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY p.crm_prod_nm, p.request_id ORDER BY p.contact_dttm DESC, p.contact_id DESC NULLS LAST,
+          p.offer_id DESC NULLS LAST, p.customer_id DESC, p.channel_cd DESC) = 1),
+credit AS (
+  SELECT w.crm_prod_nm, COUNT(*) AS credited, COUNT(s.crm_prod_nm) AS credited_kept,
+         COUNT(*) FILTER (WHERE s.crm_prod_nm IS NOT NULL AND (w.customer_id, w.contact_id, w.contact_dttm)
+                          IS DISTINCT FROM (s.customer_id, s.contact_id, s.contact_dttm)) AS moved
+  FROM winners w LEFT JOIN still s ON w.crm_prod_nm = s.crm_prod_nm AND w.request_id IS NOT DISTINCT FROM s.request_id
+  GROUP BY 1)
+SELECT line AS crm_prod_nm, COALESCE(contacts, 0) AS contacts, COALESCE(kept_contacts, 0) AS kept_contacts,
+       COALESCE(credited, 0) AS credited, COALESCE(credited_kept, 0) AS credited_kept, COALESCE(moved, 0) AS moved
+FROM (SELECT UNNEST([{LINES_IN.strip("()")}]) AS line) l
+LEFT JOIN volume v ON v.crm_prod_nm = line LEFT JOIN credit c ON c.crm_prod_nm = line"""
+)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from touchline.config import DEFAULT_CONFIG
 from touchline.insights import app as app_views
 from touchline.insights import campaigns as cv
+from touchline.insights import contact_limit as cl
 from touchline.insights import contacts as ch
 from touchline.insights import journeys
 from touchline.insights import report as rv
@@ -173,6 +174,12 @@ def contact_fatigue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.contact_fatigue_curve(comms, lt, t.contact_history, t.batch_contact)
 
 
+def contact_limit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each line would lose if no customer got more than two contacts in seven days."""
+    t = load(spark, data_dir)
+    return cl.contact_limit_impact(stored_communications(spark, t, creditable=True), canonical_requests(t))
+
+
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successes of each line shared among all campaigns on the customers' way."""
     _, comms, _, lt = _last_touch(spark, data_dir)

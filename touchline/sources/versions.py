@@ -73,8 +73,11 @@ class Change:
         """The table as it will be after the change."""
         return self.tables._read(self._new[name], parts)
 
-    def replace(self, name: str, rows: DataFrame, parts: Iterable[int] | None = None) -> None:
-        """Put ``rows``, with their column PART, in place of the given parts, or of the whole table."""
+    def replace(self, name: str, rows: DataFrame, parts: Iterable[int] | None = None) -> list[int]:
+        """Put ``rows``, with their column PART, in place of the given parts, or of the whole table.
+
+        Returns the parts that hold the new rows.
+        """
         folder = f"{name}/{uuid.uuid4().hex}"
         full = f"{self.tables.root}/{folder}"
         # Tasks get about equal shares, however the rows are spread over the parts.
@@ -86,6 +89,7 @@ class Change:
             "schema": StructType([f for f in rows.schema if f.name != PART]).jsonValue(),
             "parts": kept | {part.partition("=")[2]: f"{folder}/{part}" for part in stored},
         }
+        return [int(part.partition("=")[2]) for part in stored]
 
     def commit(self, number: int) -> VersionedTables:
         """Make the new parts the version ``number``. It must be higher than the latest one."""

@@ -20,6 +20,9 @@ from touchline.sources.versions import PART, VersionedTables
 RANGE, PLACE = "range_id", "place"
 # Rows of a range. One that grows to twice as many is split.
 RANGE_ROWS = 2_000_000
+# A change never cuts ranges smaller than this part of the table. So their number, and with it what
+# is sent to every task, stays in the ten thousands at any size.
+SMALLEST_SHARE = 10_000
 
 
 def _position(columns: list[str]) -> Column:
@@ -48,7 +51,7 @@ class NumberedTable:
             return
         rows, change = rows.select(*self.order), tables.change()
         # Range ids are never used again, so the ones after ``last`` are those of this change.
-        last = tables.read("ranges").agg(F.max(RANGE)).first()[0] if "ranges" in tables else None
+        last, stored = tables.read("ranges").agg(F.max(RANGE), F.sum("rows")).first() if "ranges" in tables else (None, None)
         if last is None:
             merged, touched, others, last = rows.withColumn("before", F.lit(0).cast("long")), None, None, -1
         else:
@@ -60,14 +63,14 @@ class NumberedTable:
             merged = tables.read("rows", touched).drop(PLACE).unionByName(arrived)
             merged = merged.join(ranges.select(RANGE, "before"), RANGE).drop(RANGE)
             others = ranges.where(~F.col(RANGE).isin(touched)).select("low", RANGE, "rows")
-        written = change.replace("rows", self._cut(merged, last), touched)
+        written = change.replace("rows", self._cut(merged, last, stored or 0), touched)
         known = change.read("rows", written).groupBy(RANGE).agg(F.min(_position(self.order)).alias("low"), F.count("*").alias("rows"))
         self._store_ranges(known if others is None else known.unionByName(others), change)
         change.commit(number)
 
     def _unknown(self, rows: DataFrame, tables: VersionedTables) -> DataFrame:
         """The rows that are not stored yet, each with the range that it belongs to."""
-        # One row per range, so this side stays small: a range has about RANGE_ROWS rows.
+        # One row per range; SMALLEST_SHARE bounds their number.
         ranges = F.broadcast(tables.read("ranges").select("low", "next", RANGE))
         at = _position(self.order)
         inside = (F.col("low").isNull() | (F.col("low") <= at)) & (F.col("next").isNull() | (at < F.col("next")))
@@ -76,17 +79,19 @@ class NumberedTable:
         same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in self.order))
         return materialize(placed.join(stored, same, "left_anti"), "arrived-rows")
 
-    def _cut(self, rows: DataFrame, last: int) -> DataFrame:
+    def _cut(self, rows: DataFrame, last: int, stored: int) -> DataFrame:
         """``rows`` in new ranges, numbered after ``last``, with the place of each row in its range.
 
         Their column ``before`` tells their old ranges apart. It comes first in the order, because
-        copies of a row can end one range and begin the next.
+        copies of a row can end one range and begin the next. ``stored`` is how many rows the whole
+        table had before.
         """
         order = [F.col("before"), *(F.col(c).asc_nulls_last() for c in self.order)]
         numbered = gapless_row_numbers(rows, order, "_n", start=0)
-        pieces = []
-        for r in numbered.groupBy("before").agg(F.min("_n").alias("first"), F.count("*").alias("n")).collect():
-            count = max(1, r.n // self.range_rows)
+        pieces, old = [], numbered.groupBy("before").agg(F.min("_n").alias("first"), F.count("*").alias("n")).collect()
+        least = max(self.range_rows, max(stored, sum(r.n for r in old)) // SMALLEST_SHARE)
+        for r in old:
+            count = max(1, r.n // least)
             pieces.append((r.before, r.first, r.n, count, last + 1))
             last += count
         sizes = self.spark.createDataFrame(pieces, "before long, _first long, _rows long, _pieces long, _id int")

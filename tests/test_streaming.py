@@ -10,6 +10,7 @@ from compare import assert_same
 from touchline.insights import sql as isql
 from touchline.operators import sql as osql
 from touchline.plans.jobs import load, stored_communications
+from touchline.sources.versions import Change, VersionedTables
 from touchline.streaming import streams
 
 
@@ -62,6 +63,31 @@ def test_batch_counts_survive_restart(spark, folder, duck0001, tmp_path):
     assert_same(out, duckdb.connect(), expected)
 
 
+def test_counts_after_a_merge_and_a_repeated_batch(spark, folder, tmp_path, monkeypatch):
+    """One file a batch. The stream stops once after a batch is stored, so that batch comes again."""
+    monkeypatch.setattr(streams, "MERGE_EVERY", 2)
+    commit, numbers = Change.commit, []
+
+    def stops(self, number):
+        commit(self, number)
+        numbers.append(number)
+        if numbers == [0, 1]:
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(Change, "commit", stops)
+    table = str(tmp_path / "t")
+    run = lambda: streams.running_batch_contact_counts(spark, str(folder), table, str(tmp_path / "cp"), max_files_per_trigger=1)
+    with pytest.raises(Exception, match="stopped for the test"):
+        run()
+    expected = (
+        "SELECT crm_prod_nm, customer_id, COUNT(*) AS contacts, MAX(contact_dt) AS last_contact_dt FROM ("
+        f"SELECT * FROM read_parquet('{folder}/batch_contact.parquet/*.parquet')) GROUP BY 1, 2"
+    )
+    assert_same(run(), duckdb.connect(), expected)
+    assert numbers == [0, 1, 2]
+    assert sorted(VersionedTables(spark, table)._tables["log"]["parts"]) == ["1", "2"]  # 0 and 1 are merged
+
+
 def test_request_attribution_matches_batch(spark, folder, sf0001, duck0001, tmp_path):
     comms = stored_communications(spark, load(spark, sf0001))
     out = streams.stream_last_touch(spark, str(folder), comms, str(tmp_path / "t"), str(tmp_path / "cp"))

@@ -19,7 +19,7 @@ from touchline.streaming.live_report import stream_report
 
 
 # Version of the result-table layout; a new layout never resumes an older checkpoint.
-LAYOUT = "v4"
+LAYOUT = "v5"
 
 
 def stream_paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:

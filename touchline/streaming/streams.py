@@ -10,6 +10,8 @@ returns the result table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +22,12 @@ from touchline.operators.app_contacts import APP_KEY_COLUMNS, app_contacts
 from touchline.sources import schemas
 from touchline.sources.requests import DEPOSIT_REQUEST_SOURCE, PRODUCT_REQUEST_SOURCE
 from touchline.sources.sinks import read_table, table_exists
+from touchline.sources.versions import PART, VersionedTables
 from touchline.session import materialize
 
+# A log of changed keys is merged each time this many micro-batches have been written.
+MERGE_EVERY = 50
+
 
 def read_stream(
     spark: SparkSession,
@@ -79,11 +85,32 @@ def _stored_or_empty(spark: SparkSession, table: str, schema: T.StructType) -> D
     return spark.createDataFrame([], schema).select(*cols)
 
 
-def _append_each_batch(table: str):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("append").parquet(table)
+class _ChangeLog:
+    """Changed keys of a running result, one part per micro-batch, merged every MERGE_EVERY batches."""
+
+    def __init__(self, spark: SparkSession, root: str, latest: Callable[[DataFrame], DataFrame]) -> None:
+        self.spark, self.root, self.latest = spark, root, latest
+
+    def write(self, batch: DataFrame, epoch: int) -> None:
+        tables = VersionedTables(self.spark, self.root)
+        if epoch <= tables.number:
+            _pass_over(batch)
+            return
+        change = tables.change()
+        change.replace("log", batch.withColumn(PART, F.lit(epoch)), [epoch] if "log" in tables else None)
+        if epoch % MERGE_EVERY == MERGE_EVERY - 1:
+            change.replace("log", self.latest(change.read("log")).withColumn(PART, F.lit(epoch)))
+        change.commit(epoch)
 
-    return write
+    def read(self, schema: T.StructType) -> DataFrame:
+        """The current value of each key."""
+        tables = VersionedTables(self.spark, self.root)
+        return self.latest(tables.read("log") if "log" in tables else self.spark.createDataFrame([], schema))
+
+
+def _pass_over(batch: DataFrame) -> None:
+    """Compute a batch whose rows are stored already: the stream's own state still needs it."""
+    batch.write.format("noop").mode("overwrite").save()
 
 
 def running_batch_contact_counts(
@@ -97,19 +124,18 @@ def running_batch_contact_counts(
     """Bulk contacts and the latest bulk contact time per (line, customer), kept up to date.
 
     The running aggregate lives in the checkpointed state. Each micro-batch
-    appends only the keys it changed (update mode) to ``table``; counts and
+    stores only the keys it changed (update mode) in ``table``; counts and
     latest times only grow, so the current value of a key is its maximum in
-    the table, and a replayed batch appends rows that change no maximum.
+    the table.
     """
     stream = read_stream(spark, folder, "batch_contact", schemas.BATCH_CONTACT, file_glob, max_files_per_trigger)
     counts = stream.groupBy("crm_prod_nm", "customer_id").agg(
         F.count(F.lit(1)).alias("contacts"), F.max("contact_dt").alias("last_contact_dt")
     )
-    run_available(counts.writeStream.outputMode("update").foreachBatch(_append_each_batch(table)), checkpoint)
-    log = _stored_or_empty(spark, table, counts.schema)
-    return log.groupBy("crm_prod_nm", "customer_id").agg(
-        F.max("contacts").alias("contacts"), F.max("last_contact_dt").alias("last_contact_dt")
-    )
+    values = [F.max(name).alias(name) for name in ("contacts", "last_contact_dt")]
+    log = _ChangeLog(spark, table, lambda rows: rows.groupBy("crm_prod_nm", "customer_id").agg(*values))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    return log.read(counts.schema)
 
 
 def stream_last_touch(
@@ -128,9 +154,9 @@ def stream_last_touch(
     ``comms`` is a fixed communications table. It is reduced once to the best
     contact per (line, customer, day, window) and joined to each micro-batch
     of requests; the winner per (line, request_id) is a running ``max`` in the
-    state store. Each micro-batch appends only the requests whose winner
+    state store. Each micro-batch stores only the requests whose winner
     changed (update mode); winners only ever move to a later contact, so the
-    current winner of a request is the maximum of its appended rows, and a
+    current winner of a request is the maximum of its stored rows, and a
     later row of the same request never adds a second result row.
     """
     days = materialize(attr.best_contact_per_day(comms, config), "best-contacts")
@@ -138,11 +164,11 @@ def stream_last_touch(
     deposits = read_stream(spark, folder, "deposit_request", schemas.DEPOSIT_REQUEST, deposit_glob, max_files_per_trigger)
     requests = PRODUCT_REQUEST_SOURCE.canonical(products).unionByName(DEPOSIT_REQUEST_SOURCE.canonical(deposits))
     winners = attr.winners_from_days(requests, days, config)
-    run_available(winners.writeStream.outputMode("update").foreachBatch(_append_each_batch(table)), checkpoint)
-    log = _stored_or_empty(spark, table, winners.schema)
-    fields = [f"w_{f}" for f in attr.WINNER_FIELDS] + attr.REQUEST_FIELDS
-    latest = log.groupBy("crm_prod_nm", "request_id").agg(F.max(F.struct(*fields)).alias("_w"))
-    return attr.winners_as_last_touch(latest.select("crm_prod_nm", "request_id", "_w.*"))
+    pick = F.max(F.struct(*[f"w_{f}" for f in attr.WINNER_FIELDS], *attr.REQUEST_FIELDS)).alias("_w")
+    request = ["crm_prod_nm", "request_id"]
+    log = _ChangeLog(spark, table, lambda rows: rows.groupBy(*request).agg(pick).select(*request, "_w.*"))
+    run_available(winners.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    return attr.winners_as_last_touch(log.read(winners.schema))
 
 
 def stream_app_contacts(
@@ -177,6 +203,7 @@ def stream_app_contacts(
         if table_exists(spark, marks):
             done = spark.read.parquet(marks)
             if done.filter(F.col("batch_id") == epoch).limit(1).count() > 0:
+                _pass_over(batch)
                 return
             offset = done.agg(F.max("last_id")).first()[0] or offset
         rows = app_contacts(batch, customers, branches, config.with_app_id_offset(offset))

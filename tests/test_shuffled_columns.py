@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from builders import tables_from_rows
+from touchline.operators.attribution import best_contact_per_day, winners_from_days
 from touchline.operators.enrich import enriched_contacts
+from touchline.plans.pipeline import canonical_requests
 
 
 @pytest.fixture
@@ -35,3 +37,9 @@ def test_names_are_not_shuffled_with_contacts(spark, shuffled_joins):
     moved = [columns for columns in inputs(enriched_contacts(t), "Exchange") if "contact_" in columns]
     assert moved
     assert not [c for c in moved if re.search(r"branch_nm|_br_nm|product_name|_p_name|campaign_nm|_c_name", c)]
+
+
+def test_requests_are_not_repeated_to_find_their_contact(spark):
+    t = tables_from_rows(spark)
+    winners = winners_from_days(canonical_requests(t), best_contact_per_day(enriched_contacts(t)))
+    assert not [columns for columns in inputs(winners, "Generate") if "request_dt" in columns]

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from builders import tables_from_rows
+from builders import tables_from_rows, ts
 from touchline.operators.attribution import best_contact_per_day, winners_from_days
 from touchline.operators.enrich import enriched_contacts
+from touchline.operators.interval_counts import count_points_between
 from touchline.plans.pipeline import canonical_requests
 
 
@@ -43,3 +44,11 @@ def test_requests_are_not_repeated_to_find_their_contact(spark):
     t = tables_from_rows(spark)
     winners = winners_from_days(canonical_requests(t), best_contact_per_day(enriched_contacts(t)))
     assert not [columns for columns in inputs(winners, "Generate") if "request_dt" in columns]
+
+
+def test_counted_rows_are_shuffled_twice_at_most(spark, shuffled_joins):
+    rows = spark.createDataFrame([(1, ts("2026-01-01"), ts("2026-01-03"), "x")], "k int, lo timestamp_ntz, hi timestamp_ntz, note string")
+    points = spark.createDataFrame([(1, ts("2026-01-02"))], "k int, t timestamp_ntz")
+    counted = count_points_between(rows, points, ["k"], "lo", "hi", "t", "n")
+    assert len([c for c in inputs(counted, "Exchange") if re.search(r"note|_row", c)]) <= 2
+    assert [tuple(r) for r in counted.collect()] == [(1, ts("2026-01-01"), ts("2026-01-03"), "x", 1)]

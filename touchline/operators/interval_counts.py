@@ -43,40 +43,38 @@ def count_points_between(
     A point counts for a row when it has equal ``keys`` and
     ``lo < point_time < hi``; a NULL ``hi`` means no upper bound, a NULL
     ``lo`` or key gives 0. Repeated point rows count each time. Identical
-    input rows are merged first and their count multiplied by the number of
-    copies, so the result has one row per distinct input row.
+    input rows merge into one whose count is the sum of theirs.
 
-    Each distinct row travels as a struct through the event stream, as a
-    lower-bound and an upper-bound event, so the prefix counts meet their row
-    again in one aggregation instead of two joins.
+    Each row travels through the event stream once per bound and brings back a
+    part of its count: the points before the upper bound, less those up to the
+    lower one. The aggregation that merges identical rows also adds the parts,
+    so rows need no join to meet their counts again.
     """
     cols = rows.columns
+    others = [c for c in cols if c not in keys]
     key_ok = F.lit(True)
     for k in keys:
         key_ok = key_ok & F.col(k).isNotNull()
-    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     valid = key_ok & F.col(lo).isNotNull()
-    unmatched = distinct.filter(~valid).select(*cols, F.lit(0).cast("bigint").alias(out))
-    good = distinct.filter(valid)
-    row = F.struct(*[F.col(c) for c in cols], F.col("_copies")).alias("_row")
-    null_row = F.lit(None).cast(good.select(row).schema["_row"].dataType).alias("_row")
+    good = rows.filter(valid)
+    timed = points.filter(key_ok & F.col(point_time).isNotNull()).select(*keys, F.col(point_time).alias("_t"))
 
-    lows = good.select(*keys, F.col(lo).alias("_t"), F.lit(_LOWER).alias("_rank"), F.lit(0).cast("long").alias("_w"), row)
-    highs = good.filter(F.col(hi).isNotNull()).select(
-        *keys, F.col(hi).alias("_t"), F.lit(_UPPER).alias("_rank"), F.lit(0).cast("long").alias("_w"), row
+    row = F.struct(*others).alias("_row")
+    ends = F.array(
+        F.struct(F.col(lo).alias("t"), F.lit(_LOWER).alias("rank")), F.struct(F.col(hi).alias("t"), F.lit(_UPPER).alias("rank"))
     )
-    pts = (
-        points.filter(key_ok & F.col(point_time).isNotNull())
-        .groupBy(*keys, F.col(point_time).alias("_t"))
-        .agg(F.count(F.lit(1)).alias("_w"))
-        .select(*keys, "_t", F.lit(_POINT).alias("_rank"), "_w", null_row)
-    )
-    events = pts.unionByName(lows).unionByName(highs).withColumn("_b", _minute_bucket(F.col("_t")))
-
+    bounds = good.select(*keys, row, F.explode(ends).alias("_end")).where("_end.t IS NOT NULL")
+    bounds = bounds.select(*keys, F.col("_end.t").alias("_t"), F.col("_end.rank").alias("_rank"), F.lit(0).cast("long").alias("_w"), "_row")
+    null_row = F.lit(None).cast(bounds.schema["_row"].dataType).alias("_row")
+    pts = timed.groupBy(*keys, "_t").agg(F.count(F.lit(1)).alias("_w")).select(*keys, "_t", F.lit(_POINT).alias("_rank"), "_w", null_row)
+    events = pts.unionByName(bounds).withColumn("_b", _minute_bucket(F.col("_t")))
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t", "_rank").rowsBetween(Window.unboundedPreceding, 0)
     events = events.withColumn("_local", F.sum("_w").over(in_bucket))
 
-    buckets = events.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))
+    # The minutes of all bounds and points, read without the other columns of the rows.
+    asked = good.select(*keys, F.explode(F.array(lo, hi)).alias("_t")).where("_t IS NOT NULL")
+    weights = timed.withColumn("_w", F.lit(1).cast("long")).unionByName(asked.withColumn("_w", F.lit(0).cast("long")))
+    buckets = weights.groupBy(*keys, _minute_bucket(F.col("_t")).alias("_b")).agg(F.sum("_w").alias("_bw"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
         *keys,
@@ -84,16 +82,10 @@ def count_points_between(
         F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_before"),
         F.sum("_bw").over(Window.partitionBy(*keys)).alias("_total"),
     )
-    queries = events.filter(F.col("_rank") != _POINT).join(buckets, [*keys, "_b"])
     n = F.col("_before") + F.col("_local")
-    per_row = queries.groupBy("_row").agg(
-        F.max(F.when(F.col("_rank") == _LOWER, n)).alias("_n_lo"),
-        F.max(F.when(F.col("_rank") == _UPPER, n)).alias("_n_hi"),
-        F.max("_total").alias("_total"),
-    )
-    upper = F.when(F.col(f"_row.{hi}").isNull(), F.col("_total")).otherwise(F.col("_n_hi"))
-    between = F.greatest(F.coalesce(upper - F.col("_n_lo"), F.lit(0)), F.lit(0))
-    counted = per_row.select(
-        *[F.col(f"_row.{c}").alias(c) for c in cols], (between * F.col("_row._copies")).cast("bigint").alias(out)
-    )
-    return counted.unionByName(unmatched)
+    part = F.when(F.col("_rank") == _UPPER, n).when(F.col(f"_row.{hi}").isNull(), F.col("_total") - n).otherwise(-n)
+    parts = events.filter(F.col("_rank") != _POINT).join(buckets, [*keys, "_b"])
+    parts = parts.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols], part.alias("_part"))
+    parts = parts.unionByName(rows.filter(~valid).withColumn("_part", F.lit(0).cast("long")))
+    # Equal rows have equal bounds, so a sum below 0 means that the upper bound comes first.
+    return parts.groupBy(*cols).agg(F.greatest(F.sum("_part"), F.lit(0)).cast("bigint").alias(out))

@@ -25,6 +25,28 @@ def approx_reach_per_campaign(contact_offer_rows: DataFrame) -> DataFrame:
     )
 
 
+# Campaigns of one set are paired block by block, so that a row never holds more than two blocks.
+PAIRED_BLOCK = 500
+
+
+def _campaign_pairs(sets: DataFrame, block: int = PAIRED_BLOCK) -> DataFrame:
+    """Each pair of campaigns of every sorted ``_set``, with its ``_customers``.
+
+    The pairs of a large set are dealt out over many tasks.
+    """
+    starts = F.sequence(F.lit(1), F.size("_set"), F.lit(block))
+    blocks = sets.select("_customers", F.transform(starts, lambda start: F.slice("_set", start, block)).alias("_blocks"))
+    first = blocks.select("_customers", "_blocks", F.posexplode("_blocks").alias("_i", "_a"))
+    # A block is paired with itself (NULL) and with each later one.
+    later = F.slice("_blocks", F.col("_i") + 2, F.size("_blocks"))
+    others = F.concat(F.array(F.lit(None).cast("array<string>")), later)
+    both = first.select("_customers", "_a", F.explode(others).alias("_b"))
+    dealt = both.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    a = dealt.select("_customers", "_a", "_b", F.posexplode("_a").alias("_ia", "campaign_a"))
+    partners = F.coalesce("_b", F.slice("_a", F.col("_ia") + 2, F.size("_a")))
+    return a.select("campaign_a", "_customers", F.explode(partners).alias("campaign_b"))
+
+
 def campaign_overlap(contact_offer_rows: DataFrame) -> DataFrame:
     """Pairs of campaigns that reached the same customers, with shared and total customers.
 
@@ -44,13 +66,7 @@ def campaign_overlap(contact_offer_rows: DataFrame) -> DataFrame:
     # At most one entry per catalogue campaign per customer.
     sets = reach.groupBy("customer_id").agg(F.array_sort(F.collect_list("campaign_cd")).alias("_set"))
     weighted = sets.groupBy("_set").agg(F.count(F.lit(1)).alias("_customers"))
-    a = weighted.select("_set", "_customers", F.posexplode("_set").alias("_ia", "campaign_a"))
-    pairs = a.select(
-        "campaign_a",
-        "_customers",
-        F.explode(F.slice("_set", F.col("_ia") + 2, F.size("_set"))).alias("campaign_b"),
-    )
-    shared = pairs.groupBy("campaign_a", "campaign_b").agg(F.sum("_customers").alias("shared_customers"))
+    shared = _campaign_pairs(weighted).groupBy("campaign_a", "campaign_b").agg(F.sum("_customers").alias("shared_customers"))
     sa = sizes.select(F.col("campaign_cd").alias("_a"), F.col("_size").alias("customers_a"))
     sb = sizes.select(F.col("campaign_cd").alias("_b"), F.col("_size").alias("customers_b"))
     out = shared.join(sa, shared["campaign_a"] == sa["_a"]).join(sb, shared["campaign_b"] == sb["_b"])

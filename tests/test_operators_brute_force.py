@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,15 @@ def _time(rng):
 
 
 def test_count_points_between_matches_range_join(spark):
+    _compare_with_range_join(spark)
+
+
+@pytest.mark.parametrize("busy", [0, 45])
+def test_busy_keys_are_counted_alike(spark, busy):
+    _compare_with_range_join(spark, busy=busy)
+
+
+def _compare_with_range_join(spark, **options):
     rng = random.Random(7)
     rows = []
     for i in range(300):
@@ -35,7 +45,7 @@ def test_count_points_between_matches_range_join(spark):
     points = [(rng.choice(["a", "b", None]), rng.choice([1, 2, 3, None]), _time(rng)) for _ in range(400)]
     r = spark.createDataFrame(rows, "line string, cust bigint, lo timestamp_ntz, hi timestamp_ntz, tag int")
     p = spark.createDataFrame(points, "line string, cust bigint, t timestamp_ntz")
-    got = count_points_between(r, p, ["line", "cust"], "lo", "hi", "t", "n")
+    got = count_points_between(r, p, ["line", "cust"], "lo", "hi", "t", "n", **options)
 
     pp = p.select(F.col("line").alias("pl"), F.col("cust").alias("pc"), "t")
     naive = (

@@ -52,3 +52,12 @@ def test_counted_rows_are_shuffled_twice_at_most(spark, shuffled_joins):
     counted = count_points_between(rows, points, ["k"], "lo", "hi", "t", "n")
     assert len([c for c in inputs(counted, "Exchange") if re.search(r"note|_row", c)]) <= 2
     assert [tuple(r) for r in counted.collect()] == [(1, ts("2026-01-01"), ts("2026-01-03"), "x", 1)]
+
+
+def test_rows_and_points_of_quiet_keys_are_shuffled_once(spark, shuffled_joins):
+    rows = spark.createDataFrame([(1, ts("2026-01-01"), None, "x")] * 2, "k int, lo timestamp_ntz, hi timestamp_ntz, note string")
+    points = spark.createDataFrame([(1, ts("2026-01-02"))], "k int, t timestamp_ntz")
+    counted = count_points_between(rows, points, ["k"], "lo", "hi", "t", "n")
+    # The other shuffle merges rows without a key or lower bound, which have nothing to count.
+    assert len(inputs(counted, "Exchange")) <= 2
+    assert [tuple(r) for r in counted.collect()] == [(1, ts("2026-01-01"), None, "x", 2)]

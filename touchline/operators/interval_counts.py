@@ -2,16 +2,17 @@
 
 A range join of rows against points of the same key costs rows x points for
 every key, which explodes for very active customers. Instead each bound is
-turned into a rank: ``#{p : lo < p < hi} = N(< hi) - N(<= lo)``, where ``N``
-counts the key's points before a time. ``N`` is a prefix sum, computed in
-two levels so that no window holds a whole key:
+turned into a rank: the points after the lower bound, less those at or after
+the upper one. A running sum over the key's times, latest first, gives both.
 
-* per (key, minute bucket) totals, with a running sum over the buckets of
-  the key (bounded by the number of minutes the data spans, not by volume);
-* inside a (key, minute) bucket, a running sum over the distinct times.
-
-Points are pre-aggregated to (key, time, weight) first, so bursts of
-identical times (midnight batches) cost one row.
+* Most keys have few rows and points. They are shuffled once, by key, and
+  the same partitions serve the running sum and the merge of identical rows.
+* A busy key would hold up one task. Its ranks are prefix sums in two levels,
+  so that no window holds a whole key: per (key, minute bucket) totals, with a
+  running sum over the buckets (bounded by the number of minutes the data
+  spans, not by volume), and inside a bucket a running sum over the distinct
+  times. There, points are pre-aggregated to (key, time, weight) first, so
+  bursts of identical times (midnight batches) cost one row.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.session import materialize
+
 # Tie ranks at equal times: an upper bound sorts before the points, a lower bound after.
 _UPPER, _POINT, _LOWER = 0, 1, 2
+# Keys with more rows and points than this are counted in two levels.
+BUSY = 10_000
 
 
 def _minute_bucket(t: Column) -> Column:
@@ -37,6 +42,7 @@ def count_points_between(
     hi: str,
     point_time: str,
     out: str,
+    busy: int = BUSY,
 ) -> DataFrame:
     """One row per distinct row of ``rows`` with ``out`` = copies x points strictly between its bounds.
 
@@ -45,20 +51,65 @@ def count_points_between(
     ``lo`` or key gives 0. Repeated point rows count each time. Identical
     input rows merge into one whose count is the sum of theirs.
 
-    Each row travels through the event stream once per bound and brings back a
-    part of its count: the points before the upper bound, less those up to the
-    lower one. The aggregation that merges identical rows also adds the parts,
-    so rows need no join to meet their counts again.
+    Keys with more than ``busy`` rows and points are spread over many tasks. They are looked
+    up first, which reads the keys of both inputs once more. There is at most one such key
+    for every ``busy`` rows and points, so their list is broadcast.
     """
-    cols = rows.columns
-    others = [c for c in cols if c not in keys]
     key_ok = F.lit(True)
     for k in keys:
         key_ok = key_ok & F.col(k).isNotNull()
     valid = key_ok & F.col(lo).isNotNull()
     good = rows.filter(valid)
     timed = points.filter(key_ok & F.col(point_time).isNotNull()).select(*keys, F.col(point_time).alias("_t"))
+    sizes = good.select(*keys).union(timed.select(*keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    crowded = materialize(sizes.filter(F.col("_size") > busy).select(*keys), "busy-keys")
+
+    few, many = (good, timed), None
+    if not crowded.isEmpty():
+        few = [df.join(F.broadcast(crowded), keys, "left_anti") for df in (good, timed)]
+        many = [df.join(F.broadcast(crowded), keys, "left_semi") for df in (good, timed)]
+    # Equal rows have equal bounds, so a sum below 0 means that the upper bound comes first.
+    total = F.greatest(F.sum("_part"), F.lit(0)).cast("bigint").alias(out)
+    merge = lambda parts: parts.select(*rows.columns, "_part").groupBy(*rows.columns).agg(total)
+    spread = rows.filter(~valid).withColumn("_part", F.lit(0).cast("long"))
+    if many:
+        spread = spread.unionByName(_count_by_minute(*many, keys, lo, hi))
+    return merge(_count_by_key(*few, keys, lo, hi)).unionByName(merge(spread))
 
+
+def _count_by_key(rows: DataFrame, timed: DataFrame, keys: list[str], lo: str, hi: str) -> DataFrame:
+    """``rows`` once per bound, with the bound's part of the count in ``_part``; partitioned by ``keys``.
+
+    Rows and points are shuffled as they are, and a row is repeated for its upper bound only afterwards.
+    """
+    others = [c for c in rows.columns if c not in (*keys, lo)]
+    sent = rows.select(*keys, F.col(lo).alias("_t"), F.struct(*others).alias("_row"))
+    null_row = F.lit(None).cast(sent.schema["_row"].dataType).alias("_row")
+    together = sent.unionByName(timed.select(*keys, "_t", null_row)).repartition(*keys)
+
+    end = lambda t, rank: F.struct(t.alias("t"), F.lit(rank).alias("rank"))
+    lower, upper = end(F.col("_t"), _LOWER), end(F.col(f"_row.{hi}"), _UPPER)
+    ends = F.when(F.col("_row").isNull(), F.array(end(F.col("_t"), _POINT)))
+    ends = ends.when(F.col(f"_row.{hi}").isNull(), F.array(lower)).otherwise(F.array(lower, upper))
+    events = together.select(*keys, "_t", "_row", F.explode(ends).alias("_end"))
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("_end.t"), F.desc("_end.rank"))
+    weight = F.when(F.col("_end.rank") == _POINT, 1).otherwise(0)
+    events = events.withColumn("_n", F.sum(weight).over(latest_first.rowsBetween(Window.unboundedPreceding, 0)))
+    part = F.when(F.col("_end.rank") == _LOWER, F.col("_n")).otherwise(-F.col("_n")).alias("_part")
+    bounds = events.filter(F.col("_end.rank") != _POINT)
+    return bounds.select(*keys, F.col("_t").alias(lo), *[F.col(f"_row.{c}").alias(c) for c in others], part)
+
+
+def _count_by_minute(good: DataFrame, timed: DataFrame, keys: list[str], lo: str, hi: str) -> DataFrame:
+    """``good`` once per bound, with the bound's part of the count in ``_part``; no task needs all of a key.
+
+    Each row travels through the event stream once per bound and brings back a
+    part of its count: the points before the upper bound, less those up to the
+    lower one. The aggregation that merges identical rows also adds the parts,
+    so rows need no join to meet their counts again.
+    """
+    cols = good.columns
+    others = [c for c in cols if c not in keys]
     row = F.struct(*others).alias("_row")
     ends = F.array(
         F.struct(F.col(lo).alias("t"), F.lit(_LOWER).alias("rank")), F.struct(F.col(hi).alias("t"), F.lit(_UPPER).alias("rank"))
@@ -85,7 +136,4 @@ def count_points_between(
     n = F.col("_before") + F.col("_local")
     part = F.when(F.col("_rank") == _UPPER, n).when(F.col(f"_row.{hi}").isNull(), F.col("_total") - n).otherwise(-n)
     parts = events.filter(F.col("_rank") != _POINT).join(buckets, [*keys, "_b"])
-    parts = parts.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols], part.alias("_part"))
-    parts = parts.unionByName(rows.filter(~valid).withColumn("_part", F.lit(0).cast("long")))
-    # Equal rows have equal bounds, so a sum below 0 means that the upper bound comes first.
-    return parts.groupBy(*cols).agg(F.greatest(F.sum("_part"), F.lit(0)).cast("bigint").alias(out))
+    return parts.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols], part.alias("_part"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from builders import tables_from_rows, ts
-from touchline.operators.attribution import best_contact_per_day, winners_from_days
+from touchline.insights.journeys import contact_fatigue_curve
+from touchline.operators.attribution import attribute_last_touch, best_contact_per_day, winners_from_days
 from touchline.operators.enrich import enriched_contacts
 from touchline.operators.interval_counts import count_points_between
 from touchline.plans.pipeline import canonical_requests
@@ -61,3 +62,11 @@ def test_rows_and_points_of_quiet_keys_are_shuffled_once(spark, shuffled_joins):
     # The other shuffle merges rows without a key or lower bound, which have nothing to count.
     assert len(inputs(counted, "Exchange")) <= 2
     assert [tuple(r) for r in counted.collect()] == [(1, ts("2026-01-01"), None, "x", 2)]
+
+
+def test_fatigue_curve_gathers_the_contact_times_once(spark):
+    t = tables_from_rows(spark)
+    comms = enriched_contacts(t)
+    curve = contact_fatigue_curve(comms, attribute_last_touch(comms, canonical_requests(t)), t.contact_history, t.batch_contact)
+    # What the count reads is stored, so its plan has no second search for distinct times.
+    assert not [columns for columns in inputs(curve, "Exchange") if "touched_at" in columns]

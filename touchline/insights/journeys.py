@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.attribution import attributable_communications
 from touchline.operators.interval_counts import count_points_between
+from touchline.session import materialize
 
 CONTACT = ["crm_prod_nm", "customer_id", "contact_id", "contact_dttm"]
 START, SUCCESS, FAILURE, CAMPAIGN = "start", "success", "failure", "campaign"
@@ -38,6 +39,8 @@ def contact_fatigue_curve(
     touched = contact_history.select("customer_id", "contact_id", F.col("contact_dttm").alias("touched_at")).distinct()
     bulk = batch_contacts.select("customer_id", "crm_prod_nm", F.col("contact_dt").alias("touched_at")).distinct()
     points = touched.select("customer_id", "touched_at").union(bulk.select("customer_id", "touched_at"))
+    # The count reads both more than once.
+    contacts, points = materialize(contacts, "sent-contacts"), materialize(points, "contact-times")
     counted = count_points_between(contacts, points, ["customer_id"], "after", "contact_dttm", "touched_at", "prior_contacts")
     return (
         counted.groupBy("crm_prod_nm", "prior_contacts")

@@ -25,7 +25,7 @@ from touchline.config import DEFAULT_CONFIG, AttributionConfig
 from touchline.operators.attribution import attributable_communications, build_responses
 from touchline.operators.communications import build_communications
 from touchline.operators.enrich import COMMUNICATION_COLUMNS
-from touchline.operators.report import REPORT_COLUMNS, response_report, summarize_responses
+from touchline.operators.report import REPORT_COLUMNS, whole_report
 from touchline.plans.pipeline import ReportTables, canonical_requests
 from touchline.session import materialize
 from touchline.sources import schemas
@@ -121,7 +121,7 @@ def refresh_report(
 
     responses = read_table(spark, out.responses, schema=schemas.RESPONSES)
     # Stored once, because the rows are read for their fingerprint and again to be written.
-    report = materialize(response_report(comms, summarize_responses(responses)).select(*REPORT_COLUMNS), "refreshed-report")
+    report = materialize(whole_report(comms, responses, config).select(*REPORT_COLUMNS), "refreshed-report")
     new.update(_as_dict(fingerprint(report, "crm_prod_nm"), "report"))
     parts = _changed(new, old, "report")
     if _emptied(new, old, "report") or not table_exists(spark, out.report):

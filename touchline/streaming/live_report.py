@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from touchline.config import DEFAULT_CONFIG, AttributionConfig
 from touchline.operators import attribution as attr
 from touchline.operators.enrich import COMMUNICATION_COLUMNS
-from touchline.operators.report import REPORT_COLUMNS, response_report, summarize_responses
+from touchline.operators.report import REPORT_COLUMNS, response_report, summarize_responses, whole_report
 from touchline.session import materialize
 from touchline.sources import schemas
 from touchline.sources.requests import DEPOSIT_REQUEST_SOURCE, PRODUCT_REQUEST_SOURCE
@@ -101,8 +101,10 @@ class LiveReport:
             comms = tables.read("communications", parts).join(customers, "customer_id", "left_semi").select(*COMMUNICATION_COLUMNS)
         attached = attr.attach_responses(comms, requests, self.config, winners=change.read("winners"))
         counted = attr.count_intervening_contacts(materialize(attached, "attached-responses"), change.read("bulk", parts))
-        report = response_report(comms, summarize_responses(counted))
-        if parts is not None:
+        if parts is None:
+            report = whole_report(comms, materialize(counted, "responses"), self.config)
+        else:
+            report = response_report(comms, summarize_responses(counted))
             report = report.unionByName(tables.read("report", parts).join(customers, "customer_id", "left_anti"))
         change.replace("report", self._placed(report, "customer_id"), parts)
         change.commit(number)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from touchline.config import DEFAULT_CONFIG, AttributionConfig
 from touchline.operators.attribution import build_responses
 from touchline.operators.communications import build_communications
-from touchline.operators.report import REPORT_COLUMNS, response_report, summarize_responses
+from touchline.operators.report import REPORT_COLUMNS, whole_report
 from touchline.session import materialize
 from touchline.sources.requests import RequestSource, harmonize_sources
 from touchline.sources.tables import CrmTables
@@ -65,5 +65,5 @@ def run_warehouse_report(spark: SparkSession, warehouse: Warehouse, config: Attr
     bulk = [spark.table(name).withColumn("crm_prod_nm", F.lit(line)) for line, name in warehouse.bulk_contacts.items()]
     credited = materialize(build_responses(comms, requests, reduce(DataFrame.unionByName, bulk), config), "responses")
     responses = save_by_line(credited, f"{warehouse.results}.responses", config.product_lines)
-    report = response_report(comms, summarize_responses(responses)).select(*REPORT_COLUMNS)
+    report = whole_report(comms, responses, config).select(*REPORT_COLUMNS)
     return save_table(report, f"{warehouse.results}.report")

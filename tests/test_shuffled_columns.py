@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from builders import tables_from_rows, ts
 from touchline.insights.journeys import contact_fatigue_curve
 from touchline.operators.attribution import attribute_last_touch, best_contact_per_day, winners_from_days
-from touchline.operators.enrich import enriched_contacts
+from touchline.operators.enrich import attach_offers, attach_offers_and_reactions, attach_reactions, enriched_contacts
 from touchline.operators.interval_counts import count_points_between
 from touchline.plans.pipeline import canonical_requests
 
@@ -41,6 +41,29 @@ def test_names_are_not_shuffled_with_contacts(spark, shuffled_joins):
     assert not [c for c in moved if re.search(r"branch_nm|_br_nm|product_name|_p_name|campaign_nm|_c_name", c)]
 
 
+def test_contacts_are_not_shuffled_again_for_reactions(spark, shuffled_joins):
+    t = tables_from_rows(spark)
+    small = ("client_register", "branch_dict", "product_dict", "campaign_dict")
+    t = t.replace(**{name: F.broadcast(getattr(t, name)) for name in small})
+    assert len([columns for columns in inputs(enriched_contacts(t), "Exchange") if "contact_dttm" in columns]) == 1
+
+
+@pytest.mark.parametrize("few", [0, 1, 2, 9])
+def test_reactions_by_offer_equal_those_by_offer_and_customer(spark, few):
+    contacts = spark.createDataFrame([(1, 10), (2, 20), (2, 20), (3, None), (4, 10), (None, 30)], "contact_id long, customer_id long")
+    made = [(1, 100), (1, 101), (2, 100), (2, 102), (3, 100), (4, None), (4, 103), (None, 100)]
+    offered = spark.createDataFrame(made, "contact_id long, offer_id long")
+    flags = [(100, 10, 1), (100, 10, 1), (100, 20, 0), (101, 20, 1), (102, 20, None), (102, 20, 1), (None, 10, 1), (100, None, 1)]
+    reactions = spark.createDataFrame(
+        [(*row, 0, 1, None, 0) for row in flags],
+        "offer_id long, gold_customer_id long, agree_resp int, think_resp int, delay_resp int, sounded_resp int, decline_resp int",
+    )
+    found = attach_offers_and_reactions(contacts, offered, reactions, few)
+    expected = attach_reactions(attach_offers(contacts, offered), reactions)
+    assert found.columns == expected.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_requests_are_not_repeated_to_find_their_contact(spark):
     t = tables_from_rows(spark)
     winners = winners_from_days(canonical_requests(t), best_contact_per_day(enriched_contacts(t)))

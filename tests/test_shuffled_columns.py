@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from builders import tables_from_rows, ts
 from touchline.insights.journeys import contact_fatigue_curve
+from touchline.insights.report import customer_response_profile
 from touchline.operators.attribution import attribute_last_touch, best_contact_per_day, winners_from_days
 from touchline.operators.enrich import attach_offers, attach_offers_and_reactions, attach_reactions, enriched_contacts
 from touchline.operators.interval_counts import count_points_between
 from touchline.plans.pipeline import canonical_requests
+from touchline.sources.schemas import COMMUNICATIONS, RESPONSES
 
 
 @pytest.fixture
@@ -64,6 +66,11 @@ def test_reactions_by_offer_equal_those_by_offer_and_customer(spark, few):
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_profile_does_not_repeat_rows_for_each_distinct_count(spark):
+    profile = customer_response_profile(spark.createDataFrame([], COMMUNICATIONS), spark.createDataFrame([], RESPONSES))
+    assert not [columns for columns in inputs(profile, "Expand") if "contact_id" in columns]
+
+
 def test_requests_are_not_repeated_to_find_their_contact(spark):
     t = tables_from_rows(spark)
     winners = winners_from_days(canonical_requests(t), best_contact_per_day(enriched_contacts(t)))

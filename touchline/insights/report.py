@@ -159,14 +159,16 @@ def cross_line_responders(responses: DataFrame) -> DataFrame:
 
 def customer_response_profile(comms: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per customer: contacts, offers, agreed offers, credited requests, issues and amount."""
-    contacts = (
-        comms.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.countDistinct("contact_id").alias("contacts"),
-            F.countDistinct("offer_id").alias("offers"),
-            F.countDistinct(F.when(F.col("agree_resp") == 1, F.col("offer_id"))).alias("agreed"),
-        )
+    # One row per contact and one per offer, so that equal ones merge before they are shuffled.
+    entry = lambda is_offer, id_, agreed: F.struct(is_offer.alias("_is_offer"), F.col(id_).alias("_id"), agreed.alias("_agreed"))
+    agreed = F.col("agree_resp").eqNullSafe(1)
+    ids = F.array(entry(F.lit(False), "contact_id", F.lit(False)), entry(F.lit(True), "offer_id", agreed))
+    known = comms.filter(F.col("customer_id").isNotNull()).select("customer_id", F.inline(ids))
+    known = known.groupBy("customer_id", "_is_offer", "_id").agg(F.max("_agreed").alias("_agreed"))
+    contacts = known.groupBy("customer_id").agg(
+        F.count(F.when(~F.col("_is_offer"), F.col("_id"))).alias("contacts"),
+        F.count(F.when(F.col("_is_offer"), F.col("_id"))).alias("offers"),
+        F.count(F.when(F.col("_agreed"), F.col("_id"))).alias("agreed"),
     )
     credited = (
         responses.filter(F.col("customer_id").isNotNull() & F.col("request_id").isNotNull())

@@ -14,8 +14,10 @@ from touchline.insights.report import customer_response_profile
 from touchline.operators.attribution import attribute_last_touch, best_contact_per_day, winners_from_days
 from touchline.operators.enrich import attach_offers, attach_offers_and_reactions, attach_reactions, enriched_contacts
 from touchline.operators.interval_counts import count_points_between
+from touchline.plans.insight_jobs import top_campaigns_by_issue_sum
 from touchline.plans.pipeline import canonical_requests
 from touchline.sources.schemas import COMMUNICATIONS, RESPONSES
+from touchline.sources.tables import TABLE_NAMES
 
 
 @pytest.fixture
@@ -71,6 +73,14 @@ def test_profile_does_not_repeat_rows_for_each_distinct_count(spark):
     assert not [columns for columns in inputs(profile, "Expand") if "contact_id" in columns]
 
 
+def test_top_campaigns_read_only_responses_with_an_amount(spark, tmp_path):
+    t = tables_from_rows(spark)
+    for name in TABLE_NAMES:
+        getattr(t, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    plan = top_campaigns_by_issue_sum(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter .*isnotnull\(issue_sum#\d+\).*\n[^\n]*Relation", plan)
+
+
 def test_requests_are_not_repeated_to_find_their_contact(spark):
     t = tables_from_rows(spark)
     winners = winners_from_days(canonical_requests(t), best_contact_per_day(enriched_contacts(t)))
